@@ -147,20 +147,21 @@ def price_rows(bus: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT)
          .select("kpartition", "koffset", "kts",
                  F.expr("try_cast(kkey as bigint)").alias("zone_id"),
                  tick_of_epoch(F.col("rec.timestamp"), cfg).alias("tick"),
+                 epoch_to_ts(F.col("rec.timestamp")).alias("price_ts"),
                  F.col("rec.interval_idx").alias("interval_idx"),
                  F.col("rec.current_price").alias("top_price"),
                  F.col("rec.stations").alias("stations")))
-    per_station = (r.select("kpartition", "koffset", "kts", "zone_id", "tick", "interval_idx",
+    per_station = (r.select("kpartition", "koffset", "kts", "zone_id", "tick", "price_ts", "interval_idx",
                             F.explode("stations").alias("station_id", "e"))
                    .filter(F.col("e.current_price").isNotNull())
-                   .select("kpartition", "koffset", "kts", "zone_id", "tick", "interval_idx", "station_id",
+                   .select("kpartition", "koffset", "kts", "zone_id", "tick", "price_ts", "interval_idx", "station_id",
                            *[F.col(f"e.{c}").alias(c) for c in PRICE_COLUMNS]))
     first = (stations.filter(F.col("station_ord") == cfg.default_station_ord)
              .select("zone_id", F.col("station_id").alias("default_station")))
     fallback = (r.filter(((F.col("stations").isNull()) | (F.size("stations") == 0))
                          & F.col("top_price").isNotNull())
                 .join(first, "zone_id")
-                .select("kpartition", "koffset", "kts", "zone_id", "tick", "interval_idx",
+                .select("kpartition", "koffset", "kts", "zone_id", "tick", "price_ts", "interval_idx",
                         F.col("default_station").alias("station_id"),
                         F.col("top_price").alias("current_price"),
                         *[F.lit(None).cast(t).alias(c) for c, t in (
