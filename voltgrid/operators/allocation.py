@@ -119,9 +119,48 @@ def deferred_acceptance(cands: DataFrame, stations: DataFrame, checkpoint_every:
     return won.select("car_id", F.col("ptr").alias("pref_idx"), "station_id")
 
 
-def charger_admission(cands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Start or stop per car at this slot, with the reason and station."""
-    won = deferred_acceptance(cands, stations)
+ADMIT_SCHEMA = "car_id string, pref_idx int, station_id string"
+
+
+def _admit_fold():
+    """Admission in rank order within one zone; a closure so workers need only pandas."""
+
+    def fold(key, cars: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
+        free = {s: int(c) for s, c in zip(st["station_id"], st["capacity"])}
+        cars = cars.sort_values(["priority_class", "urgency_rank", "car_id"])
+        rows = []
+        for car, prefs in zip(cars["car_id"], cars["prefs"]):
+            for i, p in enumerate(prefs):
+                s = p["station_id"]
+                if free.get(s, 0) > 0:
+                    free[s] -= 1
+                    rows.append((car, i, s))
+                    break
+        return pd.DataFrame(rows, columns=["car_id", "pref_idx", "station_id"])
+
+    return fold
+
+
+def admit_by_zone(cands: DataFrame, stations: DataFrame) -> DataFrame:
+    """Rank-order admission as one grouped fold per zone (same result as deferred acceptance)."""
+    cars = (cands.filter(F.size("prefs") > 0)
+            .select("zone_id", "car_id", "priority_class", "urgency_rank", "prefs"))
+    st = stations.select("zone_id", "station_id", "capacity")
+    return cars.groupBy("zone_id").cogroup(st.groupBy("zone_id")).applyInPandas(_admit_fold(), ADMIT_SCHEMA)
+
+
+def charger_admission(cands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT,
+                      fold_limit: int = 200_000) -> DataFrame:
+    """Start or stop per car at this slot, with the reason and station.
+
+    When every zone has at most ``fold_limit`` competing cars (checked with a
+    small per-zone count), each zone is admitted by one grouped fold; beyond
+    that, deferred-acceptance rounds spread a zone over many tasks.
+    """
+    cands = cut_lineage(cands)
+    largest = (cands.filter(F.size("prefs") > 0).groupBy("zone_id").count()
+               .agg(F.max("count")).first()[0] or 0)
+    won = admit_by_zone(cands, stations) if largest <= fold_limit else deferred_acceptance(cands, stations)
     j = cands.join(won.withColumnRenamed("station_id", "won_station"), "car_id", "left")
     admitted = F.col("won_station").isNotNull()
     kind = F.element_at("prefs", F.col("pref_idx") + 1)["kind"]
@@ -154,7 +193,7 @@ def charge_commands(admission: DataFrame, plans: DataFrame, stations: DataFrame,
     soc = F.col("current_soc")
     new_soc = F.when(F.col("charge"), new_kwh / dbl(cfg.battery_kwh)).when(soc > 0.01, soc)
     return j.select(
-        "car_id", F.coalesce(F.col("car_group"), F.lit("heuristic")).alias("car_group"),
+        "car_id", "zone_id", F.coalesce(F.col("car_group"), F.lit("heuristic")).alias("car_group"),
         F.when(F.col("charge"), F.lit("START_CHARGING")).otherwise(F.lit("STOP_CHARGING")).alias("action"),
         "station_id", "station_x", "station_y", F.lit(slot).alias("interval_idx"),
         F.lit(day_of_week).alias("day_of_week"), "reason",

@@ -71,3 +71,45 @@ def schedule_audit_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DE
 
 def emergency_fallback_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     return day_ahead.emergency_fallback(_demand(spark, data_dir, cfg), cfg=cfg)
+
+
+def tick_state(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT):
+    from voltgrid.operators.dispatch import TickState, agents_from_transitions
+    return TickState(
+        vehicles=_t(spark, data_dir, "vehicle_state"), plans=_t(spark, data_dir, "plans"),
+        reservations=_t(spark, data_dir, "reservations"), stations=_t(spark, data_dir, "stations"),
+        latest_prices=latest_prices(spark, data_dir, cfg), q_table=_t(spark, data_dir, "q_table"),
+        agents=agents_from_transitions(_t(spark, data_dir, "transitions"), cfg))
+
+
+def reservation_planning_job(spark: SparkSession, data_dir: str, slot: int = CURRENT_SLOT,
+                             cfg: FleetConfig = DEFAULT) -> DataFrame:
+    from voltgrid.operators import planning
+    st = tick_state(spark, data_dir, cfg)
+    cars, stations = planning.planning_inputs(st.vehicles, st.plans, st.reservations.select(*board.BOARD_COLUMNS),
+                                              st.stations, st.latest_prices, st.q_table, st.agents, slot, slot, cfg)
+    return planning.reservation_planning(cars, stations, slot, cfg)
+
+
+def dispatch_tick_job(spark: SparkSession, data_dir: str, tick: int = CURRENT_SLOT,
+                      cfg: FleetConfig = DEFAULT) -> DataFrame:
+    from voltgrid.operators.dispatch import run_tick
+    return run_tick(tick_state(spark, data_dir, cfg), tick, cfg).commands
+
+
+def price_message_build_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    from voltgrid.operators.status import price_messages
+    stations = _t(spark, data_dir, "stations")
+    occ = pricing.active_chargers(_t(spark, data_dir, "commands"), stations, cfg=cfg)
+    return price_messages(pricing.pricing_series(occ, stations, cfg), stations, _t(spark, data_dir, "reservations"), cfg)
+
+
+def status_message_build_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    from voltgrid.functions.columns import tick_of
+    from voltgrid.operators import policy, reports
+    from voltgrid.operators.status import station_curves, status_records, zone_agent_stats, zone_group_metrics
+    stations, res = _t(spark, data_dir, "stations"), _t(spark, data_dir, "reservations")
+    d = reports.decisions(_t(spark, data_dir, "commands")).withColumn("tick", tick_of("ts", cfg))
+    agents = zone_agent_stats(policy.agent_history(_t(spark, data_dir, "transitions"), cfg=cfg),
+                              _t(spark, data_dir, "vehicle_state"), cfg)
+    return status_records(station_curves(stations, res, cfg), zone_group_metrics(d, cfg), agents, cfg)

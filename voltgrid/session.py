@@ -20,6 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -64,4 +65,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     root = checkpoint_root(spark)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return df.checkpoint(eager=True)
+    df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
