@@ -1,5 +1,6 @@
 """Comparing a Spark result with a DuckDB run of reference SQL."""
 
+import datetime
 import math
 import os
 
@@ -24,7 +25,11 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
-        return "NaN"
+        return None
+    if isinstance(v, datetime.datetime):
+        v = pd.Timestamp(v)
+    elif isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

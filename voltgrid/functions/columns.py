@@ -202,3 +202,14 @@ def valid_id(c="car_id") -> Column:
 def group_from_prefix(car_id) -> Column:
     c = col(car_id)
     return F.when(c.startswith("h_car_"), F.lit("heuristic")).when(c.startswith("a_car_"), F.lit("ai"))
+
+
+def round_to(c, places: int) -> Column:
+    """Round to ``places`` decimals by scaling in binary floating point first.
+
+    ``round(x * 10^places) / 10^places`` rounds the binary value (0.174955,
+    stored as 0.17495499..., goes to 0.17495), as SQL engines that scale in
+    double precision do; Spark's decimal ``round`` alone would give 0.17496.
+    """
+    scale = float(10 ** places)
+    return F.round(col(c) * dbl(scale), 0) / dbl(scale)

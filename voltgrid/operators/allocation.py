@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.functions.columns import dbl, distance_km, position, soc_or_full
+from voltgrid.functions.columns import round_to, dbl, distance_km, position, soc_or_full
 from voltgrid.operators import routing, rules
 from voltgrid.session import cut_lineage
 
@@ -198,7 +198,7 @@ def charge_commands(admission: DataFrame, plans: DataFrame, stations: DataFrame,
         "station_id", "station_x", "station_y", F.lit(slot).alias("interval_idx"),
         F.lit(day_of_week).alias("day_of_week"), "reason",
         F.when(F.col("charge"), dbl(cfg.charger_kw)).otherwise(dbl(0.0)).alias("power_kw"),
-        F.when(F.col("charge"), F.round(F.when(F.col("station_id").isNotNull(), F.col("price"))
+        F.when(F.col("charge"), round_to(F.when(F.col("station_id").isNotNull(), F.col("price"))
                                         .otherwise(dbl(cfg.default_price)), 4)).alias("charging_price"),
         F.coalesce(F.array_contains("reserved_slots", slot), F.lit(False)).alias("reserved"),
         F.coalesce(F.col("reserved_slots"), F.array().cast("array<int>")).alias("reserved_slots"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.functions.columns import tier_price
+from voltgrid.functions.columns import round_to, tier_price
 
 BOARD_COLUMNS = ("station_id", "slot", "car_id", "zone_id")
 
@@ -48,9 +48,9 @@ def slot_price_grid(stations: DataFrame, reservations: DataFrame, cfg: FleetConf
 
 def network_price_curve(grid: DataFrame) -> DataFrame:
     """Capacity-weighted mean projected price per (zone, slot), 4 places."""
-    weighted = F.sum(F.round(F.col("projected_price"), 4) * F.col("capacity"))
+    weighted = F.sum(round_to(F.col("projected_price"), 4) * F.col("capacity"))
     return (grid.groupBy("zone_id", "slot")
-            .agg(F.round(weighted / F.greatest(F.sum("capacity"), F.lit(1)).cast("double"), 4)
+            .agg(round_to(weighted / F.greatest(F.sum("capacity"), F.lit(1)).cast("double"), 4)
                  .alias("avg_projected_price")))
 
 

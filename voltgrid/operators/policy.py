@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.functions.columns import dbl, distance_km, position, soc_or_full, travel_cost_eur
+from voltgrid.functions.columns import round_to, dbl, distance_km, position, soc_or_full, travel_cost_eur
 
 N_ACTIONS = 4
 SKIP_ACTION = 3
@@ -130,7 +130,7 @@ def reward_computation(vehicles: DataFrame, plans: DataFrame, stations: DataFram
     bonus = F.when(soc < 0.30, dbl(3.0)).when(soc < 0.50, dbl(1.0)).otherwise(dbl(0.0))
     booked = (dbl(2.0) - price / F.col("base_price")) * F.col("n") - dbl(2.0) * travel + bonus
     none = F.when(soc < 0.30, dbl(-5.0)).otherwise(dbl(-1.0))
-    reward = F.when(F.col("station_id").isNull(), none).otherwise(F.round(booked, 3))
+    reward = F.when(F.col("station_id").isNull(), none).otherwise(round_to(booked, 3))
     return v.select("car_id", "station_id", reward.alias("reward"))
 
 
@@ -145,7 +145,7 @@ def agent_history(transitions: DataFrame, window: int = 20, cfg: FleetConfig = D
     recent = t.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= window)
     g = recent.groupBy("car_id").agg(
         F.max("step").alias("steps"), F.max_by("reward", "step").alias("last_reward"),
-        F.round(F.avg("reward"), 3).alias("avg_reward"))
+        round_to(F.avg("reward"), 3).alias("avg_reward"))
     eps = F.greatest(dbl(cfg.epsilon_min), dbl(cfg.epsilon_start) * F.pow(dbl(cfg.epsilon_decay), F.col("steps")))
     return g.select("car_id", F.col("steps").cast("long").alias("steps"), eps.alias("epsilon"),
                     "last_reward", "avg_reward")
@@ -153,7 +153,7 @@ def agent_history(transitions: DataFrame, window: int = 20, cfg: FleetConfig = D
 
 def agent_summary(history: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     g = history.agg(F.avg("epsilon").alias("_e"), F.sum("steps").alias("_s"), F.count(F.lit(1)).alias("agent_count"))
-    return g.select(F.coalesce(F.round("_e", 3), dbl(cfg.epsilon_start)).alias("mean_epsilon"),
+    return g.select(F.coalesce(round_to("_e", 3), dbl(cfg.epsilon_start)).alias("mean_epsilon"),
                     F.coalesce(F.col("_s"), F.lit(0)).cast("long").alias("total_steps"),
                     F.col("agent_count").cast("long").alias("agent_count"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.functions.columns import dbl, tick_of, tier_multiplier, tier_state
+from voltgrid.functions.columns import round_to, dbl, tick_of, tier_multiplier, tier_state
 from voltgrid.operators.keyed import asof_latest, latest_per_key
 
 TICKS = 192
@@ -84,9 +84,9 @@ def pricing_series(occupancy: DataFrame, stations: DataFrame, cfg: FleetConfig =
             .withColumn("hour", F.floor(F.pmod(F.col("tick"), F.lit(cfg.slots_per_day)) / 4).cast("int")))
     p = price_with_history(rows, "active", "hour", cfg)
     return p.select("station_id", "zone_id", "tick", F.col("active").alias("active_chargers"), "price_state",
-                    F.round("instant_price", 4).alias("instant_price"), F.round("_hist", 4).alias("hist_price"),
-                    F.round("_freq", 3).alias("peak_freq"), "compound_boost",
-                    F.round("_price", 4).alias("current_price"))
+                    round_to("instant_price", 4).alias("instant_price"), round_to("_hist", 4).alias("hist_price"),
+                    round_to("_freq", 3).alias("peak_freq"), "compound_boost",
+                    round_to("_price", 4).alias("current_price"))
 
 
 def feed_rows(price_rows: DataFrame) -> DataFrame:
@@ -100,8 +100,8 @@ def dynamic_station_price(price_rows: DataFrame, cfg: FleetConfig = DEFAULT) ->
                           & F.col("base_price").isNotNull())
     r = feed_rows(r).withColumn("hour", F.floor(F.col("interval_idx") / 4).cast("int"))
     p = price_with_history(r, "active_chargers", "hour", cfg)
-    return p.select("station_id", "tick", "price_state", F.round("_freq", 3).alias("peak_freq"),
-                    "compound_boost", F.round("_price", 4).alias("price"))
+    return p.select("station_id", "tick", "price_state", round_to("_freq", 3).alias("peak_freq"),
+                    "compound_boost", round_to("_price", 4).alias("price"))
 
 
 def hourly_peak_profile(price_rows: DataFrame) -> DataFrame:

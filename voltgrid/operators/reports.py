@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.functions.columns import (
+    round_to,
     charge_cost_eur, dbl, decision_label, demand_factor, hour_of_slot, is_emergency_reason, price_band,
     slot_label, slot_of, soc_band, tick_of, valid_id, weekday_of,
 )
@@ -115,8 +116,8 @@ def group_tick_metrics(commands: DataFrame, cfg: FleetConfig = DEFAULT) -> DataF
     return j.select("tick", "fleet_group",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                       for c in ("car_count", "charge_count", "emergency_count")],
-                    F.coalesce(F.round("_cost", 5), dbl(0.0)).alias("avg_cost_eur"),
-                    F.coalesce(F.round("_soc", 4), dbl(0.0)).alias("avg_soc"))
+                    F.coalesce(round_to("_cost", 5), dbl(0.0)).alias("avg_cost_eur"),
+                    F.coalesce(round_to("_soc", 4), dbl(0.0)).alias("avg_soc"))
 
 
 def cumulative_group_metrics(status: DataFrame, since: int | None = None) -> DataFrame:
@@ -216,7 +217,12 @@ def status_bands(vehicles: DataFrame, stations: DataFrame, latest_prices: DataFr
 
 
 def charging_sessions(commands: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Charging sessions: runs of consecutive starts at one station per car."""
+    """Charging sessions: runs of consecutive starts at one station per car.
+
+    A run ends at the car's first stop after it, else at the start of its next
+    run. Runs are numbered by a running count over the car's log (a few rows
+    per tick); everything after that is an aggregate.
+    """
     d = decisions(commands).filter(F.col("car_id").isNotNull())
     w = Window.partitionBy("car_id").orderBy("ts", "action", "station_id", "reason")
     prev_action = F.lag("action").over(w)
@@ -224,16 +230,17 @@ def charging_sessions(commands: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFr
     is_start = F.col("action") == START
     new_run = is_start & (F.coalesce(prev_action != START, F.lit(True)) | ~prev_station.eqNullSafe(F.col("station_id")))
     d = (d.withColumn("_new", new_run.cast("int"))
-         .withColumn("_next_ts", F.lead("ts").over(w))
          .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    runs = d.filter(is_start & (F.col("_run") > 0))
-    return (runs.groupBy("car_id", "_run")
+    runs = (d.filter(is_start & (F.col("_run") > 0)).groupBy("car_id", "_run")
             .agg(F.first("station_id").alias("station_id"), F.min("ts").alias("start_ts"),
-                 F.max_by("_next_ts", "ts").alias("end_ts"), F.count(F.lit(1)).alias("n_slots"),
-                 F.sum(_cost(cfg=cfg)).alias("cost_eur"),
-                 F.max(is_emergency_reason("reason")).alias("emergency"))
-            .select("car_id", "station_id", "start_ts", "end_ts", "n_slots",
-                    (dbl(cfg.energy_per_slot_kwh) * F.col("n_slots")).alias("energy_kwh"), "cost_eur", "emergency"))
+                 F.count(F.lit(1)).alias("n_slots"), F.sum(_cost(cfg=cfg)).alias("cost_eur"),
+                 F.max(is_emergency_reason("reason")).alias("emergency")))
+    stops = (d.filter((F.col("action") == STOP) & (F.col("_run") > 0)).groupBy("car_id", "_run")
+             .agg(F.min("ts").alias("_stop_ts")))
+    following = runs.select("car_id", (F.col("_run") - 1).alias("_run"), F.col("start_ts").alias("_next_ts"))
+    j = runs.join(stops, ["car_id", "_run"], "left").join(following, ["car_id", "_run"], "left")
+    return j.select("car_id", "station_id", "start_ts", F.coalesce("_stop_ts", "_next_ts").alias("end_ts"), "n_slots",
+                    (dbl(cfg.energy_per_slot_kwh) * F.col("n_slots")).alias("energy_kwh"), "cost_eur", "emergency")
 
 
 def energy_cost_per_car_day(commands: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:

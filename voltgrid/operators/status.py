@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.functions.columns import charge_cost_eur, dbl, is_emergency_reason
+from voltgrid.functions.columns import round_to, charge_cost_eur, dbl, is_emergency_reason
 from voltgrid.operators import board
 
 STATUS_TYPE = "RESERVATION_STATUS"
@@ -29,7 +29,7 @@ def station_curves(stations: DataFrame, reservations: DataFrame, cfg: FleetConfi
             F.map_from_entries(F.transform(F.filter("_g", lambda e: e["reservation_count"] > 0),
                                            lambda e: F.struct(e["slot"].cast("string"), e["reservation_count"].cast("int")))
                                ).alias("reservation_counts"),
-            F.transform("_g", lambda e: F.round(e["projected_price"], 4)).alias("projected_prices"),
+            F.transform("_g", lambda e: round_to(e["projected_price"], 4)).alias("projected_prices"),
             F.col("capacity"), F.col("base_price")).alias("entry"))
     stations_map = per_station.groupBy("zone_id").agg(
         F.map_from_entries(F.collect_list(F.struct("station_id", "entry"))).alias("stations"))
@@ -57,8 +57,8 @@ def zone_group_metrics(decisions: DataFrame, cfg: FleetConfig = DEFAULT) -> Data
     g = d.groupBy("zone_id", "tick", "g").agg(
         F.count_if(charged).cast("int").alias("charge_count"),
         F.count_if(is_emergency_reason("reason")).cast("int").alias("emergency_count"),
-        F.coalesce(F.round(F.avg(F.when(charged, charge_cost_eur("charging_price", cfg))), 5), dbl(0.0)).alias("avg_cost_eur"),
-        F.coalesce(F.round(F.avg(F.coalesce(F.col("new_soc"), dbl(0.0))), 4), dbl(0.0)).alias("avg_soc"),
+        F.coalesce(round_to(F.avg(F.when(charged, charge_cost_eur("charging_price", cfg))), 5), dbl(0.0)).alias("avg_cost_eur"),
+        F.coalesce(round_to(F.avg(F.coalesce(F.col("new_soc"), dbl(0.0))), 4), dbl(0.0)).alias("avg_soc"),
         F.count(F.lit(1)).cast("int").alias("car_count"))
     return g.groupBy("zone_id", "tick").agg(F.map_from_entries(F.collect_list(F.struct(
         "g", F.struct("charge_count", "emergency_count", "avg_cost_eur", "avg_soc", "car_count")))).alias("group_metrics"))
@@ -69,7 +69,7 @@ def zone_agent_stats(agents: DataFrame, vehicles: DataFrame, cfg: FleetConfig =
     a = agents.join(vehicles.select("car_id", "zone_id"), "car_id")
     per_car = F.struct(F.col("epsilon"), F.col("steps"), F.col("last_reward"), F.col("avg_reward"))
     return a.groupBy("zone_id").agg(F.struct(
-        F.coalesce(F.round(F.avg("epsilon"), 3), dbl(cfg.epsilon_start)).alias("epsilon"),
+        F.coalesce(round_to(F.avg("epsilon"), 3), dbl(cfg.epsilon_start)).alias("epsilon"),
         F.sum("steps").cast("long").alias("steps"),
         F.count(F.lit(1)).cast("int").alias("agent_count"),
         F.map_from_entries(F.collect_list(F.struct("car_id", per_car))).alias("per_car")).alias("q_agent_stats"))

@@ -108,3 +108,10 @@ def expire_reservations_job(spark: SparkSession, data_dir: str, slot: int = CURR
 def plan_board_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.plan_board_consistency(_t(spark, data_dir, "plans"), _t(spark, data_dir, "reservations"),
                                         _t(spark, data_dir, "stations"))
+
+
+def fleet_graph_export_job(spark: SparkSession, data_dir: str, slot: int = CURRENT_SLOT,
+                           cfg: FleetConfig = DEFAULT) -> DataFrame:
+    from voltgrid.operators.graph import fleet_graph
+    return fleet_graph(_t(spark, data_dir, "vehicle_state"), _t(spark, data_dir, "stations"),
+                       _t(spark, data_dir, "reservations"), _t(spark, data_dir, "plans"), slot, cfg)
