@@ -16,7 +16,6 @@ from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.functions.columns import weekday_of
 from voltgrid.operators import allocation, board, planning, policy, rules
 from voltgrid.operators.status import status_message
-from voltgrid.session import cut_lineage
 
 
 @dataclass
@@ -43,13 +42,17 @@ class TickResult:
 def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickResult:
     slot = tick % cfg.slots_per_day
     day_of_week = (tick // cfg.slots_per_day) % 7
+    # Live prices feed planning, bidding and billing: compute them once per tick.
+    prices = state.latest_prices.persist()
+    state = TickState(state.vehicles, state.plans, state.reservations, state.stations, prices,
+                      state.q_table, state.agents)
     # 1. Clock: drop the slot just passed; clear board and plans at midnight.
     res = board.expire(state.reservations.select(*board.BOARD_COLUMNS), slot)
     plans = board.expire_plans(state.plans, slot)
     # 2. Ordered rebooking of due cars.
     cars, st = planning.planning_inputs(state.vehicles, plans, res, state.stations, state.latest_prices,
                                         state.q_table, state.agents, slot, tick, cfg)
-    outcomes = cut_lineage(planning.reservation_planning(cars, st, slot, cfg))
+    outcomes = planning.reservation_planning(cars, st, slot, cfg).persist()
     plans, res = planning.apply_plan_outcomes(plans, res, outcomes)
     targets = rules.target_commands(outcomes.filter(F.col("outcome") == "booked").select("car_id", "station_id"),
                                     state.vehicles, state.stations)

@@ -78,15 +78,33 @@ def fleet_soc_quantiles(telemetry: DataFrame, accuracy: int = 10000) -> DataFram
     """Approximate 10th, 50th and 90th SOC percentiles per zone and hour.
 
     ``percentile_approx`` keeps a bounded sketch per group and merges partial
-    sketches, so a busy zone-hour does not need all its rows in one place.
+    sketches. Tied values can make its answer overshoot the wanted rank, so a
+    second pass counts, per group, the values at or below and strictly below
+    each answer and steps down to the previous value when that rank is closer.
+    Both passes are aggregates; no group is collected.
     """
     soc = F.col("current_soc")
     t = (_hourly_valid(telemetry.distinct())
-         .filter(soc.isNotNull() & ~F.isnan(soc) & (soc >= 0) & (soc <= 1)))
-    q = F.percentile_approx("current_soc", [0.1, 0.5, 0.9], accuracy)
-    return (t.groupBy("zone_id", "hour").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select("zone_id", "hour", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
-                    F.col("_q")[2].alias("p90")))
+         .filter(soc.isNotNull() & ~F.isnan(soc) & (soc >= 0) & (soc <= 1))
+         .select("zone_id", "hour", "current_soc"))
+    qs = (0.1, 0.5, 0.9)
+    names = ("p10", "p50", "p90")
+    sketch = (t.groupBy("zone_id", "hour")
+              .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("current_soc", list(qs), accuracy).alias("_q"))
+              .select("zone_id", "hour", "n", *[F.col("_q")[i].alias(f"_{m}") for i, m in enumerate(names)]))
+    checks = []
+    for m in names:
+        v = F.col(f"_{m}")
+        checks += [F.count_if(soc <= v).alias(f"_le_{m}"), F.count_if(soc < v).alias(f"_lt_{m}"),
+                   F.max(F.when(soc < v, soc)).alias(f"_prev_{m}")]
+    counted = t.join(sketch, ["zone_id", "hour"]).groupBy("zone_id", "hour", "n", *[f"_{m}" for m in names]).agg(*checks)
+    out = []
+    for q, m in zip(qs, names):
+        target = F.col("n").cast("double") * F.lit(q)
+        step_down = (F.col(f"_prev_{m}").isNotNull()
+                     & (F.abs(F.col(f"_lt_{m}") - target) < F.abs(F.col(f"_le_{m}") - target)))
+        out.append(F.when(step_down, F.col(f"_prev_{m}")).otherwise(F.col(f"_{m}")).alias(m))
+    return counted.select("zone_id", "hour", "n", *out)
 
 
 def distinct_cars_per_zone_hour(telemetry: DataFrame, rsd: float = 0.02) -> DataFrame:

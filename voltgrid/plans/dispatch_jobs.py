@@ -113,3 +113,9 @@ def status_message_build_job(spark: SparkSession, data_dir: str, cfg: FleetConfi
     agents = zone_agent_stats(policy.agent_history(_t(spark, data_dir, "transitions"), cfg=cfg),
                               _t(spark, data_dir, "vehicle_state"), cfg)
     return status_records(station_curves(stations, res, cfg), zone_group_metrics(d, cfg), agents, cfg)
+
+
+def day_ahead_feasibility_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per car: intervals needed, whether the need can be met without overfilling, and what was scheduled."""
+    demand = _demand(spark, data_dir, cfg)
+    return day_ahead.schedule_status(demand, day_ahead.day_ahead_schedule(demand, cfg=cfg), cfg)

@@ -89,3 +89,13 @@ def live_price_lookup_job(spark: SparkSession, data_dir: str, cfg: FleetConfig =
               .filter((F.col("action") == "START_CHARGING") & F.col("station_id").isNotNull()).distinct())
     return pricing.live_price_lookup(starts, price_rows(spark, data_dir, cfg),
                                      _t(spark, data_dir, "stations"), cfg)
+
+
+def bus_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of any topic that fail their topic's schema, with coordinates and raw value."""
+    raw = _t(spark, data_dir, "bus_messages")
+    parts = [bus.quarantine(raw, topic) for topic in (bus.TELEMETRY_TOPIC, bus.PRICE_TOPIC, bus.COMMAND_TOPIC)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -142,3 +142,8 @@ def unpack_status_curves_job(spark: SparkSession, data_dir: str, cfg: FleetConfi
 
 def curve_snapshots_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     return reports.curve_snapshots(_status(spark, data_dir, cfg), cfg=cfg)
+
+
+def telemetry_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry rows failing validation, one row per failed rule."""
+    return telemetry.telemetry_quarantine(_t(spark, data_dir, "telemetry"))

@@ -149,3 +149,73 @@ SELECT s.station_id, coalesce(rows_.n, 0) AS board_rows, coalesce(stale.n, 0) AS
 FROM stations s LEFT JOIN rows_ USING (station_id) LEFT JOIN stale USING (station_id)
 LEFT JOIN missing USING (station_id) LEFT JOIN over USING (station_id)
 """
+
+_RANKED = """
+ranked AS (
+  SELECT station_id, slot, price, row_number() OVER (PARTITION BY station_id ORDER BY price, slot) AS r
+  FROM grid WHERE slot >= 40 AND c < capacity)
+"""
+
+# Cheapest free future slots at each planned car's station, fewer if fewer exist.
+CHEAPEST_SLOTS_SQL = "WITH " + _GRID + "," + _RANKED + """,
+need AS (
+  SELECT car_id, CASE WHEN coalesce(current_soc, 1.0) < 0.15
+                        THEN CAST(ceil((0.5 - coalesce(current_soc, 1.0)) * 60 * 1.0 / 2.75) AS INTEGER)
+                      WHEN coalesce(current_soc, 1.0) < 0.5
+                        THEN CAST(ceil((1.0 - coalesce(current_soc, 1.0)) * 60 * 1.15 / 2.75) AS INTEGER)
+                      ELSE 0 END AS n
+  FROM vehicle_state),
+p AS (SELECT p.car_id, p.station_id, need.n FROM plans p JOIN need USING (car_id)
+      WHERE need.n > 0 AND p.station_id IN (SELECT station_id FROM stations)),
+q AS (SELECT p.car_id, p.station_id, p.n, r.slot, r.price, r.r
+      FROM p LEFT JOIN ranked r ON r.station_id = p.station_id AND r.r <= p.n)
+SELECT car_id, station_id, n AS slots_needed,
+  coalesce(list(slot::INTEGER ORDER BY slot) FILTER (WHERE slot IS NOT NULL), []::INTEGER[]) AS slots,
+  count(slot)::INTEGER AS n_found,
+  coalesce(sum(price * 2.75 / 1000 ORDER BY r), 0.0) AS charge_cost_eur
+FROM q GROUP BY car_id, station_id, n
+"""
+
+# Earliest free slots at the nearest station not fully booked now, for emergency cars.
+EARLIEST_SLOTS_SQL = "WITH " + _GRID + """,
+v AS (SELECT car_id, zone_id, coalesce(x, 5.0) AS cx, coalesce(y, 5.0) AS cy, current_soc,
+        CAST(ceil((0.5 - current_soc) * 60 / 2.75) AS INTEGER) AS n
+      FROM vehicle_state WHERE current_soc IS NOT NULL AND current_soc < 0.15),
+cand AS (
+  SELECT v.car_id, g.station_id,
+         row_number() OVER (PARTITION BY v.car_id ORDER BY
+           sqrt((v.cx - g.x) * (v.cx - g.x) + (v.cy - g.y) * (v.cy - g.y)), g.station_ord) AS rk
+  FROM v JOIN grid g ON g.zone_id = v.zone_id AND g.slot = 40 AND g.c < g.capacity),
+near AS (SELECT car_id, station_id FROM cand WHERE rk = 1),
+free AS (SELECT station_id, slot, price, row_number() OVER (PARTITION BY station_id ORDER BY slot) AS r
+         FROM grid WHERE slot >= 40 AND c < capacity),
+q AS (SELECT near.car_id, near.station_id, v.n, f.slot, f.price, f.r
+      FROM near JOIN v USING (car_id) LEFT JOIN free f ON f.station_id = near.station_id AND f.r <= v.n)
+SELECT car_id, station_id, n AS slots_needed,
+  coalesce(list(slot::INTEGER ORDER BY slot) FILTER (WHERE slot IS NOT NULL), []::INTEGER[]) AS slots,
+  count(slot)::INTEGER AS n_found,
+  coalesce(sum(price * 2.75 / 1000 ORDER BY r), 0.0) AS charge_cost_eur
+FROM q GROUP BY car_id, station_id, n
+"""
+
+# Travel, charging and total cost of each planned car at every station of its zone.
+ROUTING_MATRIX_SQL = "WITH " + _GRID + "," + _RANKED + """,
+cars AS (SELECT v.car_id, v.zone_id, coalesce(v.x, 5.0) AS cx, coalesce(v.y, 5.0) AS cy,
+           len(p.reserved_slots) AS n, p.station_id AS plan_station
+         FROM vehicle_state v JOIN plans p USING (car_id) WHERE len(p.reserved_slots) > 0),
+pairs AS (
+  SELECT c.car_id, s.station_id, s.station_ord, s.base_price, c.n, c.plan_station,
+         2 * sqrt((c.cx - s.x) * (c.cx - s.x) + (c.cy - s.y) * (c.cy - s.y)) * 0.2 * s.base_price / 1000 AS travel
+  FROM cars c JOIN stations s ON s.zone_id = c.zone_id),
+charge AS (
+  SELECT p.car_id, p.station_id, sum(r.price * 2.75 / 1000 ORDER BY r.r) AS cost
+  FROM pairs p JOIN ranked r ON r.station_id = p.station_id AND r.r <= p.n GROUP BY 1, 2),
+scored AS (
+  SELECT p.*, coalesce(ch.cost, p.n * p.base_price * 2.75 / 1000) AS charge_cost
+  FROM pairs p LEFT JOIN charge ch USING (car_id, station_id))
+SELECT car_id, station_id, travel AS travel_cost_eur, charge_cost AS charge_cost_eur,
+  travel + charge_cost AS total_cost_eur,
+  row_number() OVER (PARTITION BY car_id ORDER BY travel + charge_cost, station_ord) = 1 AS is_cheapest,
+  station_id = plan_station AS is_chosen
+FROM scored
+"""
