@@ -9,7 +9,6 @@ so the tables never hold a half-applied tick.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from voltgrid.operators import pricing, telemetry
 from voltgrid.operators.dispatch import TickState, agents_from_transitions, run_tick
 from voltgrid.sources import bus
 from voltgrid.sources.tables import read_table
+from voltgrid.sources.versioned import VersionedTable
 from voltgrid.streaming.queries import file_stream
 
 STATE_TABLES = ("vehicles", "plans", "reservations")
@@ -30,30 +30,19 @@ class VersionedState:
     """Vehicle, plan and board tables versioned by micro-batch id."""
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame]):
-        self.spark, self.root, self.initial = spark, root, initial
-
-    def _marker(self, version: int) -> str:
-        return os.path.join(self.root, "_commits", f"{version}.json")
+        self.tables = {n: VersionedTable(spark, root, n) for n in STATE_TABLES + ("commands",)}
+        self.initial = initial
 
     def latest_before(self, version: int) -> int | None:
-        folder = os.path.join(self.root, "_commits")
-        if not os.path.isdir(folder):
-            return None
-        done = [int(f.split(".")[0]) for f in os.listdir(folder) if f.endswith(".json")]
-        done = [v for v in done if v < version]
-        return max(done) if done else None
+        return self.tables["vehicles"].latest(before=version)
 
     def read(self, name: str, version: int | None) -> DataFrame:
-        if version is None:
-            return self.initial[name]
-        return self.spark.read.parquet(os.path.join(self.root, name, f"version={version}"))
+        return self.initial[name] if version is None else self.tables[name].read(version)
 
     def write(self, version: int, tables: dict[str, DataFrame], tick: int) -> None:
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(os.path.join(self.root, name, f"version={version}"))
-        os.makedirs(os.path.join(self.root, "_commits"), exist_ok=True)
-        with open(self._marker(version), "w") as fh:
-            json.dump({"version": version, "tick": tick}, fh)
+        # Commands first and vehicles last: a version counts once vehicles commit.
+        for name in ("commands", "plans", "reservations", "vehicles"):
+            self.tables[name].write(tables[name], version, tick=tick)
 
 
 def dispatch_stream(spark: SparkSession, data_dir: str, work_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
@@ -85,4 +74,4 @@ def dispatch_stream(spark: SparkSession, data_dir: str, work_dir: str, cfg: Flee
          .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(work_dir, "state", "commands"))
+    return spark.read.parquet(state.tables["commands"].folder)
