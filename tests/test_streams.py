@@ -88,3 +88,19 @@ def test_bus_ingestion_stream_restart_writes_nothing_twice(spark, data_root, wor
     counts = read_ingested(spark, out, "counts").groupBy("topic").agg(F.sum("bad").alias("bad")).collect()
     health = {r.topic: r for r in pricing_jobs.topic_health_counts_job(spark, folder).collect()}
     assert all(r.bad >= health[r.topic].n_bad for r in counts)
+
+
+def test_pricing_stream_equals_batch_prices(spark, data_root, work):
+    from voltgrid.streaming.pricing_stream import pricing_stream
+    folder = os.path.join(data_root, "sf0.001")
+    src = _split_copy(folder, "commands", os.path.join(work, "data"), 3, ["ts"])
+    pd.read_parquet(os.path.join(folder, "stations.parquet")).to_parquet(os.path.join(src, "stations.parquet"), index=False)
+    got = {(r.station_id, r.tick): r for r in pricing_stream(spark, src, os.path.join(work, "run"), max_files=1).collect()}
+    want = {(r.station_id, r.tick): r for r in pricing_jobs.pricing_series_job(spark, folder).collect()}
+    zones = {r.zone_id for r in got.values()}
+    want = {k: v for k, v in want.items() if v.zone_id in zones}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert (g.active_chargers, g.price_state, g.compound_boost) == (w.active_chargers, w.price_state, w.compound_boost)
+        assert g.current_price == pytest.approx(w.current_price, abs=1e-4)

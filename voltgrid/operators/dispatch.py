@@ -37,6 +37,12 @@ class TickResult:
     reservations: DataFrame
     outcomes: DataFrame
     status: DataFrame
+    cached: tuple = ()
+
+    def release(self) -> None:
+        """Drop the intermediate results this tick kept in memory."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickResult:
@@ -60,7 +66,7 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
     grid = board.slot_price_grid(state.stations, res, cfg)
     cands = allocation.admission_candidates(state.vehicles, plans, state.stations, grid, state.latest_prices,
                                             slot, tick, cfg)
-    adm = allocation.charger_admission(cands, state.stations, cfg)
+    adm = allocation.charger_admission(cands, state.stations, cfg).persist()
     charge = allocation.charge_commands(adm, plans, state.stations, state.latest_prices, slot, day_of_week, cfg)
     # 4. Batteries and plugs after the tick.
     vehicles = apply_decisions(state.vehicles, adm, cfg)
@@ -68,7 +74,7 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
                 .unionByName(charge, allowMissingColumns=True)
                 .withColumn("tick", F.lit(tick).cast("long")))
     status = status_message(state.stations, res, charge, state.agents, tick, cfg)
-    return TickResult(commands, vehicles, plans, res, outcomes, status)
+    return TickResult(commands, vehicles, plans, res, outcomes, status, (prices, outcomes, adm))
 
 
 def apply_decisions(vehicles: DataFrame, admission: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:

@@ -68,6 +68,7 @@ def dispatch_stream(spark: SparkSession, data_dir: str, work_dir: str, cfg: Flee
         result = run_tick(tick_state, int(last), cfg)
         state.write(batch_id, {"commands": result.commands, "vehicles": result.vehicles,
                                "plans": result.plans, "reservations": result.reservations}, int(last))
+        result.release()
 
     q = (file_stream(spark, data_dir, "telemetry").writeStream
          .foreachBatch(on_batch)
