@@ -16,6 +16,7 @@ from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.functions.columns import weekday_of
 from voltgrid.operators import allocation, board, planning, policy, rules
 from voltgrid.operators.status import status_message
+from voltgrid.session import cut_lineage
 
 
 @dataclass
@@ -37,19 +38,13 @@ class TickResult:
     reservations: DataFrame
     outcomes: DataFrame
     status: DataFrame
-    cached: tuple = ()
-
-    def release(self) -> None:
-        """Drop the intermediate results this tick kept in memory."""
-        for df in self.cached:
-            df.unpersist()
 
 
 def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickResult:
     slot = tick % cfg.slots_per_day
     day_of_week = (tick // cfg.slots_per_day) % 7
     # Live prices feed planning, bidding and billing: compute them once per tick.
-    prices = state.latest_prices.persist()
+    prices = cut_lineage(state.latest_prices)
     state = TickState(state.vehicles, state.plans, state.reservations, state.stations, prices,
                       state.q_table, state.agents)
     # 1. Clock: drop the slot just passed; clear board and plans at midnight.
@@ -58,15 +53,18 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
     # 2. Ordered rebooking of due cars.
     cars, st = planning.planning_inputs(state.vehicles, plans, res, state.stations, state.latest_prices,
                                         state.q_table, state.agents, slot, tick, cfg)
-    outcomes = planning.reservation_planning(cars, st, slot, cfg).persist()
+    outcomes = cut_lineage(planning.reservation_planning(cars, st, slot, cfg))
     plans, res = planning.apply_plan_outcomes(plans, res, outcomes)
+    # Later steps read the new plans and board many times; checkpointing them
+    # gives those steps a short plan instead of the whole planning lineage.
+    plans, res = cut_lineage(plans), cut_lineage(res)
     targets = rules.target_commands(outcomes.filter(F.col("outcome") == "booked").select("car_id", "station_id"),
                                     state.vehicles, state.stations)
     # 3. Charger admission against the updated board.
     grid = board.slot_price_grid(state.stations, res, cfg)
     cands = allocation.admission_candidates(state.vehicles, plans, state.stations, grid, state.latest_prices,
                                             slot, tick, cfg)
-    adm = allocation.charger_admission(cands, state.stations, cfg).persist()
+    adm = cut_lineage(allocation.charger_admission(cands, state.stations, cfg))
     charge = allocation.charge_commands(adm, plans, state.stations, state.latest_prices, slot, day_of_week, cfg)
     # 4. Batteries and plugs after the tick.
     vehicles = apply_decisions(state.vehicles, adm, cfg)
@@ -74,7 +72,7 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
                 .unionByName(charge, allowMissingColumns=True)
                 .withColumn("tick", F.lit(tick).cast("long")))
     status = status_message(state.stations, res, charge, state.agents, tick, cfg)
-    return TickResult(commands, vehicles, plans, res, outcomes, status, (prices, outcomes, adm))
+    return TickResult(commands, vehicles, plans, res, outcomes, status)
 
 
 def apply_decisions(vehicles: DataFrame, admission: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:

@@ -71,3 +71,25 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts:
     joined = lb.join(same, lid, "left").join(earlier, keys + ["_bucket"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_same"), F.col("_prev"))) \
         .drop(lid, "_bucket", "_same", "_prev")
+
+
+def rank_within(df: DataFrame, group: str, order: Sequence[str], out: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Row number 1..n within each ``group`` by ``order``, without one task per group.
+
+    Rows are range-partitioned on (group, order), so a group larger than a task
+    spans several partitions. Each partition numbers its rows locally; a small
+    table of per-partition counts (at most partitions + groups rows, broadcast)
+    gives every partition the offset of the rows before it in its group.
+    ``order`` must make rows unique within a group.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = list(order)
+    ranged = df.repartitionByRange(n, group, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
+    counts = local.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), ["_pid", group])
+            .withColumn(out, (F.col("_off") + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_off"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
+from voltgrid.operators.keyed import rank_within
 from voltgrid.functions.columns import (
     dbl, distance_km, emergency_slots_needed, normal_slots_needed, position, slots_needed,
     soc_or_full, target_soc, travel_cost_eur,
@@ -204,13 +205,15 @@ def urgency_rank(vehicles: DataFrame, tick: int, cfg: FleetConfig = DEFAULT) ->
     """Rank each zone's cars by state of charge, lowest first.
 
     Ties are broken by a hash of (seed, car, tick), a repeatable pseudo-random
-    order that favours neither fleet group.
+    order that favours neither fleet group. The rank is computed over range
+    partitions, so a zone holding a large share of all cars is not sorted by a
+    single task.
     """
     soc = soc_or_full("current_soc")
     v = vehicles.select("car_id", "zone_id", soc.alias("soc"),
                         F.xxhash64(F.lit(cfg.rng_seed), "car_id", F.lit(tick)).alias("_draw"))
-    w = Window.partitionBy("zone_id").orderBy("soc", "_draw", "car_id")
-    return v.select("car_id", "zone_id", "soc", F.row_number().over(w).cast("int").alias("urgency_rank"))
+    ranked = rank_within(v, "zone_id", ["soc", "_draw", "car_id"], "urgency_rank")
+    return ranked.select("car_id", "zone_id", "soc", "urgency_rank")
 
 
 def most_urgent_planned(vehicles: DataFrame, plans: DataFrame, k: int = 25) -> DataFrame:

@@ -21,6 +21,7 @@ from voltgrid.operators.dispatch import TickState, agents_from_transitions, run_
 from voltgrid.sources import bus
 from voltgrid.sources.tables import read_table
 from voltgrid.sources.versioned import VersionedTable
+from voltgrid.session import cut_lineage
 from voltgrid.streaming.queries import file_stream
 
 STATE_TABLES = ("vehicles", "plans", "reservations")
@@ -61,14 +62,16 @@ def dispatch_stream(spark: SparkSession, data_dir: str, work_dir: str, cfg: Flee
         if last is None:
             return
         prev = state.latest_before(batch_id)
-        vehicles = telemetry.vehicle_state_upsert(state.read("vehicles", prev), batch)
+        # The merged vehicle table feeds planning, admission and the battery
+        # update; keep it for the duration of the batch.
+        vehicles = cut_lineage(telemetry.vehicle_state_upsert(state.read("vehicles", prev), batch))
         tick_state = TickState(vehicles=vehicles, plans=state.read("plans", prev),
                                reservations=state.read("reservations", prev), stations=stations,
                                latest_prices=prices, q_table=t("q_table"), agents=agents)
         result = run_tick(tick_state, int(last), cfg)
         state.write(batch_id, {"commands": result.commands, "vehicles": result.vehicles,
                                "plans": result.plans, "reservations": result.reservations}, int(last))
-        result.release()
+
 
     q = (file_stream(spark, data_dir, "telemetry").writeStream
          .foreachBatch(on_batch)
