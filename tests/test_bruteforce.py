@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from voltgrid.operators import allocation, board, policy, pricing, routing
+from voltgrid.operators import allocation, board, policy, routing
 from voltgrid.plans import dispatch_jobs, pricing_jobs, report_jobs
 from voltgrid.sources.tables import read_table
 
@@ -51,7 +51,9 @@ def test_active_chargers_matches_set_replay(spark, folder):
 
 
 def test_admission_zone_fold_equals_deferred_acceptance(spark, folder):
-    t = lambda n: read_table(spark, folder, n)
+    def t(name):
+        return read_table(spark, folder, name)
+
     stations = t("stations")
     grid = board.slot_price_grid(stations, t("reservations"))
     cands = allocation.admission_candidates(t("vehicle_state"), t("plans"), stations, grid,

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.functions.columns import weekday_of
 from voltgrid.operators import allocation, board, planning, policy, rules
 from voltgrid.operators.status import status_message
 from voltgrid.session import cut_lineage
@@ -107,5 +106,3 @@ def apply_decisions(vehicles: DataFrame, admission: DataFrame, cfg: FleetConfig
 def agents_from_transitions(transitions: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     return policy.agent_history(transitions, cfg=cfg).select("car_id", "steps", "epsilon")
 
-
-__all__ = ["TickState", "TickResult", "run_tick", "apply_decisions", "agents_from_transitions", "weekday_of"]

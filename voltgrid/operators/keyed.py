@@ -26,11 +26,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
-def dedupe_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Alias of :func:`latest_per_key` for repeated records of one key."""
-    return latest_per_key(df, keys, order)
-
-
 def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str,
                 order: Sequence[str], payload: Sequence[str], bucket_seconds: int,
                 out: str = "match") -> DataFrame:
