@@ -373,3 +373,67 @@ ORACLES = {
     "day_ahead_demand": DAY_AHEAD_DEMAND_SQL,
     "emergency_fallback": EMERGENCY_FALLBACK_SQL,
 }
+
+# Latest row per car among rows meeting a condition, in command-log order.
+_LAST = """
+{name} AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT car_id, {cols}, row_number() OVER (PARTITION BY car_id ORDER BY ts DESC, action DESC,
+         reason DESC NULLS LAST, station_id DESC NULLS LAST) AS rn
+  FROM c WHERE {cond}) WHERE rn = 1)"""
+
+COMMANDED_VEHICLE_STATE_SQL = "WITH c AS (SELECT DISTINCT * FROM commands WHERE car_id IS NOT NULL),\n" + ",\n".join([
+    "k AS (SELECT DISTINCT car_id FROM c)",
+    _LAST.format(name="tg", cols="action AS ta, station_x AS tx, station_y AS ty",
+                 cond="(action = 'SET_TARGET' AND station_x IS NOT NULL AND station_y IS NOT NULL)"
+                      " OR action = 'START_CHARGING'"),
+    _LAST.format(name="sc", cols="new_soc", cond="action IN ('START_CHARGING', 'STOP_CHARGING') AND new_soc IS NOT NULL"),
+    _LAST.format(name="ps", cols="station_x AS px, station_y AS py",
+                 cond="action = 'START_CHARGING' AND station_x IS NOT NULL AND station_y IS NOT NULL"),
+    _LAST.format(name="ch", cols="action = 'START_CHARGING' AS charging",
+                 cond="action IN ('START_CHARGING', 'STOP_CHARGING')"),
+    _LAST.format(name="ix", cols="interval_idx", cond="interval_idx IS NOT NULL"),
+    _LAST.format(name="dw", cols="day_of_week", cond="day_of_week IS NOT NULL"),
+]) + """
+SELECT k.car_id, sc.new_soc AS soc, ps.px AS x, ps.py AS y,
+  CASE WHEN tg.ta = 'SET_TARGET' THEN tg.tx END AS target_x, CASE WHEN tg.ta = 'SET_TARGET' THEN tg.ty END AS target_y,
+  ch.charging, ch.charging AS parked, ix.interval_idx, dw.day_of_week
+FROM k LEFT JOIN tg USING (car_id) LEFT JOIN sc USING (car_id) LEFT JOIN ps USING (car_id)
+LEFT JOIN ch USING (car_id) LEFT JOIN ix USING (car_id) LEFT JOIN dw USING (car_id)
+"""
+
+FLEET_STATUS_SQL = "WITH cs AS (" + COMMAND_STATE_SQL + """)
+SELECT v.car_id, 100.0 * coalesce(v.current_soc, 0.0) AS soc_pct, coalesce(v.current_battery_kwh, 0.0) AS battery_kwh,
+  coalesce(v.plugged_in, false) AS plugged_in, v.priority, coalesce(v.current_soc, 0.0) < 0.15 AS critical,
+  coalesce(cs.last_label, 'IDLE') AS decision, cs.station_id,
+  CASE WHEN coalesce(v.plugged_in, false) AND cs.station_id IS NOT NULL THEN 'charger'
+       WHEN coalesce(v.in_transit, false) AND NOT coalesce(v.plugged_in, false) THEN 'target' END AS link
+FROM vehicle_state v LEFT JOIN cs USING (car_id)
+"""
+
+ACTIVE_BY_GROUP_SQL = "WITH cs AS (" + COMMAND_STATE_SQL + r"""),
+cars AS (SELECT v.car_id, CASE WHEN starts_with(v.car_id, 'h_car_') THEN 'heuristic'
+                               WHEN starts_with(v.car_id, 'a_car_') THEN 'ai' END AS g, cs.station_id
+         FROM vehicle_state v JOIN cs USING (car_id) WHERE v.plugged_in),
+per AS (SELECT station_id, g, count(*) AS n, list_sort(list(car_id)) AS roster FROM cars WHERE g IS NOT NULL
+        GROUP BY 1, 2),
+tot AS (SELECT station_id, sum(n) AS t FROM per GROUP BY 1),
+dense AS (SELECT s.station_id, s.capacity, g.g FROM stations s CROSS JOIN (VALUES ('heuristic'), ('ai')) g(g))
+SELECT d.station_id, d.g AS fleet_group, coalesce(per.n, 0) AS active, coalesce(per.roster, []::VARCHAR[]) AS roster,
+  greatest(d.capacity - coalesce(tot.t, 0), 0)::BIGINT AS free_chargers
+FROM dense d LEFT JOIN per ON per.station_id = d.station_id AND per.g = d.g
+LEFT JOIN tot ON tot.station_id = d.station_id
+"""
+
+WAS_CHARGING_FLAG_SQL = """
+SELECT car_id, ts, action,
+  coalesce(lag(action) OVER (PARTITION BY car_id ORDER BY ts, action, station_id NULLS FIRST, reason NULLS FIRST)
+           = 'START_CHARGING', false) AS was_charging
+FROM (SELECT DISTINCT * FROM commands WHERE action IN ('START_CHARGING', 'STOP_CHARGING'))
+"""
+
+ORACLES.update({
+    "commanded_vehicle_state": COMMANDED_VEHICLE_STATE_SQL,
+    "fleet_status": FLEET_STATUS_SQL,
+    "active_by_group": ACTIVE_BY_GROUP_SQL,
+    "was_charging_flag": WAS_CHARGING_FLAG_SQL,
+})
