@@ -195,3 +195,43 @@ def test_cumulative_group_metrics(spark, folder):
         assert (r.charge_count, r.emergency_count, r.car_count) == (s[0], s[1], s[2])
         assert r.avg_cost_eur == pytest.approx(s[3] / s[0] if s[0] else 0.0)
         assert r.avg_soc_pct == pytest.approx(100 * s[4] / s[2] if s[2] else 0.0)
+
+
+COMMAND_TYPES = {"type": STR, "car_id": STR, "group": STR, "action": STR, "station_id": STR, "station_x": NUM,
+                 "station_y": NUM, "timestamp": NUM, "interval_idx": INT, "day_of_week": INT, "reason": STR,
+                 "power_kw": NUM, "charging_price": NUM, "reserved": BOOL, "new_soc": NUM}
+
+
+def command_topic(folder):
+    out = []
+    for r, rec in good_records(folder, "charging_commands"):
+        if not all(ok(rec.get(k), t) for k, t in COMMAND_TYPES.items()):
+            continue
+        slots = rec.get("reserved_slots")
+        if slots is not None and not (isinstance(slots, list) and all(ok(x, INT) for x in slots)):
+            continue
+        out.append((r, rec))
+    return out
+
+
+def test_ingest_command_topic(spark, folder):
+    want = {(r.kpartition, r.koffset): (rec.get("car_id"), rec.get("group"), rec.get("action"), rec.get("reason"),
+                                        rec.get("reserved_slots"))
+            for r, rec in command_topic(folder) if rec.get("type") != "RESERVATION_STATUS"}
+    got = {(r.kpartition, r.koffset): (r.car_id, r.car_group, r.action, r.reason, r.reserved_slots)
+           for r in pricing_jobs.ingest_command_topic_job(spark, folder).collect()}
+    assert got == want
+
+
+def test_unpack_status_curves(spark, folder):
+    want = {}
+    for r, rec in command_topic(folder):
+        if rec.get("type") != "RESERVATION_STATUS":
+            continue
+        for sid, e in (rec.get("stations") or {}).items():
+            for i, p in enumerate(e.get("projected_prices") or []):
+                want[(r.kpartition, r.koffset, sid, i)] = (p, (e.get("reservation_counts") or {}).get(str(i), 0))
+    got = {(r.kpartition, r.koffset, r.station_id, r.slot): (r.projected_price, r.reservation_count)
+           for r in report_jobs.unpack_status_curves_job(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][1] == w[1] and got[k][0] == pytest.approx(w[0]) for k, w in want.items())
