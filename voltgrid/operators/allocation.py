@@ -157,10 +157,15 @@ def charger_admission(cands: DataFrame, stations: DataFrame, cfg: FleetConfig =
     small per-zone count), each zone is admitted by one grouped fold; beyond
     that, deferred-acceptance rounds spread a zone over many tasks.
     """
-    cands = cut_lineage(cands)
+    cands = cands.persist()
     largest = (cands.filter(F.size("prefs") > 0).groupBy("zone_id").count()
                .agg(F.max("count")).first()[0] or 0)
-    won = admit_by_zone(cands, stations) if largest <= fold_limit else deferred_acceptance(cands, stations)
+    if largest <= fold_limit:
+        won = admit_by_zone(cands, stations)
+    else:
+        # The rounds reread the candidates many times: give them a short lineage.
+        cands = cut_lineage(cands)
+        won = deferred_acceptance(cands, stations)
     j = cands.join(won.withColumnRenamed("station_id", "won_station"), "car_id", "left")
     admitted = F.col("won_station").isNotNull()
     kind = F.element_at("prefs", F.col("pref_idx") + 1)["kind"]
