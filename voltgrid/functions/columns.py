@@ -186,6 +186,20 @@ def price_band(price, base_price) -> Column:
             .when(p > dbl(1.4) * b, F.lit("expensive")).otherwise(F.lit("normal")))
 
 
+def occupancy_band(active, capacity) -> Column:
+    """Display band of a station's busy chargers: idle, light (<= 40%), busy (<= 80%), full."""
+    r = col(active).cast("double") / F.greatest(col(capacity), F.lit(1)).cast("double")
+    return (F.when(col(active) == 0, F.lit("idle")).when(r <= 0.4, F.lit("light"))
+            .when(r <= 0.8, F.lit("busy")).otherwise(F.lit("full")))
+
+
+def peak_band(freq) -> Column:
+    """Display band of a learned peak frequency: frequent (>= 0.6), occasional (>= 0.25), rare, unknown."""
+    f = col(freq)
+    return (F.when(f.isNull(), F.lit("unknown")).when(f >= 0.6, F.lit("frequent"))
+            .when(f >= 0.25, F.lit("occasional")).otherwise(F.lit("rare")))
+
+
 def is_emergency_reason(reason) -> Column:
     return F.coalesce(F.lower(col(reason)).contains("emergency"), F.lit(False))
 

@@ -230,3 +230,14 @@ def topic_health(bus: DataFrame) -> DataFrame:
             .agg(F.sum("copies").cast("long").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_records"),
                  F.count_if(~F.coalesce(is_json_object(F.col("value")), F.lit(False))).alias("n_bad")))
+
+
+def tagged_union(prices: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Both dispatcher inputs as one frame, tagged ``PRICE`` or ``CAR`` and keyed by zone.
+
+    Columns the other side lacks are null, so one keyed stream or batch can
+    carry price rows and telemetry rows in arrival order.
+    """
+    p = prices.withColumn("source", F.lit("PRICE"))
+    t = telemetry.withColumn("source", F.lit("CAR"))
+    return p.unionByName(t, allowMissingColumns=True)
