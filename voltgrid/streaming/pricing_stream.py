@@ -30,7 +30,7 @@ PRICE_SCHEMA = (
     "instant_price double, hist_price double, peak_freq double, compound_boost boolean, current_price double"
 )
 STATE_SCHEMA = "state string"
-STATION_LIMIT = 5_000_000
+STATION_LIMIT = 1_000_000
 
 
 def _pricer(stations: dict, cfg: FleetConfig):
