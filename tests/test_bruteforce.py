@@ -184,7 +184,10 @@ def test_vehicle_upsert_matches_sequential_merge(spark, folder):
         g = got[car]
         assert pd.Timestamp(g.ts).tz_localize("UTC") == pd.Timestamp(want["ts"]).tz_convert("UTC")
         assert g.managed == bool(want["managed"])
-        for c in ("current_soc", "x", "y"):
+        for c in ("zone_id", "car_group", "priority", "plugged_in", "in_transit", "emergency_charging", "was_charging"):
+            a, b = getattr(g, c), want[c]
+            assert (a is None and pd.isna(b)) or a == b, (car, c, a, b)
+        for c in ("current_soc", "current_battery_kwh", "x", "y", "target_x", "target_y"):
             a, b = getattr(g, c), want[c]
             assert (a is None and pd.isna(b)) or (a is not None and not pd.isna(b) and
                                                   (a == pytest.approx(b) or (math.isnan(a) and math.isnan(b))))
