@@ -104,3 +104,13 @@ def test_pricing_stream_equals_batch_prices(spark, data_root, work):
         g = got[k]
         assert (g.active_chargers, g.price_state, g.compound_boost) == (w.active_chargers, w.price_state, w.compound_boost)
         assert g.current_price == pytest.approx(w.current_price, abs=1e-4)
+
+
+def test_command_log_dedup_stream_restart(spark, data_root, work):
+    folder = os.path.join(data_root, "odd")
+    src = _split_copy(folder, "commands", os.path.join(work, "data"), 3, ["ts"])
+    out = os.path.join(work, "dedup")
+    queries.dedup_command_log(spark, src, out)
+    table = queries.dedup_command_log(spark, src, out)
+    want = report_jobs.command_log_dedup_job(spark, folder)
+    assert table.count() == want.count() == table.distinct().count()

@@ -146,3 +146,23 @@ def fleet_metrics(spark: SparkSession, data_dir: str, work_dir: str, cfg: FleetC
                     F.coalesce(F.col("avg_soc_pct"), dbl(0.0)).alias("avg_soc_pct"),
                     F.coalesce(F.col("summary"), F.lit("—")).alias("summary"))
 
+
+
+# ------------------------------------------------------------- command log
+
+def dedup_command_log(spark: SparkSession, data_dir: str, out_dir: str, late: str = "6 hours") -> DataFrame:
+    """Stream the command log into a table without repeated rows.
+
+    Rows re-sent after a restart repeat every column, so a full-row
+    ``dropDuplicatesWithinWatermark`` drops them while the watermark bounds the
+    state. The file sink commits each batch with the checkpoint, so a reader of
+    the table and a restarted writer never see a row twice.
+    """
+    commands = file_stream(spark, data_dir, "commands")
+    q = (commands.withWatermark("ts", late).dropDuplicatesWithinWatermark()
+         .writeStream.format("parquet").outputMode("append")
+         .option("path", os.path.join(out_dir, "table"))
+         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(os.path.join(out_dir, "table"))
