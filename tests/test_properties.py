@@ -88,3 +88,23 @@ def test_tagged_union_keeps_both_sides(spark):
     t = spark.createDataFrame([(1, "c", 0.5)], "zone_id long, car_id string, current_soc double")
     rows = tagged_union(p, t).collect()
     assert sorted(r.source for r in rows) == ["CAR", "PRICE"]
+
+
+def test_dispatch_tick_invariants(spark, data_root):
+    from voltgrid.operators.dispatch import run_tick
+    from voltgrid.plans import dispatch_jobs
+    folder = os.path.join(data_root, "sf0.01")
+    state = dispatch_jobs.tick_state(spark, folder)
+    result = run_tick(state, 40)
+    decisions = result.commands.filter(F.col("action").isin("START_CHARGING", "STOP_CHARGING")).collect()
+    cars = [r.car_id for r in state.vehicles.collect()]
+    assert sorted(r.car_id for r in decisions) == sorted(cars)
+    cap = {r.station_id: r.capacity for r in state.stations.collect()}
+    load = {}
+    for r in decisions:
+        if r.action == "START_CHARGING":
+            load[r.station_id] = load.get(r.station_id, 0) + 1
+    assert all(n <= cap[s] for s, n in load.items())
+    assert all(r.current_battery_kwh is None or r.current_battery_kwh <= 60.0 for r in result.vehicles.collect())
+    booked = result.outcomes.filter(F.col("outcome") == "booked").collect()
+    assert all(r.station_id in cap and r.reserved_slots == sorted(set(r.reserved_slots)) for r in booked)

@@ -54,9 +54,9 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
                                         state.q_table, state.agents, slot, tick, cfg)
     outcomes = cut_lineage(planning.reservation_planning(cars, st, slot, cfg))
     plans, res = planning.apply_plan_outcomes(plans, res, outcomes)
-    # Later steps read the new plans and board many times; checkpointing them
-    # gives those steps a short plan instead of the whole planning lineage.
-    plans, res = cut_lineage(plans), cut_lineage(res)
+    # The outcomes are checkpointed, so the new plans and board have short
+    # plans; caching them avoids recomputing them for every later read.
+    plans, res = plans.persist(), res.persist()
     targets = rules.target_commands(outcomes.filter(F.col("outcome") == "booked").select("car_id", "station_id"),
                                     state.vehicles, state.stations)
     # 3. Charger admission against the updated board.
