@@ -108,3 +108,15 @@ def test_dispatch_tick_invariants(spark, data_root):
     assert all(r.current_battery_kwh is None or r.current_battery_kwh <= 60.0 for r in result.vehicles.collect())
     booked = result.outcomes.filter(F.col("outcome") == "booked").collect()
     assert all(r.station_id in cap and r.reserved_slots == sorted(set(r.reserved_slots)) for r in booked)
+
+
+def test_fleet_graph_export_round_trip(spark, data_root, tmp_path):
+    from voltgrid.operators.graph import export_graph
+    folder = os.path.join(data_root, "sf0.001")
+    graph = routing_jobs.fleet_graph_export_job(spark, folder)
+    export_graph(graph, str(tmp_path))
+    vertices = spark.read.json(str(tmp_path / "vertices"))
+    edges = spark.read.json(str(tmp_path / "edges"))
+    assert vertices.count() + edges.count() == graph.count()
+    ids = {r.id for r in vertices.collect()}
+    assert all(r.src in ids and r.dst in ids for r in edges.collect())

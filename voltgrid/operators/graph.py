@@ -57,3 +57,10 @@ def fleet_graph(vehicles: DataFrame, stations: DataFrame, reservations: DataFram
     for part in (sts, slots, travel, has_slot, reserved):
         out = out.unionByName(part)
     return out
+
+
+def export_graph(graph: DataFrame, path: str) -> None:
+    """Write the vertex and edge tables as JSON lines under ``path``/vertices and ``path``/edges."""
+    for element, folder in (("vertex", "vertices"), ("edge", "edges")):
+        (graph.filter(F.col("element") == element).drop("element")
+         .write.mode("overwrite").json(f"{path.rstrip('/')}/{folder}"))
