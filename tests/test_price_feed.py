@@ -235,3 +235,23 @@ def test_unpack_status_curves(spark, folder):
            for r in report_jobs.unpack_status_curves_job(spark, folder).collect()}
     assert got.keys() == want.keys()
     assert all(got[k][1] == w[1] and got[k][0] == pytest.approx(w[0]) for k, w in want.items())
+
+
+def test_projection_accuracy(spark, folder):
+    live = {k: r["current_price"] for k, r in latest_rows(price_rows(folder)).items()}
+    errors = defaultdict(list)
+    for r, rec in command_topic(folder):
+        if rec.get("type") != "RESERVATION_STATUS" or rec.get("interval_idx") is None or rec.get("timestamp") is None:
+            continue
+        idx = rec["interval_idx"]
+        tick = math.floor((rec["timestamp"] - 1772409600) / 900)
+        for sid, e in (rec.get("stations") or {}).items():
+            for slot, p in enumerate(e.get("projected_prices") or []):
+                key = (sid, tick - idx + slot)
+                if slot >= idx and key in live:
+                    errors[sid].append(live[key] - p)
+    got = {r.station_id: r for r in pricing_jobs.projection_accuracy_job(spark, folder).collect()}
+    assert got.keys() == errors.keys()
+    for sid, es in errors.items():
+        assert got[sid].pairs == len(es)
+        assert got[sid].mean_abs_error == pytest.approx(sum(abs(x) for x in es) / len(es))

@@ -210,3 +210,24 @@ def live_price_lookup(starts: DataFrame, timed_prices: DataFrame, stations: Data
                     F.coalesce(live, F.col("_base"), dbl(cfg.default_price)).alias("live_price"),
                     F.when(live.isNotNull(), F.lit("live")).when(F.col("_base").isNotNull(), F.lit("base"))
                     .otherwise(F.lit("default")).alias("source"))
+
+
+def projection_accuracy(curves: DataFrame, status: DataFrame, price_rows: DataFrame) -> DataFrame:
+    """How well projected prices from the booking board predicted the live price.
+
+    ``curves`` holds one projected price per status record, station and slot;
+    ``status`` gives each record's tick. Every projection for a slot still
+    ahead on the record's day is matched with the station's live price at that
+    slot's tick. Per station: matched pairs, mean error (live minus projected),
+    mean absolute error and root mean square error.
+    """
+    rec = status.select("kpartition", "koffset", "tick")
+    ahead = (curves.join(rec, ["kpartition", "koffset"])
+             .filter(F.col("slot") >= F.col("interval_idx"))
+             .select("station_id", "projected_price",
+                     (F.col("tick") - F.col("interval_idx") + F.col("slot")).alias("tick")))
+    live = feed_rows(price_rows).select("station_id", "tick", F.col("current_price").alias("live_price"))
+    err = ahead.join(live, ["station_id", "tick"]).withColumn("e", F.col("live_price") - F.col("projected_price"))
+    return (err.groupBy("station_id")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("e").alias("mean_error"),
+                 F.avg(F.abs("e")).alias("mean_abs_error"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse")))

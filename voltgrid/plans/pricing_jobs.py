@@ -99,3 +99,10 @@ def bus_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def projection_accuracy_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per station, the error of the board's projected prices against the live prices that followed."""
+    from voltgrid.operators.reports import unpack_status_curves
+    status = bus.status_records(_t(spark, data_dir, "bus_messages"), cfg)
+    return pricing.projection_accuracy(unpack_status_curves(status), status, price_rows(spark, data_dir, cfg))
