@@ -348,3 +348,18 @@ def curve_snapshots(status: DataFrame, keep: int = 3, cfg: FleetConfig = DEFAULT
     n = F.count(F.lit(1)).over(Window.partitionBy("kkey"))
     return kept.select(F.col("kkey").alias("zone_key"), (n - F.col("_r") + 1).cast("int").alias("snapshot_no"),
                        "interval_idx", "kts", "prices")
+
+
+def unmet_demand_daily(commands: DataFrame) -> DataFrame:
+    """Per station and day: refusals for a full station, distinct refused cars, reserved cars still in transit.
+
+    A stop names a station only when the station was full or the car was still
+    on its way, so these rows measure demand the station could not serve.
+    """
+    stops = (commands.filter((F.col("action") == STOP) & F.col("station_id").isNotNull()).distinct()
+             .withColumn("_r", F.lower(F.coalesce(F.col("reason"), F.lit("")))))
+    full = F.col("_r").contains("full")
+    return (stops.groupBy("station_id", F.to_date("ts").alias("day"))
+            .agg(F.count_if(full).alias("refused"),
+                 F.count_distinct(F.when(full, F.col("car_id"))).alias("refused_cars"),
+                 F.count_if(F.col("_r").contains("transit")).alias("in_transit")))

@@ -146,3 +146,8 @@ def curve_snapshots_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = D
 def telemetry_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry rows failing validation, one row per failed rule."""
     return telemetry.telemetry_quarantine(_t(spark, data_dir, "telemetry"))
+
+
+def unmet_demand_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, charging demand refused for lack of a free charger."""
+    return reports.unmet_demand_daily(_t(spark, data_dir, "commands"))

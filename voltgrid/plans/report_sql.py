@@ -437,3 +437,15 @@ ORACLES.update({
     "active_by_group": ACTIVE_BY_GROUP_SQL,
     "was_charging_flag": WAS_CHARGING_FLAG_SQL,
 })
+
+UNMET_DEMAND_DAILY_SQL = """
+WITH s AS (SELECT *, lower(coalesce(reason, '')) AS r FROM (SELECT DISTINCT * FROM commands
+           WHERE action = 'STOP_CHARGING' AND station_id IS NOT NULL))
+SELECT station_id, (ts AT TIME ZONE 'UTC')::DATE AS day,
+  count(*) FILTER (WHERE contains(r, 'full')) AS refused,
+  count(DISTINCT car_id) FILTER (WHERE contains(r, 'full')) AS refused_cars,
+  count(*) FILTER (WHERE contains(r, 'transit')) AS in_transit
+FROM s GROUP BY 1, 2
+"""
+
+ORACLES["unmet_demand_daily"] = UNMET_DEMAND_DAILY_SQL
