@@ -363,3 +363,12 @@ def unmet_demand_daily(commands: DataFrame) -> DataFrame:
             .agg(F.count_if(full).alias("refused"),
                  F.count_distinct(F.when(full, F.col("car_id"))).alias("refused_cars"),
                  F.count_if(F.col("_r").contains("transit")).alias("in_transit")))
+
+
+def station_session_stats(sessions: DataFrame) -> DataFrame:
+    """Per station and day of session start: sessions, mean and longest length, emergencies, energy."""
+    return (sessions.filter(F.col("station_id").isNotNull())
+            .groupBy("station_id", F.to_date("start_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.avg("n_slots").alias("mean_slots"),
+                 F.max("n_slots").alias("max_slots"), F.count_if(F.col("emergency")).alias("emergency_sessions"),
+                 F.sum("energy_kwh").alias("energy_kwh")))

@@ -151,3 +151,8 @@ def telemetry_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmet_demand_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and day, charging demand refused for lack of a free charger."""
     return reports.unmet_demand_daily(_t(spark, data_dir, "commands"))
+
+
+def station_session_stats_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per station and day, how many charging sessions began, how long they ran and the energy they took."""
+    return reports.station_session_stats(reports.charging_sessions(_t(spark, data_dir, "commands"), cfg))

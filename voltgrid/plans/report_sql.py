@@ -449,3 +449,11 @@ FROM s GROUP BY 1, 2
 """
 
 ORACLES["unmet_demand_daily"] = UNMET_DEMAND_DAILY_SQL
+
+STATION_SESSION_STATS_SQL = "WITH sessions AS (" + CHARGING_SESSIONS_SQL + """)
+SELECT station_id, (start_ts AT TIME ZONE 'UTC')::DATE AS day, count(*) AS sessions, avg(n_slots) AS mean_slots,
+  max(n_slots) AS max_slots, count(*) FILTER (WHERE emergency) AS emergency_sessions, sum(energy_kwh) AS energy_kwh
+FROM sessions WHERE station_id IS NOT NULL GROUP BY 1, 2
+"""
+
+ORACLES["station_session_stats"] = STATION_SESSION_STATS_SQL
