@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.session import new_work_dir
+from voltgrid.session import checkpoint_root, new_work_dir
 
 PIECE_BYTES = 4_000_000
 
@@ -35,6 +35,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed in the shared folder, with its partitions and their row order fixed."""
+    context, root = df.sparkSession.sparkContext, checkpoint_root(df.sparkSession)
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(os.path.join(root, "rdd"))
+    return df.checkpoint()
+
+
 def in_split(doc_id: Column, parts: int, part: int) -> Column:
     """True where crc32 of the id's decimal text leaves the remainder ``part``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % parts == part
@@ -75,16 +83,19 @@ class WordHasher:
     """Hashes every white-space separated word of a byte run at once.
 
     A word's hash is the polynomial of its bytes modulo 2^64, mixed at the end;
-    A-Z count as a-z. The powers are kept between calls.
+    A-Z count as a-z. With ``bare`` words every ASCII character that is no letter
+    or digit separates words. The powers are kept between calls.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, bare: bool = False) -> None:
         self._up = self._down = np.zeros(0, np.uint64)
         fold = np.arange(256, dtype=np.uint64)
         fold[65:91] += 32
         self._fold = fold + 1
         self._space = np.zeros(256, bool)
         self._space[[9, 10, 11, 12, 13, 32]] = True
+        if bare:
+            self._space[:128] = [not chr(c).isalnum() for c in range(128)]
 
     def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(hashes, starts, ends, first word of each row plus the total); rows never share a word."""
