@@ -206,14 +206,15 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .select(F.col("doc").alias(id_col), "text_hash", "n_lines", _bitmap("n_lines", "numbers").alias("keep_bitmap")))
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with a struct column ``kept``: text, n_lines and n_dropped.
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text", name: str = "kept") -> DataFrame:
+    """All rows and columns of ``docs`` with a struct column ``name``: text, n_lines and n_dropped.
 
-    Every row stays, also one that loses all its lines.
+    Every row stays, also one that loses all its lines. A column that already has
+    the name ``name`` is replaced.
     """
     found = bitmaps.select(F.col(id_col).alias("__id"), F.col("text_hash").alias("__hash"), "keep_bitmap")
     joined = docs.join(found, (F.col(id_col) == F.col("__id")) & (F.xxhash64(text_col) == F.col("__hash")), "left")
-    return joined.select(*[docs[c] for c in docs.columns], _applied(docs[text_col], found["keep_bitmap"]).alias("kept"))
+    return joined.select(*[docs[c] for c in docs.columns if c != name], _applied(docs[text_col], found["keep_bitmap"]).alias(name))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

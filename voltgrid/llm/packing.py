@@ -58,6 +58,8 @@ def bucket_bounds(cells: Sequence[tuple[int, int]], buckets: int) -> list[int]:
                     hull.pop()
                 hull.append(line)
                 at = min(at, len(hull) - 1)
+            if not hull:
+                continue
             x = length[j - 1]
             while at + 1 < len(hull) and hull[at + 1][0] * x + hull[at + 1][1] <= hull[at][0] * x + hull[at][1]:
                 at += 1
