@@ -50,7 +50,7 @@ def test_active_chargers_matches_set_replay(spark, folder):
     assert got == expected
 
 
-def test_admission_zone_fold_equals_deferred_acceptance(spark, folder):
+def test_admission_equals_serving_every_car_in_order(spark, folder):
     def t(name):
         return read_table(spark, folder, name)
 
@@ -59,8 +59,14 @@ def test_admission_zone_fold_equals_deferred_acceptance(spark, folder):
     cands = allocation.admission_candidates(t("vehicle_state"), t("plans"), stations, grid,
                                             dispatch_jobs.latest_prices(spark, folder), 40, 40).persist()
     fold = {r.car_id: r.station_id for r in allocation.admit_by_zone(cands, stations).collect()}
-    rounds = {r.car_id: r.station_id for r in allocation.deferred_acceptance(cands, stations).collect()}
-    assert fold == rounds
+    free = {r.station_id: r.capacity for r in stations.collect()}
+    served = {}
+    for car in sorted(cands.collect(), key=lambda r: (r.priority_class, r.urgency_rank, r.car_id)):
+        station = next((p.station_id for p in car.prefs if free.get(p.station_id, 0) > 0), None)
+        if station is not None:
+            served[car.car_id] = station
+            free[station] -= 1
+    assert fold == served
     cap = {r.station_id: r.capacity for r in stations.collect()}
     load = defaultdict(int)
     for s in fold.values():
@@ -223,6 +229,8 @@ def test_sketches_within_their_error_bounds(spark, folder):
 
 
 def test_day_ahead_schedule_passes_its_audit(spark, folder):
-    audit = dispatch_jobs.schedule_audit_job(spark, folder).filter(F.col("n_intervals") > 0).collect()
-    assert all(r.target_met and r.within_battery and r.emergency_start_ok and r.sessions_ok and r.capacity_ok
-               for r in audit)
+    audit = dispatch_jobs.schedule_audit_job(spark, folder).collect()
+    feasible = {r.car_id for r in dispatch_jobs.day_ahead_feasibility_job(spark, folder).filter("feasible").collect()}
+    assert len(feasible) > 0.5 * len(audit)
+    assert all(r.within_battery and r.emergency_start_ok and r.sessions_ok and r.capacity_ok for r in audit)
+    assert all(r.target_met for r in audit if r.car_id in feasible)

@@ -47,8 +47,13 @@ def test_admission_respects_capacity_and_decides_every_car_once(spark, fleet):
             load[r.station_id] = load.get(r.station_id, 0) + 1
     cap = dict(zip([f"s{i}" for i in range(len(capacities))], capacities))
     assert all(n <= cap[s] for s, n in load.items())
-    rounds = {r.car_id: r.station_id for r in allocation.deferred_acceptance(cands, stations).collect()}
-    assert rounds == {r.car_id: r.station_id for r in out if r.charge}
+    free, served = dict(cap), {}
+    for car in sorted(cands.collect(), key=lambda r: (r.priority_class, r.urgency_rank, r.car_id)):
+        station = next((p.station_id for p in car.prefs if free[p.station_id] > 0), None)
+        if station is not None:
+            served[car.car_id] = station
+            free[station] -= 1
+    assert served == {r.car_id: r.station_id for r in out if r.charge}
 
 
 def test_best_station_does_not_depend_on_partition_count(spark, data_root):

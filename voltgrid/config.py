@@ -57,7 +57,6 @@ class FleetConfig:
     day_ahead_intervals: int = 24
     day_ahead_interval_kwh: float = 11.0
     day_ahead_sessions: int = 3
-    day_ahead_capacity: int = 5
     missing_day_price: float = 999.0
     # Default station when a car has no plan: the zone's first station.
     default_station_ord: int = 0

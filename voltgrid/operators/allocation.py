@@ -1,13 +1,11 @@
 """Charger admission, charging commands and charger lanes.
 
 Admission at one slot is a capacity-constrained assignment: every car has a
-fixed, ordered list of stations it would charge at, and every station ranks
-cars the same way (admission class, then urgency). With one common ranking,
-deferred acceptance (Gale and Shapley, 1962) gives exactly the result of
-admitting cars one by one in rank order, and it runs as rounds of joins: each
-round every unplaced car proposes to its current choice, each station keeps its
-best ``capacity`` proposals, and the rejected move to their next choice.
-Nothing is collected per zone, so a busy zone spreads over tasks.
+fixed, ordered list of stations it would charge at, and cars choose in one
+common order (admission class, then urgency). Cars that accept the same set of
+stations can win at most as many places as their zone has chargers, so Spark
+first keeps only that many of each such set, the best-ranked ones. The ordered
+pass over a zone then depends on its stations, not on its number of cars.
 """
 
 from __future__ import annotations
@@ -77,48 +75,6 @@ def admission_candidates(vehicles: DataFrame, plans: DataFrame, stations: DataFr
     return v.withColumn("prefs", prefs)
 
 
-def deferred_acceptance(cands: DataFrame, stations: DataFrame, checkpoint_every: int = 4,
-                        max_rounds: int = 10_000) -> DataFrame:
-    """Assign cars to stations by deferred acceptance with a common ranking.
-
-    ``cands`` has car_id, priority_class, urgency_rank and prefs. Returns
-    car_id, pref_idx (0-based index of the admitted preference) and station_id
-    for admitted cars. Each round is a top-k per station: the largest capacity
-    is a literal bound, so Spark keeps at most that many proposals per station
-    before the exchange, and a popular station never holds all of them.
-    """
-    max_cap = stations.agg(F.max("capacity")).first()[0] or 0
-    cap = stations.select("station_id", "capacity")
-    state = (cands.select("car_id", "priority_class", "urgency_rank", "prefs", F.lit(0).alias("ptr"))
-             .filter(F.size("prefs") > 0))
-    w = Window.partitionBy("station_id").orderBy("priority_class", "urgency_rank", "car_id")
-
-    def accepted(st):
-        prop = st.filter(F.col("ptr") < F.size("prefs")).withColumn(
-            "station_id", F.element_at("prefs", F.col("ptr") + 1)["station_id"])
-        return (prop.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_cap)
-                .join(cap, "station_id", "left")
-                .filter(F.col("_rn") <= F.coalesce(F.col("capacity"), F.lit(0))))
-
-    previous = None
-    for rnd in range(max_rounds):
-        held = accepted(state).select("car_id", F.lit(True).alias("_held"))
-        rejected = F.col("_held").isNull() & (F.col("ptr") < F.size("prefs"))
-        nxt = (state.join(held, "car_id", "left").withColumn("_rej", rejected)
-               .withColumn("ptr", F.when(F.col("_rej"), F.col("ptr") + 1).otherwise(F.col("ptr")))
-               .drop("_held"))
-        nxt = cut_lineage(nxt) if (rnd + 1) % checkpoint_every == 0 else nxt.cache()
-        done = nxt.filter(F.col("_rej")).limit(1).count() == 0
-        if previous is not None:
-            previous.unpersist()
-        previous = nxt
-        state = nxt.drop("_rej")
-        if done:
-            break
-    won = accepted(state)
-    return won.select("car_id", F.col("ptr").alias("pref_idx"), "station_id")
-
-
 ADMIT_SCHEMA = "car_id string, pref_idx int, station_id string"
 
 
@@ -141,31 +97,35 @@ def _admit_fold():
     return fold
 
 
-def admit_by_zone(cands: DataFrame, stations: DataFrame) -> DataFrame:
-    """Rank-order admission as one grouped fold per zone (same result as deferred acceptance)."""
-    cars = (cands.filter(F.size("prefs") > 0)
+def contenders(cands: DataFrame, stations: DataFrame) -> DataFrame:
+    """Cars that can still win a charger: per zone and set of stations the best-ranked, one per charger of the zone.
+
+    Once that many better-ranked cars with the same set are served or refused,
+    every charger of the set is taken. The largest zone's charger count is a
+    literal bound, so Spark cuts each set down before the rows move.
+    """
+    chargers = stations.groupBy("zone_id").agg(F.sum("capacity").alias("chargers"))
+    most = chargers.agg(F.max("chargers")).first()[0] or 0
+    accepted = F.array_sort(F.array_distinct(F.transform("prefs", lambda p: p["station_id"])))
+    cars = (cands.filter(F.size("prefs") > 0).select("zone_id", "car_id", "priority_class", "urgency_rank", "prefs")
+            .withColumn("accepted", F.xxhash64(accepted)))
+    order = Window.partitionBy("zone_id", "accepted").orderBy("priority_class", "urgency_rank", "car_id")
+    return (cars.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
+            .join(chargers, "zone_id").filter(F.col("place") <= F.col("chargers"))
             .select("zone_id", "car_id", "priority_class", "urgency_rank", "prefs"))
-    st = stations.select("zone_id", "station_id", "capacity")
-    return cars.groupBy("zone_id").cogroup(st.groupBy("zone_id")).applyInPandas(_admit_fold(), ADMIT_SCHEMA)
 
 
-def charger_admission(cands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT,
-                      fold_limit: int = 200_000) -> DataFrame:
-    """Start or stop per car at this slot, with the reason and station.
+def admit_by_zone(cands: DataFrame, stations: DataFrame) -> DataFrame:
+    """The station each admitted car wins: one ordered pass per zone over its contenders."""
+    st = stations.select("zone_id", "station_id", "capacity")
+    return contenders(cands, stations).groupBy("zone_id").cogroup(st.groupBy("zone_id")).applyInPandas(_admit_fold(), ADMIT_SCHEMA)
+
 
-    When every zone has at most ``fold_limit`` competing cars (checked with a
-    small per-zone count), each zone is admitted by one grouped fold; beyond
-    that, deferred-acceptance rounds spread a zone over many tasks.
-    """
-    cands = cands.persist()
-    largest = (cands.filter(F.size("prefs") > 0).groupBy("zone_id").count()
-               .agg(F.max("count")).first()[0] or 0)
-    if largest <= fold_limit:
-        won = admit_by_zone(cands, stations)
-    else:
-        # The rounds reread the candidates many times: give them a short lineage.
-        cands = cut_lineage(cands)
-        won = deferred_acceptance(cands, stations)
+def charger_admission(cands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Start or stop per car at this slot, with the reason and station."""
+    # The candidates feed both the pass and the join: compute their long plan once.
+    cands = cut_lineage(cands)
+    won = admit_by_zone(cands, stations)
     j = cands.join(won.withColumnRenamed("station_id", "won_station"), "car_id", "left")
     admitted = F.col("won_station").isNotNull()
     kind = F.element_at("prefs", F.col("pref_idx") + 1)["kind"]

@@ -6,8 +6,8 @@ intervals is fixed per car (at most three) and its cheapest choice is the k
 cheapest hours, the start hour included in an emergency. That per-car optimum
 is a window over the car's 24 hourly rows.
 
-Station capacity couples cars: per zone and hour only ``capacity`` cars may
-charge. Where the per-car optima respect it, they are the answer. Zones where
+Station capacity couples cars: per zone and hour only as many cars may charge
+as its stations have chargers. Where the per-car optima respect it, they are the answer. Zones where
 they do not are re-planned by a grouped fold that lets cars, in order of state
 of charge, take the cheapest hours that still have room.
 """
@@ -64,15 +64,20 @@ def _intervals_needed(cfg: FleetConfig):
 SCHEDULE_SCHEMA = "car_id string, zone_id bigint, interval_hour int, power_kw double, price double"
 
 
-def day_ahead_schedule(demand: DataFrame, start: int = 0, capacity: int | None = None,
-                       cfg: FleetConfig = DEFAULT) -> DataFrame:
+def zone_chargers(stations: DataFrame) -> DataFrame:
+    """Cars that can charge at the same time in each zone."""
+    return stations.groupBy("zone_id").agg(F.coalesce(F.sum("capacity"), F.lit(0)).cast("long").alias("chargers"))
+
+
+def day_ahead_schedule(demand: DataFrame, chargers: DataFrame, start: int = 0, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Cheapest feasible hourly intervals per car.
 
-    Returns one row per car and chosen hour. Cars whose need cannot be met
-    without overfilling, or that find no room, get no rows (see
-    :func:`schedule_status`).
+    Returns one row per car and chosen hour; ``chargers`` comes from
+    :func:`zone_chargers`. Cars whose need cannot be met without overfilling, or
+    that find no room, get no rows (see :func:`schedule_status`), except that an
+    emergency car without a plan gets the hours of :func:`emergency_fallback`.
+    A car needs at most three intervals, so it never exceeds three sessions.
     """
-    capacity = cfg.day_ahead_capacity if capacity is None else capacity
     k, fits = _intervals_needed(cfg)
     d = (demand.filter(F.col("hour") >= start)
          .withColumn("k", k).withColumn("fits", fits)
@@ -82,23 +87,28 @@ def day_ahead_schedule(demand: DataFrame, start: int = 0, capacity: int | None =
     w = Window.partitionBy("car_id").orderBy(forced, "price", "hour")
     pick = d.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("k"))
     load = pick.groupBy("zone_id", "hour").agg(F.count(F.lit(1)).alias("_load"))
-    bound = load.filter(F.col("_load") > capacity).select("zone_id").distinct().withColumn("_bound", F.lit(True))
+    bound = (load.join(chargers, "zone_id", "left").filter(F.col("_load") > F.coalesce("chargers", F.lit(0)))
+             .select("zone_id").distinct())
     free = (pick.join(bound, "zone_id", "left_anti")
             .select("car_id", "zone_id", F.col("hour").alias("interval_hour"),
                     dbl(cfg.charger_kw).alias("power_kw"), "price"))
     tight = d.join(bound, "zone_id", "left_semi")
-    per_car = (tight.groupBy("zone_id", "car_id", "current_soc", "k", "emergency")
+    per_car = (tight.join(chargers, "zone_id", "left").withColumn("chargers", F.coalesce("chargers", F.lit(0)))
+               .groupBy("chargers", "zone_id", "car_id", "current_soc", "k", "emergency")
                .agg(F.array_sort(F.collect_list(F.struct("hour", "price"))).alias("hours")))
-    refit = per_car.groupBy("zone_id").applyInPandas(_fold_zone(start, capacity, cfg), SCHEDULE_SCHEMA)
-    return free.unionByName(refit)
+    refit = per_car.groupBy("zone_id").applyInPandas(_fold_zone(start, cfg), SCHEDULE_SCHEMA)
+    planned = free.unionByName(refit)
+    stranded = demand.filter(F.col("need_kwh") > 0).join(planned.select("car_id"), "car_id", "left_anti")
+    return planned.unionByName(emergency_fallback(stranded, start, cfg))
 
 
-def _fold_zone(start: int, capacity: int, cfg: FleetConfig):
+def _fold_zone(start: int, cfg: FleetConfig):
     kw = cfg.charger_kw
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         used: dict[int, int] = {}
         rows = []
+        capacity = pdf["chargers"].iloc[0]
         pdf = pdf.sort_values(["current_soc", "car_id"])
         for car, zone, k, emergency, hours in zip(pdf["car_id"], pdf["zone_id"], pdf["k"], pdf["emergency"],
                                                   pdf["hours"]):
@@ -130,7 +140,7 @@ def schedule_status(demand: DataFrame, schedule: DataFrame, cfg: FleetConfig = D
     return cars.join(got, "car_id", "left").withColumn("scheduled", F.coalesce(F.col("scheduled"), F.lit(0)))
 
 
-def audit_schedule(schedule: DataFrame, demand: DataFrame, start: int = 0, capacity: int | None = None,
+def audit_schedule(schedule: DataFrame, demand: DataFrame, chargers: DataFrame, start: int = 0,
                    sessions_used: int = 0, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """The schedule's objective and constraints as per-car checks.
 
@@ -138,7 +148,6 @@ def audit_schedule(schedule: DataFrame, demand: DataFrame, start: int = 0, capac
     sessions_ok and capacity_ok are the constraints (capacity over the car's
     zone and hours).
     """
-    capacity = cfg.day_ahead_capacity if capacity is None else capacity
     e = cfg.day_ahead_interval_kwh
     cars = (demand.select("car_id", "zone_id", "current_soc", "current_battery_kwh", "target_soc", "need_kwh")
             .dropDuplicates(["car_id"]))
@@ -154,22 +163,22 @@ def audit_schedule(schedule: DataFrame, demand: DataFrame, start: int = 0, capac
         F.sum(F.col("price") * dbl(e) / dbl(1000.0)).alias("cost_eur"),
         F.sum("_run_start").alias("sessions"),
         F.min("interval_hour").alias("first_hour"))
-    j = cars.join(per, "car_id", "left").join(over, "car_id", "left")
+    j = cars.join(per, "car_id", "left").join(over, "car_id", "left").join(chargers, "zone_id", "left")
     n = F.coalesce(F.col("n_intervals"), F.lit(0))
     energy = n.cast("double") * dbl(e)
     return j.select(
         "car_id", "zone_id", n.alias("n_intervals"), F.coalesce(F.col("cost_eur"), dbl(0.0)).alias("cost_eur"),
         (F.col("current_battery_kwh") + energy >= dbl(cfg.battery_kwh) * F.col("target_soc") - dbl(1e-9)).alias("target_met"),
         (F.col("current_battery_kwh") + energy <= dbl(cfg.battery_kwh) + dbl(1e-9)).alias("within_battery"),
-        (~(F.col("current_soc") < cfg.emergency_soc) | (F.col("first_hour") == start)).alias("emergency_start_ok"),
+        (~(F.col("current_soc") < cfg.emergency_soc) | F.coalesce(F.col("first_hour") == start, F.lit(False))).alias("emergency_start_ok"),
         F.coalesce(F.col("sessions"), F.lit(0)).cast("int").alias("sessions"),
         (F.coalesce(F.col("sessions"), F.lit(0)) <= cfg.day_ahead_sessions - sessions_used).alias("sessions_ok"),
-        (F.coalesce(F.col("max_load"), F.lit(0)) <= capacity).alias("capacity_ok"))
+        (F.coalesce(F.col("max_load"), F.lit(0)) <= F.coalesce("chargers", F.lit(0))).alias("capacity_ok"))
 
 
 def emergency_fallback(demand: DataFrame, start: int = 0, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Emergency cars get the next four hourly intervals at full power, capacity ignored."""
     end = min(start + 3, cfg.day_ahead_intervals - 1)
     d = demand.filter((F.col("current_soc") < cfg.emergency_soc) & F.col("hour").between(start, end))
-    return d.select("car_id", F.col("hour").cast("int").alias("interval_hour"),
+    return d.select("car_id", "zone_id", F.col("hour").cast("int").alias("interval_hour"),
                     dbl(cfg.charger_kw).alias("power_kw"), "price")

@@ -37,6 +37,7 @@ class TickResult:
     reservations: DataFrame
     outcomes: DataFrame
     status: DataFrame
+    q_table: DataFrame
 
 
 def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickResult:
@@ -71,7 +72,7 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
                 .unionByName(charge, allowMissingColumns=True)
                 .withColumn("tick", F.lit(tick).cast("long")))
     status = status_message(state.stations, res, charge, state.agents, tick, cfg)
-    return TickResult(commands, vehicles, plans, res, outcomes, status)
+    return TickResult(commands, vehicles, plans, res, outcomes, status, planning.learned_q_table(state.q_table, outcomes))
 
 
 def apply_decisions(vehicles: DataFrame, admission: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
@@ -84,7 +85,7 @@ def apply_decisions(vehicles: DataFrame, admission: DataFrame, cfg: FleetConfig
     charging = F.coalesce(F.col("_charge"), F.lit(False))
     unplug = ~charging & F.coalesce(F.col("plugged_in"), F.lit(False)) & F.col("_charge").isNotNull()
     flag = (F.when(charging & (F.col("_reason") == "emergency"), F.lit(True))
-            .when(F.col("_charge").isNotNull() & (charging | unplug), F.lit(False))
+            .when(charging | (unplug & ~F.col("_reason").isin("full", "price too high")), F.lit(False))
             .otherwise(F.col("emergency_charging")))
     cols = []
     for c in vehicles.columns:

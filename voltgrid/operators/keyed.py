@@ -15,6 +15,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltgrid.session import cut_lineage
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (nulls lowest)."""
@@ -80,7 +82,8 @@ def rank_within(df: DataFrame, group: str, order: Sequence[str], out: str = "ran
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
-    ranged = df.repartitionByRange(n, group, *order).withColumn("_pid", F.spark_partition_id())
+    # Counting and numbering must see the same partitions, so they are fixed first.
+    ranged = cut_lineage(df.repartitionByRange(n, group, *order).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
     counts = local.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

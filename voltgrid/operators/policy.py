@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
@@ -21,8 +21,31 @@ SKIP_ACTION = 3
 DIGITS = 13
 
 
-def _digit3(value, lo, hi):
-    return F.when(value < lo, F.lit(0)).when(value < hi, F.lit(1)).otherwise(F.lit(2))
+# Bounds of the three levels of each feature; prices and bookings relate to base price and chargers.
+SOC_LEVELS = (0.30, 0.50)
+DISTANCE_LEVELS = (3.0, 7.0)
+PRICE_LEVELS = (0.9, 1.3)
+BUSY_SHARE = 0.6
+TREND_LEVELS = (0.8, 1.2)
+
+
+def _as_int(test):
+    return test.cast("int") if isinstance(test, Column) else np.asarray(test).astype(int)
+
+
+def level(value, bounds, unit=1.0):
+    """0, 1 or 2: how many of the two ``bounds``, in ``unit``, the value reaches. Takes columns or arrays."""
+    return _as_int(value >= unit * bounds[0]) + _as_int(value >= unit * bounds[1])
+
+
+def booking_level(booked, capacity):
+    """0 for no bookings, 1 below and 2 from six tenths of the chargers on."""
+    return _as_int(booked > 0) * (1 + _as_int(booked >= capacity * BUSY_SHARE))
+
+
+def trend_level(now, ahead):
+    """0 if the mean of the next two slots lies well below the current one, 2 if well above, else 1."""
+    return 1 + _as_int(ahead > now * TREND_LEVELS[1]) - _as_int(ahead < now * TREND_LEVELS[0])
 
 
 def station_features(stations: DataFrame, reservations: DataFrame, latest_prices: DataFrame, slot: int) -> DataFrame:
@@ -39,9 +62,9 @@ def station_features(stations: DataFrame, reservations: DataFrame, latest_prices
     b = F.coalesce(F.col("_b"), F.lit(0))
     c0 = F.coalesce(F.col("_c0"), F.lit(0)).cast("double")
     ahead = (F.coalesce(F.col("_c1"), F.lit(0)) + F.coalesce(F.col("_c2"), F.lit(0))).cast("double") / dbl(2.0)
-    price_d = _digit3(price, dbl(0.9) * F.col("base_price"), dbl(1.3) * F.col("base_price"))
-    book_d = F.when(b == 0, F.lit(0)).when(b.cast("double") < dbl(0.6) * F.col("capacity"), F.lit(1)).otherwise(F.lit(2))
-    trend_d = F.when(ahead > dbl(1.2) * c0, F.lit(2)).when(ahead < dbl(0.8) * c0, F.lit(0)).otherwise(F.lit(1))
+    price_d = level(price, PRICE_LEVELS, F.col("base_price"))
+    book_d = booking_level(b.cast("double"), F.col("capacity").cast("double"))
+    trend_d = trend_level(c0, ahead)
     return j.select("station_id", price_d.alias("price_d"), book_d.alias("book_d"), trend_d.alias("trend_d"))
 
 
@@ -50,10 +73,10 @@ def state_encoding(vehicles: DataFrame, nearest: DataFrame, features: DataFrame)
     near = nearest.join(features, "station_id", "left").select(
         "car_id", "rank",
         F.concat(*[F.coalesce(c, F.lit(1)).cast("string") for c in (
-            F.col("price_d"), F.col("book_d"), _digit3(F.col("distance_km"), 3, 7), F.col("trend_d"))]).alias("d4"))
+            F.col("price_d"), F.col("book_d"), level(F.col("distance_km"), DISTANCE_LEVELS), F.col("trend_d"))]).alias("d4"))
     per_car = near.groupBy("car_id").agg(F.map_from_entries(F.collect_list(F.struct("rank", "d4"))).alias("_m"))
     soc = soc_or_full("current_soc")
-    v = vehicles.select("car_id", _digit3(soc, 0.30, 0.50).cast("string").alias("_d1")).join(per_car, "car_id", "left")
+    v = vehicles.select("car_id", level(soc, SOC_LEVELS).cast("string").alias("_d1")).join(per_car, "car_id", "left")
     parts = [F.coalesce(F.try_element_at(F.col("_m"), F.lit(r)), F.lit("1111")) for r in (1, 2, 3)]
     digits = F.concat(F.col("_d1"), *parts)
     v = v.withColumn("state_digits", digits)

@@ -148,6 +148,9 @@ def soc_at_command(starts: DataFrame, telemetry: DataFrame, cfg: FleetConfig = D
                     stale.alias("staleness_s"))
 
 
+# Parts into which the reports of each car are dealt.
+REPORT_SALTS = 16
+
 VEHICLE_COLUMNS = ("car_id", "zone_id", "car_group", "current_soc", "current_battery_kwh", "priority",
                    "plugged_in", "in_transit", "x", "y", "target_x", "target_y", "ts", "managed",
                    "emergency_charging", "was_charging")
@@ -159,27 +162,29 @@ def vehicle_state_upsert(vehicles: DataFrame, telemetry: DataFrame) -> DataFrame
     Reports older than the stored row are skipped. An unmanaged (or new) car is
     replaced by its last report. A managed car keeps its state except for
     priority (last non-null), plugged_in (last value, null as false) and x, y
-    (last non-null), as if the reports were applied one by one. Every fold is an
-    aggregate with partial aggregation, so a chatty car is spread over tasks.
+    (last non-null), as if the reports were applied one by one.
+
+    Reports are dealt out by car and salt, with the car's stored time repeated
+    for each salt. They are folded per salt first and then per car, so the
+    reports of a chatty car never meet in one task.
     """
     v = vehicles.select(*VEHICLE_COLUMNS)
-    stored = v.select("car_id", F.col("ts").alias("_stored_ts"), F.col("managed").alias("_managed"))
+    stored = v.select("car_id", F.col("ts").alias("_stored_ts"), F.explode(F.sequence(F.lit(0), F.lit(REPORT_SALTS - 1))).alias("_salt"))
     t = (telemetry.filter(valid_id("car_id"))
-         .join(stored, "car_id", "left")
+         .withColumn("_salt", F.pmod(F.xxhash64("ts", "ingest_ts"), F.lit(REPORT_SALTS)).cast("int"))
+         .join(stored, ["car_id", "_salt"], "left")
          .filter(F.col("_stored_ts").isNull() | (F.col("ts") > F.col("_stored_ts"))))
     order = F.struct("ts", "ingest_ts", "current_soc", "x", "y")
     report_cols = ("zone_id", "car_group", "current_soc", "current_battery_kwh", "priority", "plugged_in",
                    "in_transit", "x", "y", "target_x", "target_y", "ts")
-    last_report = F.max_by(F.struct(*report_cols), order)
+    kept = {"_r": F.struct(*report_cols), "_priority": F.col("priority"), "_x": F.col("x"), "_y": F.col("y")}
 
-    def last_non_null(c):
-        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order))
+    def latest(name, value):
+        present = value.isNotNull()
+        return F.max(F.when(present, F.struct(order.alias("at"), value.alias("value")))).alias(name)
 
-    agg = t.groupBy("car_id").agg(
-        last_report.alias("_r"),
-        last_non_null("priority").alias("_priority"),
-        last_non_null("x").alias("_x"),
-        last_non_null("y").alias("_y"))
+    per_salt = t.groupBy("car_id", "_salt").agg(*[latest(name, value) for name, value in kept.items()])
+    agg = per_salt.groupBy("car_id").agg(*[F.max(name).getField("value").alias(name) for name in kept])
     j = v.join(agg, "car_id", "full_outer")
     has = F.col("_r").isNotNull()
     known = F.col("ts").isNotNull() | F.col("managed").isNotNull()

@@ -56,21 +56,25 @@ def _demand(spark, data_dir, cfg):
     return day_ahead.day_ahead_demand(_t(spark, data_dir, "vehicle_state"), _t(spark, data_dir, "day_prices"), DAY, cfg)
 
 
+def _chargers(spark, data_dir):
+    return day_ahead.zone_chargers(_t(spark, data_dir, "stations"))
+
+
 def day_ahead_demand_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     return _demand(spark, data_dir, cfg).select("car_id", "zone_id", "target_soc", "need_kwh", "hour", "price")
 
 
 def day_ahead_schedule_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    return day_ahead.day_ahead_schedule(_demand(spark, data_dir, cfg), cfg=cfg)
+    return day_ahead.day_ahead_schedule(_demand(spark, data_dir, cfg), _chargers(spark, data_dir), cfg=cfg)
 
 
 def schedule_audit_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     demand = _demand(spark, data_dir, cfg)
-    return day_ahead.audit_schedule(day_ahead.day_ahead_schedule(demand, cfg=cfg), demand, cfg=cfg)
+    return day_ahead.audit_schedule(day_ahead.day_ahead_schedule(demand, _chargers(spark, data_dir), cfg=cfg), demand, _chargers(spark, data_dir), cfg=cfg)
 
 
 def emergency_fallback_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    return day_ahead.emergency_fallback(_demand(spark, data_dir, cfg), cfg=cfg)
+    return day_ahead.emergency_fallback(_demand(spark, data_dir, cfg), cfg=cfg).drop("zone_id")
 
 
 def tick_state(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT):
@@ -118,4 +122,4 @@ def status_message_build_job(spark: SparkSession, data_dir: str, cfg: FleetConfi
 def day_ahead_feasibility_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Per car: intervals needed, whether the need can be met without overfilling, and what was scheduled."""
     demand = _demand(spark, data_dir, cfg)
-    return day_ahead.schedule_status(demand, day_ahead.day_ahead_schedule(demand, cfg=cfg), cfg)
+    return day_ahead.schedule_status(demand, day_ahead.day_ahead_schedule(demand, _chargers(spark, data_dir), cfg=cfg), cfg)

@@ -88,13 +88,24 @@ def _mistyped_string(fields) -> F.Column:
     return F.col("value").rlike(r'"(' + names + r')"\s*:\s*[-0-9tf\[{]')
 
 
+def is_single_value(value) -> F.Column:
+    """True when the text is one JSON value with nothing after it.
+
+    The parser stops at the end of the first value; inside brackets, whatever
+    follows makes the text invalid or the array longer.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_topic(records: DataFrame, topic: str) -> DataFrame:
     """Parse ``value`` with the topic's schema; adds ``rec`` and ``is_bad``."""
     schema = SCHEMAS[topic] + f", {CORRUPT} string"
     parsed = records.withColumn(
-        "rec", F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
+        "rec", F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                                        "allowNonNumericNumbers": "false"}))
     bad = (F.col("value").isNull() | (F.trim(F.col("value")) == "") | F.col("rec").isNull()
-           | F.col(f"rec.{CORRUPT}").isNotNull() | _mistyped_string(STRING_FIELDS[topic]))
+           | F.col(f"rec.{CORRUPT}").isNotNull()
+           | ~is_single_value(F.col("value")) | _mistyped_string(STRING_FIELDS[topic]))
     return parsed.withColumn("is_bad", F.coalesce(bad, F.lit(True)))
 
 
@@ -214,7 +225,7 @@ def status_records(bus: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
 
 def is_json_object(value) -> F.Column:
     """True when the text parses as a JSON object (any field types)."""
-    return F.from_json(value, "map<string, string>").isNotNull() & ~F.trim(value).startswith("[")
+    return F.from_json(value, "map<string, string>").isNotNull() & ~F.trim(value).startswith("[") & is_single_value(value)
 
 
 def topic_health(bus: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 A writer writes version ``v`` into its own folder, then writes a small commit
 marker. Readers only see committed versions, so a job that dies mid-write
 leaves the previous version in place, and rerunning the same version
-overwrites its folder with the same rows (idempotent retries).
+overwrites its folder with the same rows (idempotent retries). Tables and
+markers lie on whatever file system the root names, so a session on another
+machine finds them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltgrid.session import file_system
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, name: str):
@@ -26,9 +30,11 @@ class VersionedTable:
         return os.path.join(self.folder, "_commits")
 
     def versions(self) -> list[int]:
-        if not os.path.isdir(self._markers()):
+        files, markers = file_system(self.spark, self._markers())
+        if not files.exists(markers):
             return []
-        return sorted(int(f[:-5]) for f in os.listdir(self._markers()) if f.endswith(".json"))
+        names = [f.getPath().getName() for f in files.listStatus(markers)]
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
     def latest(self, before: int | None = None) -> int | None:
         done = [v for v in self.versions() if before is None or v < before]
@@ -39,11 +45,10 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int, **info) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
-        os.makedirs(self._markers(), exist_ok=True)
-        tmp = os.path.join(self._markers(), f".{version}.json.tmp")
-        with open(tmp, "w") as fh:
-            json.dump({"version": version, **info}, fh)
-        os.replace(tmp, os.path.join(self._markers(), f"{version}.json"))
+        files, marker = file_system(self.spark, os.path.join(self._markers(), f"{version}.json"))
+        out = files.create(marker, True)
+        out.write(bytearray(json.dumps({"version": version, **info}), "utf-8"))
+        out.close()
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest() if version is None else version

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.functions.columns import dbl, valid_id
+from voltgrid.session import file_system
 from voltgrid.sources import bus
 from voltgrid.streaming.sinks import read_latest, run_available
 
@@ -25,7 +26,8 @@ def file_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
     path = os.path.join(folder, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if os.path.isdir(path):
+    files, where = file_system(spark, path)
+    if files.getFileStatus(where).isDirectory():
         reader = spark.readStream.schema(schema)
         folder = path
     if max_files:
