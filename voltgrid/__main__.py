@@ -41,7 +41,7 @@ def main(argv=None) -> int:
     if args.job not in available or not args.data_dir or not args.output:
         parser.error(f"unknown job {args.job!r} or missing folders; try 'list'")
     from voltgrid.session import build_session
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     available[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
     return 0
 

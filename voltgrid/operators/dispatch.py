@@ -44,7 +44,7 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
     slot = tick % cfg.slots_per_day
     day_of_week = (tick // cfg.slots_per_day) % 7
     # Live prices feed planning, bidding and billing: compute them once per tick.
-    prices = state.latest_prices.persist()
+    prices = cut_lineage(state.latest_prices)
     state = TickState(state.vehicles, state.plans, state.reservations, state.stations, prices,
                       state.q_table, state.agents)
     # 1. Clock: drop the slot just passed; clear board and plans at midnight.
@@ -55,9 +55,8 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
                                         state.q_table, state.agents, slot, tick, cfg)
     outcomes = cut_lineage(planning.reservation_planning(cars, st, slot, cfg))
     plans, res = planning.apply_plan_outcomes(plans, res, outcomes)
-    # The outcomes are checkpointed, so the new plans and board have short
-    # plans; caching them avoids recomputing them for every later read.
-    plans, res = plans.persist(), res.persist()
+    # Later steps read the new plans and board many times.
+    plans, res = cut_lineage(plans), cut_lineage(res)
     targets = rules.target_commands(outcomes.filter(F.col("outcome") == "booked").select("car_id", "station_id"),
                                     state.vehicles, state.stations)
     # 3. Charger admission against the updated board.

@@ -24,11 +24,15 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "voltgrid", partitions: int = 8) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "voltgrid", partitions: int | None = None) -> SparkSession:
+    """A session with the library's settings; master and shuffle partitions come from the cluster unless given."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
+    if partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     return builder.getOrCreate()
 
 

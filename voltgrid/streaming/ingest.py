@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
+from voltgrid.session import cut_lineage, file_system
 from voltgrid.sources import bus
 from voltgrid.streaming.queries import file_stream
 
@@ -29,7 +30,7 @@ TOPICS = (bus.TELEMETRY_TOPIC, bus.PRICE_TOPIC, bus.COMMAND_TOPIC)
 
 def ingest_batch(batch: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> dict[str, DataFrame]:
     """Parse one batch of raw records into the ingestion tables."""
-    records = batch.select("topic", "kpartition", "koffset", "kts", "kkey", "value").persist()
+    records = batch.select("topic", "kpartition", "koffset", "kts", "kkey", "value")
     parsed = {t: bus.parse_topic(records.filter(F.col("topic") == t), t) for t in TOPICS}
     good = {t: p.filter(~F.col("is_bad")).drop("is_bad") for t, p in parsed.items()}
     quarantine = None
@@ -50,16 +51,34 @@ def ingest_batch(batch: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAU
     }
 
 
-def ingest_bus(spark: SparkSession, data_dir: str, out_root: str, late: str = "6 hours",
+COORDINATES = ["topic", "kpartition", "koffset"]
+
+
+def new_records(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str) -> DataFrame:
+    """The records of a batch that no earlier batch delivered, each once, however late they arrive.
+
+    The coordinates of all records are kept as a table beside the ingested ones; a
+    retried batch writes its own part again.
+    """
+    seen = os.path.join(out_root, "seen")
+    records = batch.dropDuplicates(COORDINATES)
+    files, where = file_system(spark, seen)
+    if files.exists(where):
+        earlier = spark.read.schema("topic string, kpartition int, koffset long, batch long").parquet(seen).filter(F.col("batch") < batch_id)
+        records = records.join(earlier, COORDINATES, "left_anti")
+    records = cut_lineage(records)
+    records.select(*COORDINATES).write.mode("overwrite").parquet(os.path.join(seen, f"batch={batch_id}"))
+    return records
+
+
+def ingest_bus(spark: SparkSession, data_dir: str, out_root: str,
                max_files: int | None = None, cfg: FleetConfig = DEFAULT) -> None:
     """Run the ingestion stream over the bus capture files present now."""
     stations = spark.read.parquet(os.path.join(data_dir, "stations.parquet"))
-    raw = (file_stream(spark, data_dir, "bus_messages", max_files)
-           .withWatermark("kts", late)
-           .dropDuplicatesWithinWatermark(["topic", "kpartition", "koffset"]))
+    raw = file_stream(spark, data_dir, "bus_messages", max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in ingest_batch(batch, stations, cfg).items():
+        for name, df in ingest_batch(new_records(spark, batch, batch_id, out_root), stations, cfg).items():
             writer = df.write.mode("overwrite")
             if name == "prices":
                 writer = writer.partitionBy("day")
