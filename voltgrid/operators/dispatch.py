@@ -69,7 +69,8 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
     vehicles = apply_decisions(state.vehicles, adm, cfg)
     commands = (targets.withColumn("interval_idx", F.lit(None).cast("int"))
                 .unionByName(charge, allowMissingColumns=True)
-                .withColumn("tick", F.lit(tick).cast("long")))
+                .withColumn("tick", F.lit(tick).cast("long"))
+                .withColumn("ts", F.timestamp_seconds(F.lit(cfg.epoch_seconds + tick * cfg.slot_seconds))))
     status = status_message(state.stations, res, charge, state.agents, tick, cfg)
     return TickResult(commands, vehicles, plans, res, outcomes, status, planning.learned_q_table(state.q_table, outcomes))
 

@@ -173,6 +173,29 @@ def recent_price_history(price_rows: DataFrame, n: int = 120) -> DataFrame:
                     F.col("recency_rank").cast("int").alias("recency_rank")))
 
 
+def network_price_history(network: DataFrame, n: int = 120, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """The last ``n`` headline prices and busy chargers of each zone, rank 1 the latest."""
+    r = network.filter(F.col("zone_id").isNotNull() & F.col("headline_price").isNotNull())
+    minutes = F.pmod(F.col("tick"), F.lit(cfg.slots_per_day)) * cfg.slot_minutes
+    label = F.concat_ws(":", F.lpad(F.floor(minutes / 60).cast("string"), 2, "0"), F.lpad((minutes % 60).cast("string"), 2, "0"))
+    w = Window.partitionBy("zone_id").orderBy(F.col("tick").desc())
+    return (r.withColumn("recency_rank", F.row_number().over(w).cast("int")).filter(F.col("recency_rank") <= n)
+            .select("zone_id", "tick", label.alias("time_label"), F.col("headline_price").alias("price"),
+                    F.coalesce("active_chargers", F.lit(0)).alias("active_chargers"), "recency_rank"))
+
+
+def hourly_profile_as_of_tick(series: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """The hourly peak profile of every station and zone as known at each tick, that tick included."""
+    own = F.floor(F.pmod(F.col("tick"), F.lit(cfg.slots_per_day)) / 4).cast("int")
+    r = series.select("station_id", "zone_id", "tick", "price_state", own.alias("own"), _hours())
+    so_far = Window.partitionBy("station_id", "hour").orderBy("tick")
+    mine = F.col("hour") == F.col("own")
+    counted = r.select("station_id", "zone_id", "tick", "hour", F.count_if(mine).over(so_far).alias("total_count"),
+                       F.count_if(mine & (F.col("price_state") == "peak")).over(so_far).alias("peak_count"))
+    zones = counted.groupBy("zone_id", "tick", "hour").agg(F.sum("total_count").alias("zone_total_count"), F.sum("peak_count").alias("zone_peak_count"))
+    return counted.join(zones, ["zone_id", "tick", "hour"]).select("station_id", "zone_id", "tick", "hour", "total_count", "peak_count", "zone_total_count", "zone_peak_count")
+
+
 def station_price_volatility(price_rows: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Daily price level, spread and time in each price state per station."""
     r = feed_rows(price_rows).withColumn("day", F.floor(F.col("tick") / cfg.slots_per_day).cast("long"))

@@ -76,6 +76,14 @@ def network_price_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEF
     return pricing.network_price(bus.price_messages(_t(spark, data_dir, "bus_messages"), cfg))
 
 
+def network_price_history_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    return pricing.network_price_history(network_price_job(spark, data_dir, cfg), cfg=cfg)
+
+
+def hourly_profile_as_of_tick_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    return pricing.hourly_profile_as_of_tick(pricing_series_job(spark, data_dir, cfg), cfg)
+
+
 def recent_price_history_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     return pricing.recent_price_history(price_rows(spark, data_dir, cfg))
 

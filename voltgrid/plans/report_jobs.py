@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.operators import pricing, reports, rules, telemetry
-from voltgrid.sources import bus
+from voltgrid.operators import incidents, pricing, reports, rules, telemetry
+from voltgrid.sources import bus, sinks
 from voltgrid.sources.tables import read_table
 
 
@@ -156,3 +156,29 @@ def unmet_demand_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_session_stats_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Per station and day, how many charging sessions began, how long they ran and the energy they took."""
     return reports.station_session_stats(reports.charging_sessions(_t(spark, data_dir, "commands"), cfg))
+
+
+# ------------------------------------------------------------ judging the dispatcher
+
+def emergency_incidents_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    return incidents.emergency_incidents(_t(spark, data_dir, "commands"), cfg)
+
+
+def dispatch_log_audit_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    return incidents.dispatch_log_audit(*[_t(spark, data_dir, t) for t in ("commands", "vehicle_state", "stations")], cfg)
+
+
+def saturation_report_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    return incidents.saturation_report(*[_t(spark, data_dir, t) for t in ("commands", "vehicle_state", "stations")], cfg)
+
+
+def price_regret_by_group_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    stations = _t(spark, data_dir, "stations")
+    feed = pricing.feed_rows(bus.price_rows(_t(spark, data_dir, "bus_messages"), stations, cfg))
+    return incidents.price_regret_by_group(_t(spark, data_dir, "commands"), feed, stations, cfg)
+
+
+def command_topic_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The command log as records of the command topic, from which its readers can rebuild it."""
+    records = sinks.command_records(_t(spark, data_dir, "commands").distinct())
+    return records.withColumnRenamed("key", "kkey")

@@ -457,3 +457,48 @@ FROM sessions WHERE station_id IS NOT NULL GROUP BY 1, 2
 """
 
 ORACLES["station_session_stats"] = STATION_SESSION_STATS_SQL
+
+EMERGENCY_INCIDENTS_SQL = """
+WITH d AS (SELECT car_id, ts, bool_or(action = 'START_CHARGING') AS st,
+             bool_or(contains(lower(coalesce(reason, '')), 'emergency') OR new_soc IS NULL OR new_soc < 0.15) AS crit
+           FROM commands WHERE action IN ('START_CHARGING', 'STOP_CHARGING') GROUP BY 1, 2),
+r AS (SELECT *, count(*) FILTER (WHERE NOT crit) OVER (PARTITION BY car_id ORDER BY ts) AS run,
+        lead(ts) OVER (PARTITION BY car_id ORDER BY ts) AS later FROM d),
+p AS (SELECT *, row_number() OVER (PARTITION BY car_id, run ORDER BY ts) AS k FROM r WHERE crit)
+SELECT car_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS decisions, count(*) FILTER (WHERE st) AS charged_slots,
+  coalesce(min(k) FILTER (WHERE st) - 1, count(*)) AS waited_slots, arg_max(coalesce(later > ts, false), ts) AS recovered
+FROM p GROUP BY car_id, run
+"""
+
+_DECISIONS = """d AS (SELECT *, floor((epoch(ts) - 1772409600) / 900)::BIGINT AS tick FROM (SELECT DISTINCT * FROM commands
+  WHERE action IN ('START_CHARGING', 'STOP_CHARGING')))"""
+
+DISPATCH_LOG_AUDIT_SQL = "WITH " + _DECISIONS + """,
+load AS (SELECT tick, station_id, count(DISTINCT car_id) AS n FROM d WHERE action = 'START_CHARGING' AND station_id IS NOT NULL GROUP BY 1, 2)
+SELECT 'several_decisions' AS rule, tick, car_id AS subject_id, count(*) AS n FROM d GROUP BY tick, car_id HAVING count(*) > 1
+UNION ALL SELECT 'no_decision', t.tick, v.car_id, 0 FROM (SELECT DISTINCT tick FROM d) t, (SELECT DISTINCT car_id FROM vehicle_state) v
+  WHERE NOT EXISTS (FROM d WHERE d.tick = t.tick AND d.car_id = v.car_id)
+UNION ALL SELECT 'over_capacity', tick, station_id, n FROM load JOIN stations USING (station_id) WHERE n > capacity
+UNION ALL SELECT 'unknown_station', tick, station_id, n FROM load WHERE station_id NOT IN (SELECT station_id FROM stations)
+"""
+
+SATURATION_REPORT_SQL = "WITH " + _DECISIONS + """,
+z AS (SELECT zone_id, count(*) AS cars FROM vehicle_state GROUP BY 1),
+c AS (SELECT zone_id, nullif(sum(capacity), 0) AS chargers FROM stations GROUP BY 1),
+r AS (SELECT zone_id, g.g AS fleet_group, cars / chargers::DOUBLE AS q FROM z LEFT JOIN c USING (zone_id) CROSS JOIN (VALUES ('heuristic'), ('ai')) g(g)),
+m AS (SELECT zone_id, CASE WHEN car_group = 'ai' THEN 'ai' ELSE 'heuristic' END AS fleet_group,
+        count(*) FILTER (WHERE action = 'START_CHARGING' AND charging_price <> 0) AS charge_count,
+        count(*) FILTER (WHERE contains(lower(reason), 'emergency')) AS emergency_count,
+        avg(charging_price * 2.75 / 1000) FILTER (WHERE action = 'START_CHARGING' AND charging_price <> 0) AS cost, avg(coalesce(new_soc, 0)) AS soc
+      FROM d GROUP BY 1, 2)
+SELECT zone_id, fleet_group, q AS cars_per_charger,
+  CASE WHEN q IS NULL THEN NULL WHEN q < 3.3 THEN 'optimal' WHEN q < 8.2 THEN 'stressed' WHEN q <= 12.3 THEN 'saturated' ELSE 'paralysed' END AS load_band,
+  coalesce(charge_count, 0) AS charge_count, coalesce(emergency_count, 0) AS emergency_count, coalesce(cost, 0) AS avg_cost_eur, coalesce(soc, 0) AS avg_soc
+FROM r LEFT JOIN m USING (zone_id, fleet_group)
+"""
+
+ORACLES |= {
+    "emergency_incidents": EMERGENCY_INCIDENTS_SQL,
+    "dispatch_log_audit": DISPATCH_LOG_AUDIT_SQL,
+    "saturation_report": SATURATION_REPORT_SQL,
+}

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COMMAND_FIELDS = ("car_id", "car_group", "action", "station_id", "station_x", "station_y", "interval_idx",
-                  "day_of_week", "reason", "power_kw", "charging_price", "reserved", "reserved_slots", "new_soc")
+                  "day_of_week", "reason", "power_kw", "charging_price", "reserved", "reserved_slots", "new_soc", "ts")
+# Fields that only decisions to start or stop charging carry.
+DECISION_FIELDS = COMMAND_FIELDS[6:-1]
 
 
 def bus_records(df: DataFrame, key: str, fields: Sequence[str] | None = None,
@@ -27,8 +29,12 @@ def bus_records(df: DataFrame, key: str, fields: Sequence[str] | None = None,
 
 
 def command_records(commands: DataFrame) -> DataFrame:
-    """Commands keyed by car, with the fleet group under its wire name ``group``."""
-    return bus_records(commands, "car_id", COMMAND_FIELDS, {"car_group": "group"})
+    """Commands keyed by car; the fleet group goes as ``group`` and the time as epoch seconds in ``timestamp``."""
+    decision = F.col("action").isin("START_CHARGING", "STOP_CHARGING")
+    sent = {c: F.when(decision, F.col(c)) for c in DECISION_FIELDS if c in commands.columns}
+    if "ts" in commands.columns:
+        sent["ts"] = F.unix_micros("ts") / F.lit(1_000_000.0)
+    return bus_records(commands.withColumns(sent), "car_id", COMMAND_FIELDS, {"car_group": "group", "ts": "timestamp"})
 
 
 def write_records(records: DataFrame, path: str) -> None:
