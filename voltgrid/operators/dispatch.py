@@ -38,6 +38,7 @@ class TickResult:
     outcomes: DataFrame
     status: DataFrame
     q_table: DataFrame
+    agents: DataFrame
 
 
 def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickResult:
@@ -72,7 +73,8 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
                 .withColumn("tick", F.lit(tick).cast("long"))
                 .withColumn("ts", F.timestamp_seconds(F.lit(cfg.epoch_seconds + tick * cfg.slot_seconds))))
     status = status_message(state.stations, res, charge, state.agents, tick, cfg)
-    return TickResult(commands, vehicles, plans, res, outcomes, status, planning.learned_q_table(state.q_table, outcomes))
+    return TickResult(commands, vehicles, plans, res, outcomes, status, planning.learned_q_table(state.q_table, outcomes),
+                      planning.advanced_agents(state.agents, outcomes, cfg))
 
 
 def apply_decisions(vehicles: DataFrame, admission: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:

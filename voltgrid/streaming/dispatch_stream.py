@@ -1,8 +1,9 @@
 """The dispatcher as a stream: telemetry in, one dispatch tick per micro-batch.
 
 Every micro-batch merges its telemetry into the vehicle table, runs a dispatch
-tick at the slot of the newest report, and writes the tick's commands and the
-next versions of the vehicle, plan and board tables under ``version=<batch>``.
+tick at the slot of the newest report, and writes the tick's commands and status
+and the next versions of the vehicle, plan, board, Q-value and agent tables under
+``version=<batch>``.
 A retried batch rereads the previous committed version and rewrites its own,
 so the tables never hold a half-applied tick.
 """
@@ -24,14 +25,15 @@ from voltgrid.sources.versioned import VersionedTable
 from voltgrid.session import cut_lineage
 from voltgrid.streaming.queries import file_stream
 
-STATE_TABLES = ("vehicles", "plans", "reservations")
+STATE_TABLES = ("q_table", "agents", "plans", "reservations", "vehicles")
+OUTPUT_TABLES = ("commands", "status")
 
 
 class VersionedState:
-    """Vehicle, plan and board tables versioned by micro-batch id."""
+    """State tables versioned by micro-batch id."""
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame]):
-        self.tables = {n: VersionedTable(spark, root, n) for n in STATE_TABLES + ("commands",)}
+        self.tables = {n: VersionedTable(spark, root, n) for n in OUTPUT_TABLES + STATE_TABLES}
         self.initial = initial
 
     def latest_before(self, version: int) -> int | None:
@@ -41,8 +43,8 @@ class VersionedState:
         return self.initial[name] if version is None else self.tables[name].read(version)
 
     def write(self, version: int, tables: dict[str, DataFrame], tick: int) -> None:
-        # Commands first and vehicles last: a version counts once vehicles commit.
-        for name in ("commands", "plans", "reservations", "vehicles"):
+        # Vehicles come last: a version counts once they commit.
+        for name in OUTPUT_TABLES + STATE_TABLES:
             self.tables[name].write(tables[name], version, tick=tick)
 
 
@@ -53,9 +55,9 @@ def dispatch_stream(spark: SparkSession, data_dir: str, work_dir: str, cfg: Flee
 
     stations = t("stations")
     prices = pricing.latest_station_prices(bus.price_rows(t("bus_messages"), stations, cfg))
-    agents = agents_from_transitions(t("transitions"), cfg)
     state = VersionedState(spark, os.path.join(work_dir, "state"), {
-        "vehicles": t("vehicle_state"), "plans": t("plans"), "reservations": t("reservations")})
+        "vehicles": t("vehicle_state"), "plans": t("plans"), "reservations": t("reservations"),
+        "q_table": t("q_table"), "agents": agents_from_transitions(t("transitions"), cfg)})
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         last = batch.agg(F.max(tick_of("ts", cfg)).alias("t")).first()["t"]
@@ -67,11 +69,9 @@ def dispatch_stream(spark: SparkSession, data_dir: str, work_dir: str, cfg: Flee
         vehicles = cut_lineage(telemetry.vehicle_state_upsert(state.read("vehicles", prev), batch))
         tick_state = TickState(vehicles=vehicles, plans=state.read("plans", prev),
                                reservations=state.read("reservations", prev), stations=stations,
-                               latest_prices=prices, q_table=t("q_table"), agents=agents)
+                               latest_prices=prices, q_table=state.read("q_table", prev), agents=state.read("agents", prev))
         result = run_tick(tick_state, int(last), cfg)
-        state.write(batch_id, {"commands": result.commands, "vehicles": result.vehicles,
-                               "plans": result.plans, "reservations": result.reservations}, int(last))
-
+        state.write(batch_id, {name: getattr(result, name) for name in OUTPUT_TABLES + STATE_TABLES}, int(last))
 
     q = (file_stream(spark, data_dir, "telemetry").writeStream
          .foreachBatch(on_batch)
