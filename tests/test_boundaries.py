@@ -136,7 +136,8 @@ def test_day_ahead_emergency_starts_now_and_overfill_is_infeasible(spark):
         [(1, dt.date(2026, 3, 2), h, float(50 - h), dt.datetime(2026, 3, 1)) for h in range(24)],
         "zone_id long, delivery_day date, hour int, price double, published_at timestamp")
     demand = day_ahead.day_ahead_demand(vehicles, prices)
-    sched = day_ahead.day_ahead_schedule(demand).collect()
+    chargers = spark.createDataFrame([(1, 5)], "zone_id long, chargers long")
+    sched = day_ahead.day_ahead_schedule(demand, chargers).collect()
     a = sorted(r.interval_hour for r in sched if r.car_id == "a")
     assert len(a) == 2 and a[0] == 0
     assert not [r for r in sched if r.car_id == "b"]
