@@ -9,7 +9,6 @@ adverts, comments and the like go too, since their content may differ by page.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
