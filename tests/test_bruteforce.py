@@ -7,7 +7,6 @@ from collections import defaultdict
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from voltgrid.operators import allocation, board, policy, routing
 from voltgrid.plans import dispatch_jobs, pricing_jobs, report_jobs

@@ -27,9 +27,11 @@ TICKS = 192
 
 def active_chargers(commands: DataFrame, stations: DataFrame, n_ticks: int = TICKS,
                     cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Cars charging at each station at each tick, as the pricing service counts them."""
-    c = (commands.distinct()
-         .filter(F.col("action").isin("START_CHARGING", "STOP_CHARGING"))
+    """Cars charging at each station at each tick, as the pricing service counts them.
+
+    A start or stop that is sent again changes nothing, so repeated rows may stay.
+    """
+    c = (commands.filter(F.col("action").isin("START_CHARGING", "STOP_CHARGING"))
          .select("car_id", "action", "station_id", "ts", tick_of("ts", cfg).alias("tick")))
     is_stop = (F.col("action") == "STOP_CHARGING").cast("int")
     w = Window.partitionBy("car_id").orderBy("ts", "action").rowsBetween(Window.unboundedPreceding, -1)
