@@ -60,7 +60,7 @@ def test_admission_equals_serving_every_car_in_order(spark, folder):
     fold = {r.car_id: r.station_id for r in allocation.admit_by_zone(cands, stations).collect()}
     free = {r.station_id: r.capacity for r in stations.collect()}
     served = {}
-    for car in sorted(cands.collect(), key=lambda r: (r.priority_class, r.urgency_rank, r.car_id)):
+    for car in sorted(cands.collect(), key=lambda r: (r.priority_class, r.soc, r.draw, r.car_id)):
         station = next((p.station_id for p in car.prefs if free.get(p.station_id, 0) > 0), None)
         if station is not None:
             served[car.car_id] = station

@@ -48,7 +48,7 @@ def test_admission_respects_capacity_and_decides_every_car_once(spark, fleet):
     cap = dict(zip([f"s{i}" for i in range(len(capacities))], capacities))
     assert all(n <= cap[s] for s, n in load.items())
     free, served = dict(cap), {}
-    for car in sorted(cands.collect(), key=lambda r: (r.priority_class, r.urgency_rank, r.car_id)):
+    for car in sorted(cands.collect(), key=lambda r: (r.priority_class, r.soc, r.draw, r.car_id)):
         station = next((p.station_id for p in car.prefs if free[p.station_id] > 0), None)
         if station is not None:
             served[car.car_id] = station

@@ -15,75 +15,80 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.functions.columns import round_to, dbl, distance_km, position, soc_or_full
+from voltgrid.functions.columns import dbl, distance_km, position, round_to, soc_or_full, wants_charge
 from voltgrid.operators import routing, rules
-from voltgrid.session import cut_lineage
+
+
+def stations_by_zone(stations: DataFrame, grid: DataFrame, slot: int) -> DataFrame:
+    """One row per zone: its stations in order, with position and whether ``slot`` is fully booked."""
+    here = grid.filter(F.col("slot") == slot).select("station_id", "is_full")
+    one = F.struct("station_ord", "station_id", "x", "y", "is_full")
+    return (stations.select("station_id", "zone_id", "station_ord", "x", "y").join(here, "station_id")
+            .groupBy("zone_id").agg(F.array_sort(F.collect_list(one)).alias("zone_stations")))
 
 
 def admission_candidates(vehicles: DataFrame, plans: DataFrame, stations: DataFrame, grid: DataFrame,
                          latest_prices: DataFrame, slot: int, tick: int, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Per car: class, urgency rank, preference list and the facts that name its reason.
-
-    Returns car_id, zone_id, priority_class, urgency_rank, soc, prefs
-    (array of struct<station_id, kind>), plan_station, near_station, wants,
-    arrived, car_group, current_battery_kwh.
+    """Per car: class, urgency, preference list and the facts that name its reason.
+
+    Each car meets its plan, the stations of its zone (one row per zone) and the
+    station it bids at; everything else is computed within the row. Returns
+    car_id, zone_id, priority_class, soc, draw (soc, draw and car_id give the
+    order of urgency), prefs (array of struct<station_id, kind>), plan_station,
+    near_station, wants_charge, arrived_reserved, car_group, current_soc,
+    current_battery_kwh.
     """
-    pc = rules.priority_class(vehicles, plans, slot, cfg).select("car_id", "priority_class")
-    ur = routing.urgency_rank(vehicles, tick, cfg).select("car_id", "urgency_rank")
-    bid = rules.bid_decision(vehicles, plans, latest_prices, stations, cfg).select(
-        "car_id", F.col("station_id").alias("bid_station"), "wants_charge")
-    near = routing.nearest_available(vehicles, stations, grid, slot, cfg).select(
-        "car_id", F.col("station_id").alias("near_station"))
-    plan = plans.select("car_id", F.col("station_id").alias("plan_station"))
-    st = stations.select("station_id", "zone_id", "station_ord", F.col("x").alias("st_x"), F.col("y").alias("st_y"))
-    pos = vehicles.select("car_id", position("x").alias("cx"), position("y").alias("cy"))
-    bid_arrival = (bid.join(pos, "car_id").join(st.withColumnRenamed("station_id", "bid_station"), "bid_station", "left")
-                   .select("car_id", "bid_station", "wants_charge",
-                           F.coalesce(distance_km("cx", "cy", "st_x", "st_y") <= dbl(cfg.arrival_radius_km),
-                                      F.lit(False)).alias("arrived")))
-    v = (vehicles.select("car_id", "zone_id", soc_or_full("current_soc").alias("soc"), "car_group",
-                         "current_battery_kwh", "current_soc")
-         .join(pc, "car_id").join(ur, "car_id").join(bid_arrival, "car_id", "left")
-         .join(near, "car_id", "left").join(plan, "car_id", "left"))
-    # Opportunistic fallbacks: every station of the zone, nearest first.
-    by_distance = routing.travel_edges(vehicles, stations, cfg).select("car_id", "station_id", "distance_km", "station_ord")
-    opp = (by_distance.groupBy("car_id")
-           .agg(F.array_sort(F.collect_list(F.struct("distance_km", "station_ord", "station_id"))).alias("_near"))
-           .select("car_id", F.transform("_near", lambda s: F.struct(s["station_id"].alias("station_id"),
-                                                                     F.lit("opportunistic").alias("kind"))).alias("_opp")))
-    v = v.join(opp, "car_id", "left")
-    full = F.col("soc") >= cfg.full_soc
-    cls = F.col("priority_class")
+    planned = plans.select("car_id", F.col("station_id").alias("plan_station"), "reserved_slots")
+    quotes = rules.quoted_stations(latest_prices, stations, cfg).withColumnsRenamed({"station_id": "bid_station", "x": "bid_x", "y": "bid_y"})
+    first = F.get(F.filter("zone_stations", lambda s: s["station_ord"] == cfg.default_station_ord), 0)["station_id"]
+    cars = (vehicles.select("car_id", "zone_id", "car_group", "current_battery_kwh", "current_soc", "emergency_charging",
+                            "was_charging", soc_or_full("current_soc").alias("soc"), position("x").alias("car_x"),
+                            position("y").alias("car_y"), routing.urgency_draw(tick, cfg).alias("draw"))
+            .join(planned, "car_id", "left")
+            .join(stations_by_zone(stations, grid, slot), "zone_id", "left")
+            .withColumn("bid_station", F.coalesce("plan_station", first))
+            .join(quotes, "bid_station", "left"))
+    nearest = F.array_sort(F.transform("zone_stations", lambda s: F.struct(
+        distance_km("car_x", "car_y", s["x"], s["y"]).alias("km"), s["station_ord"].alias("ord"),
+        s["station_id"].alias("station_id"), s["is_full"].alias("is_full"))))
+    at_bid = F.coalesce(distance_km("car_x", "car_y", "bid_x", "bid_y") <= dbl(cfg.arrival_radius_km), F.lit(False))
+    cars = cars.select(
+        "car_id", "zone_id", "car_group", "current_battery_kwh", "current_soc", "soc", "draw", "plan_station", "bid_station",
+        rules.admission_class("soc", "emergency_charging", "reserved_slots", slot, cfg).alias("priority_class"),
+        wants_charge("soc", F.coalesce("price", dbl(cfg.default_price)), "was_charging", cfg).alias("wants_charge"),
+        at_bid.alias("arrived"), (at_bid & F.col("plan_station").isNotNull()).alias("arrived_reserved"), nearest.alias("nearest"))
+    cars = cars.withColumn("near_station", F.get(F.filter("nearest", lambda s: ~s["is_full"]), 0)["station_id"])
 
     def pref(station, kind):
-        return F.struct(F.col(station).alias("station_id") if isinstance(station, str) else station.alias("station_id"),
-                        F.lit(kind).alias("kind"))
+        return F.struct(station.alias("station_id"), F.lit(kind).alias("kind"))
 
     empty = F.array().cast("array<struct<station_id:string,kind:string>>")
-    emergency = F.filter(F.array(pref("plan_station", "emergency"), pref("near_station", "emergency")),
-                         lambda p: p["station_id"].isNotNull())
-    reserved = F.when(F.col("arrived_reserved"), F.array(pref("plan_station", "reserved"))).otherwise(empty)
-    arrived = F.when(F.col("arrived"), F.array(pref("bid_station", "arrived"))).otherwise(empty)
-    opportunistic = F.concat(arrived, F.when(F.col("wants_charge"), F.coalesce(F.col("_opp"), empty)).otherwise(empty))
-    reserved_arrival = (v.select("car_id", "plan_station").join(pos, "car_id")
-                        .join(st.withColumnRenamed("station_id", "plan_station"), "plan_station")
-                        .select("car_id", (distance_km("cx", "cy", "st_x", "st_y") <= dbl(cfg.arrival_radius_km))
-                                .alias("arrived_reserved")))
-    v = v.join(reserved_arrival, "car_id", "left").withColumn(
-        "arrived_reserved", F.coalesce(F.col("arrived_reserved"), F.lit(False)))
-    prefs = (F.when(full, empty).when(cls == 1, emergency).when(cls == 2, reserved).otherwise(opportunistic))
-    return v.withColumn("prefs", prefs)
+    plan, near, bid = F.col("plan_station"), F.col("near_station"), F.col("bid_station")
+    emergency = F.filter(F.array(pref(plan, "emergency"), pref(near, "emergency")), lambda p: p["station_id"].isNotNull())
+    reserved = F.when(F.col("arrived_reserved"), F.array(pref(plan, "reserved"))).otherwise(empty)
+    # Opportunistic fallbacks: every station of the zone, nearest first.
+    anywhere = F.coalesce(F.transform("nearest", lambda s: pref(s["station_id"], "opportunistic")), empty)
+    opportunistic = F.concat(F.when(F.col("arrived"), F.array(pref(bid, "arrived"))).otherwise(empty),
+                             F.when(F.col("wants_charge"), anywhere).otherwise(empty))
+    cls = F.col("priority_class")
+    prefs = (F.when(F.col("soc") >= cfg.full_soc, empty).when(cls == 1, emergency).when(cls == 2, reserved)
+             .otherwise(opportunistic))
+    return cars.withColumn("prefs", prefs).drop("nearest", "bid_station", "arrived")
+
 
+# Cars choose in this order.
+ADMISSION_ORDER = ["priority_class", "soc", "draw", "car_id"]
 
 ADMIT_SCHEMA = "car_id string, pref_idx int, station_id string"
 
 
 def _admit_fold():
-    """Admission in rank order within one zone; a closure so workers need only pandas."""
+    """Admission in order of class and urgency within one zone; a closure so workers need only pandas."""
+    order = ADMISSION_ORDER
 
     def fold(key, cars: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
         free = {s: int(c) for s, c in zip(st["station_id"], st["capacity"])}
-        cars = cars.sort_values(["priority_class", "urgency_rank", "car_id"])
+        cars = cars.sort_values(order)
         rows = []
         for car, prefs in zip(cars["car_id"], cars["prefs"]):
             for i, p in enumerate(prefs):
@@ -107,12 +112,12 @@ def contenders(cands: DataFrame, stations: DataFrame) -> DataFrame:
     chargers = stations.groupBy("zone_id").agg(F.sum("capacity").alias("chargers"))
     most = chargers.agg(F.max("chargers")).first()[0] or 0
     accepted = F.array_sort(F.array_distinct(F.transform("prefs", lambda p: p["station_id"])))
-    cars = (cands.filter(F.size("prefs") > 0).select("zone_id", "car_id", "priority_class", "urgency_rank", "prefs")
+    cars = (cands.filter(F.size("prefs") > 0).select("zone_id", *ADMISSION_ORDER, "prefs")
             .withColumn("accepted", F.xxhash64(accepted)))
-    order = Window.partitionBy("zone_id", "accepted").orderBy("priority_class", "urgency_rank", "car_id")
+    order = Window.partitionBy("zone_id", "accepted").orderBy(*ADMISSION_ORDER)
     return (cars.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
             .join(chargers, "zone_id").filter(F.col("place") <= F.col("chargers"))
-            .select("zone_id", "car_id", "priority_class", "urgency_rank", "prefs"))
+            .select("zone_id", *ADMISSION_ORDER, "prefs"))
 
 
 def admit_by_zone(cands: DataFrame, stations: DataFrame) -> DataFrame:
@@ -123,8 +128,6 @@ def admit_by_zone(cands: DataFrame, stations: DataFrame) -> DataFrame:
 
 def charger_admission(cands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Start or stop per car at this slot, with the reason and station."""
-    # The candidates feed both the pass and the join: compute their long plan once.
-    cands = cut_lineage(cands)
     won = admit_by_zone(cands, stations)
     j = cands.join(won.withColumnRenamed("station_id", "won_station"), "car_id", "left")
     admitted = F.col("won_station").isNotNull()
@@ -141,7 +144,7 @@ def charger_admission(cands: DataFrame, stations: DataFrame, cfg: FleetConfig =
                .when(admitted, F.col("won_station"))
                .when(cls == 1, F.col("near_station"))
                .when(cls == 2, F.col("plan_station")))
-    return j.select("car_id", "zone_id", "car_group", "priority_class", "urgency_rank",
+    return j.select("car_id", "zone_id", "car_group", "priority_class",
                     admitted.alias("charge"), reason.alias("reason"), station.alias("station_id"),
                     "soc", "current_soc", "current_battery_kwh")
 
@@ -149,10 +152,8 @@ def charger_admission(cands: DataFrame, stations: DataFrame, cfg: FleetConfig =
 def charge_commands(admission: DataFrame, plans: DataFrame, stations: DataFrame, latest_prices: DataFrame,
                     slot: int, day_of_week: int, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """One START_CHARGING or STOP_CHARGING command per car for the tick."""
-    priced = rules.with_live_price(admission, latest_prices, stations, cfg)
-    st = stations.select("station_id", F.col("x").alias("station_x"), F.col("y").alias("station_y"))
-    p = plans.select("car_id", "reserved_slots")
-    j = priced.join(st, "station_id", "left").join(p, "car_id", "left")
+    quotes = rules.quoted_stations(latest_prices, stations, cfg).withColumnsRenamed({"x": "station_x", "y": "station_y"})
+    j = admission.join(quotes, "station_id", "left").join(plans.select("car_id", "reserved_slots"), "car_id", "left")
     kwh0 = F.coalesce(F.col("current_battery_kwh"), dbl(cfg.battery_kwh))
     new_kwh = F.greatest(F.least(dbl(cfg.battery_kwh), kwh0 + dbl(cfg.energy_per_slot_kwh)), kwh0)
     soc = F.col("current_soc")
@@ -163,8 +164,7 @@ def charge_commands(admission: DataFrame, plans: DataFrame, stations: DataFrame,
         "station_id", "station_x", "station_y", F.lit(slot).alias("interval_idx"),
         F.lit(day_of_week).alias("day_of_week"), "reason",
         F.when(F.col("charge"), dbl(cfg.charger_kw)).otherwise(dbl(0.0)).alias("power_kw"),
-        F.when(F.col("charge"), round_to(F.when(F.col("station_id").isNotNull(), F.col("price"))
-                                        .otherwise(dbl(cfg.default_price)), 4)).alias("charging_price"),
+        F.when(F.col("charge"), round_to(F.coalesce("price", dbl(cfg.default_price)), 4)).alias("charging_price"),
         F.coalesce(F.array_contains("reserved_slots", slot), F.lit(False)).alias("reserved"),
         F.coalesce(F.col("reserved_slots"), F.array().cast("array<int>")).alias("reserved_slots"),
         new_soc.alias("new_soc"))

@@ -56,8 +56,6 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
                                         state.q_table, state.agents, slot, tick, cfg)
     outcomes = cut_lineage(planning.reservation_planning(cars, st, slot, cfg))
     plans, res = planning.apply_plan_outcomes(plans, res, outcomes)
-    # Later steps read the new plans and board many times.
-    plans, res = cut_lineage(plans), cut_lineage(res)
     targets = rules.target_commands(outcomes.filter(F.col("outcome") == "booked").select("car_id", "station_id"),
                                     state.vehicles, state.stations)
     # 3. Charger admission against the updated board.

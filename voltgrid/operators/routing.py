@@ -12,7 +12,7 @@ entries, and each car reads a prefix of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
@@ -201,6 +201,11 @@ def routing_matrix(vehicles: DataFrame, plans: DataFrame, stations: DataFrame, g
         (F.col("station_id") == F.col("plan_station")).alias("is_chosen"))
 
 
+def urgency_draw(tick: int, cfg: FleetConfig = DEFAULT) -> Column:
+    """A repeatable pseudo-random number per car and tick that orders cars of equal charge."""
+    return F.xxhash64(F.lit(cfg.rng_seed), "car_id", F.lit(tick))
+
+
 def urgency_rank(vehicles: DataFrame, tick: int, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Rank each zone's cars by state of charge, lowest first.
 
@@ -211,7 +216,7 @@ def urgency_rank(vehicles: DataFrame, tick: int, cfg: FleetConfig = DEFAULT) ->
     """
     soc = soc_or_full("current_soc")
     v = vehicles.select("car_id", "zone_id", soc.alias("soc"),
-                        F.xxhash64(F.lit(cfg.rng_seed), "car_id", F.lit(tick)).alias("_draw"))
+                        urgency_draw(tick, cfg).alias("_draw"))
     ranked = rank_within(v, "zone_id", ["soc", "_draw", "car_id"], "urgency_rank")
     return ranked.select("car_id", "zone_id", "soc", "urgency_rank")
 

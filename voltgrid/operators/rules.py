@@ -7,7 +7,7 @@ beyond the joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
@@ -16,14 +16,18 @@ from voltgrid.functions.columns import (
 )
 
 
+def admission_class(soc, recovering, reserved_slots, slot: int, cfg: FleetConfig = DEFAULT) -> Column:
+    """1 emergency (or recovering from one), 2 holding a reservation for ``slot``, 3 any other car."""
+    emergency = (F.col(soc) < cfg.emergency_soc) | (F.coalesce(F.col(recovering), F.lit(False)) & (F.col(soc) < cfg.plan_soc))
+    holds = F.coalesce(F.array_contains(reserved_slots, slot), F.lit(False))
+    return F.when(emergency, F.lit(1)).when(holds, F.lit(2)).otherwise(F.lit(3))
+
+
 def priority_class(vehicles: DataFrame, plans: DataFrame, slot: int, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """1 emergency, 2 reserved for ``slot``, 3 opportunistic."""
-    p = plans.select("car_id", F.array_contains("reserved_slots", slot).alias("_holds"))
-    v = vehicles.select("car_id", soc_or_full("current_soc").alias("soc"), "emergency_charging").join(p, "car_id", "left")
-    soc = F.col("soc")
-    emergency = (soc < cfg.emergency_soc) | (F.coalesce(F.col("emergency_charging"), F.lit(False)) & (soc < cfg.plan_soc))
-    cls = F.when(emergency, F.lit(1)).when(F.coalesce(F.col("_holds"), F.lit(False)), F.lit(2)).otherwise(F.lit(3))
-    return v.select("car_id", "soc", cls.alias("priority_class"))
+    v = (vehicles.select("car_id", soc_or_full("current_soc").alias("soc"), "emergency_charging")
+         .join(plans.select("car_id", "reserved_slots"), "car_id", "left"))
+    return v.select("car_id", "soc", admission_class("soc", "emergency_charging", "reserved_slots", slot, cfg).alias("priority_class"))
 
 
 def bid_station(vehicles: DataFrame, plans: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
@@ -50,6 +54,14 @@ def with_live_price(df: DataFrame, latest_prices: DataFrame, stations: DataFrame
             .drop("_live", "_base"))
 
 
+def quoted_stations(latest_prices: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Position of every station and its price in force, chosen as in ``with_live_price``."""
+    live = latest_prices.select("station_id", F.col("current_price").alias("_live"))
+    price = F.coalesce(F.when(F.col("_live") != 0, F.col("_live")), F.col("base_price"), dbl(cfg.default_price))
+    return (stations.select("station_id", "x", "y", "base_price").join(live, "station_id", "left")
+            .select("station_id", "x", "y", price.alias("price")))
+
+
 def bid_decision(vehicles: DataFrame, plans: DataFrame, latest_prices: DataFrame, stations: DataFrame,
                  cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Whether each car is willing to charge at its bid station's live price."""
@@ -71,15 +83,20 @@ def arrival_check(vehicles: DataFrame, plans: DataFrame, stations: DataFrame, cf
                     (d <= dbl(cfg.arrival_radius_km)).alias("arrived"))
 
 
+def replan_reason(slot: int, cfg: FleetConfig = DEFAULT) -> Column:
+    """The first reason to replan a car joined to its plan, null if its plan still holds."""
+    return (F.when(F.col("planned_at_idx").isNull(), F.lit("no_plan"))
+            .when(F.size("reserved_slots") == 0, F.lit("no_slots"))
+            .when(F.col("planned_soc") - F.col("current_soc") >= dbl(cfg.replan_soc_drop), F.lit("soc_drop"))
+            .when(F.lit(slot) - F.col("planned_at_idx") >= cfg.replan_age_slots, F.lit("stale"))
+            .when(F.forall("reserved_slots", lambda s: s < slot), F.lit("past")))
+
+
 def replan_due(vehicles: DataFrame, plans: DataFrame, slot: int, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Whether each car's plan must be redone at ``slot``, with the first reason that holds."""
-    p = plans.select("car_id", "reserved_slots", "planned_soc", "planned_at_idx", F.lit(True).alias("_has"))
+    p = plans.select("car_id", "reserved_slots", "planned_soc", "planned_at_idx")
     v = vehicles.filter(F.col("current_soc").isNotNull()).select("car_id", "current_soc").join(p, "car_id", "left")
-    reason = (F.when(F.col("_has").isNull(), F.lit("no_plan"))
-              .when(F.size("reserved_slots") == 0, F.lit("no_slots"))
-              .when(F.col("planned_soc") - F.col("current_soc") >= dbl(cfg.replan_soc_drop), F.lit("soc_drop"))
-              .when(F.lit(slot) - F.col("planned_at_idx") >= cfg.replan_age_slots, F.lit("stale"))
-              .when(F.forall("reserved_slots", lambda s: s < slot), F.lit("past")))
+    reason = replan_reason(slot, cfg)
     return v.select("car_id", reason.isNotNull().alias("due"), reason.alias("reason"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.operators import allocation, board, day_ahead, pricing
+from voltgrid.operators import allocation, board, day_ahead, pricing, routing
 from voltgrid.sources import bus
 from voltgrid.sources.tables import read_table
 
@@ -37,7 +37,8 @@ def admission(spark: SparkSession, data_dir: str, slot: int = CURRENT_SLOT, cfg:
 
 def charger_admission_job(spark: SparkSession, data_dir: str, slot: int = CURRENT_SLOT,
                           cfg: FleetConfig = DEFAULT) -> DataFrame:
-    return admission(spark, data_dir, slot, cfg).select(
+    rank = routing.urgency_rank(_t(spark, data_dir, "vehicle_state"), slot, cfg).select("car_id", "urgency_rank")
+    return admission(spark, data_dir, slot, cfg).join(rank, "car_id").select(
         "car_id", "zone_id", "priority_class", "urgency_rank", F.col("charge").alias("admitted"), "station_id", "reason")
 
 
