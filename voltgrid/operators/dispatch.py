@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.operators import allocation, board, planning, policy, rules
-from voltgrid.operators.status import status_message
+from voltgrid.operators import allocation, board, planning, rules
+from voltgrid.operators.status import status_message, zone_agent_stats
 from voltgrid.session import cut_lineage
 
 
@@ -70,9 +70,9 @@ def run_tick(state: TickState, tick: int, cfg: FleetConfig = DEFAULT) -> TickRes
                 .unionByName(charge, allowMissingColumns=True)
                 .withColumn("tick", F.lit(tick).cast("long"))
                 .withColumn("ts", F.timestamp_seconds(F.lit(cfg.epoch_seconds + tick * cfg.slot_seconds))))
-    status = status_message(state.stations, res, charge, state.agents, tick, cfg)
-    return TickResult(commands, vehicles, plans, res, outcomes, status, planning.learned_q_table(state.q_table, outcomes),
-                      planning.advanced_agents(state.agents, outcomes, cfg))
+    agents = planning.advanced_agents(state.agents, outcomes, cfg)
+    status = status_message(state.stations, res, charge, zone_agent_stats(agents, state.vehicles, cfg), tick, cfg)
+    return TickResult(commands, vehicles, plans, res, outcomes, status, planning.learned_q_table(state.q_table, outcomes), agents)
 
 
 def apply_decisions(vehicles: DataFrame, admission: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
@@ -102,8 +102,3 @@ def apply_decisions(vehicles: DataFrame, admission: DataFrame, cfg: FleetConfig
         else:
             cols.append(F.col(c))
     return j.select(*cols)
-
-
-def agents_from_transitions(transitions: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    return policy.agent_history(transitions, cfg=cfg).select("car_id", "steps", "epsilon")
-

@@ -161,17 +161,27 @@ def unique_transitions(transitions: DataFrame) -> DataFrame:
     return transitions.dropDuplicates(["car_id", "step"])
 
 
-def agent_history(transitions: DataFrame, window: int = 20, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Per AI car: updates, exploration rate, last reward and recent mean reward."""
+def agent_state(transitions: DataFrame, window: int = 20, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per AI car: updates, exploration rate and its latest ``window`` rewards, newest first."""
     t = unique_transitions(transitions)
     w = Window.partitionBy("car_id").orderBy(F.col("step").desc())
     recent = t.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= window)
-    g = recent.groupBy("car_id").agg(
-        F.max("step").alias("steps"), F.max_by("reward", "step").alias("last_reward"),
-        round_to(F.avg("reward"), 3).alias("avg_reward"))
+    newest_first = F.sort_array(F.collect_list(F.struct("step", "reward")), asc=False)
+    g = recent.groupBy("car_id").agg(F.max("step").alias("steps"), F.transform(newest_first, lambda r: r["reward"]).alias("rewards"))
     eps = F.greatest(dbl(cfg.epsilon_min), dbl(cfg.epsilon_start) * F.pow(dbl(cfg.epsilon_decay), F.col("steps")))
-    return g.select("car_id", F.col("steps").cast("long").alias("steps"), eps.alias("epsilon"),
-                    "last_reward", "avg_reward")
+    return g.select("car_id", F.col("steps").cast("long").alias("steps"), eps.alias("epsilon"), "rewards")
+
+
+def reward_summary() -> list[Column]:
+    """The last and the mean of ``rewards``."""
+    total = F.aggregate("rewards", dbl(0.0), lambda a, r: a + r)
+    mean = F.when(F.size("rewards") > 0, round_to(total / F.size("rewards"), 3))
+    return [F.get("rewards", 0).alias("last_reward"), mean.alias("avg_reward")]
+
+
+def agent_history(transitions: DataFrame, window: int = 20, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per AI car: updates, exploration rate, last reward and recent mean reward."""
+    return agent_state(transitions, window, cfg).select("car_id", "steps", "epsilon", *reward_summary())
 
 
 def agent_summary(history: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.operators import allocation, board, day_ahead, pricing, routing
+from voltgrid.functions.columns import tick_of
+from voltgrid.operators import allocation, board, day_ahead, policy, pricing, routing
+from voltgrid.session import cut_lineage
 from voltgrid.sources import bus
 from voltgrid.sources.tables import read_table
 
@@ -79,12 +81,12 @@ def emergency_fallback_job(spark: SparkSession, data_dir: str, cfg: FleetConfig
 
 
 def tick_state(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT):
-    from voltgrid.operators.dispatch import TickState, agents_from_transitions
+    from voltgrid.operators.dispatch import TickState
     return TickState(
         vehicles=_t(spark, data_dir, "vehicle_state"), plans=_t(spark, data_dir, "plans"),
         reservations=_t(spark, data_dir, "reservations"), stations=_t(spark, data_dir, "stations"),
         latest_prices=latest_prices(spark, data_dir, cfg), q_table=_t(spark, data_dir, "q_table"),
-        agents=agents_from_transitions(_t(spark, data_dir, "transitions"), cfg))
+        agents=policy.agent_state(_t(spark, data_dir, "transitions"), cfg=cfg))
 
 
 def reservation_planning_job(spark: SparkSession, data_dir: str, slot: int = CURRENT_SLOT,
@@ -103,19 +105,23 @@ def dispatch_tick_job(spark: SparkSession, data_dir: str, tick: int = CURRENT_SL
 
 
 def price_message_build_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Price messages for every tick of the days that the command log covers."""
     from voltgrid.operators.status import price_messages
-    stations = _t(spark, data_dir, "stations")
-    occ = pricing.active_chargers(_t(spark, data_dir, "commands"), stations, cfg=cfg)
-    return price_messages(pricing.pricing_series(occ, stations, cfg), stations, _t(spark, data_dir, "reservations"), cfg)
+    stations, commands = _t(spark, data_dir, "stations"), _t(spark, data_dir, "commands")
+    last = commands.agg(F.max(tick_of("ts", cfg))).first()[0]
+    days = 1 if last is None else max(last, 0) // cfg.slots_per_day + 1
+    occ = pricing.active_chargers(commands, stations, days * cfg.slots_per_day, cfg)
+    # The profiles read the whole series again: price it once.
+    series = cut_lineage(pricing.pricing_series(occ, stations, cfg))
+    return price_messages(series, pricing.hourly_profile_as_of_tick(series, cfg), stations, _t(spark, data_dir, "reservations"), cfg)
 
 
 def status_message_build_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    from voltgrid.functions.columns import tick_of
-    from voltgrid.operators import policy, reports
+    from voltgrid.operators import reports
     from voltgrid.operators.status import station_curves, status_records, zone_agent_stats, zone_group_metrics
     stations, res = _t(spark, data_dir, "stations"), _t(spark, data_dir, "reservations")
     d = reports.decisions(_t(spark, data_dir, "commands")).withColumn("tick", tick_of("ts", cfg))
-    agents = zone_agent_stats(policy.agent_history(_t(spark, data_dir, "transitions"), cfg=cfg),
+    agents = zone_agent_stats(policy.agent_state(_t(spark, data_dir, "transitions"), cfg=cfg),
                               _t(spark, data_dir, "vehicle_state"), cfg)
     return status_records(station_curves(stations, res, cfg), zone_group_metrics(d, cfg), agents, cfg)
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.functions.columns import tick_of
-from voltgrid.operators import pricing, telemetry
-from voltgrid.operators.dispatch import TickState, agents_from_transitions, run_tick
+from voltgrid.operators import policy, pricing, telemetry
+from voltgrid.operators.dispatch import TickState, run_tick
 from voltgrid.sources import bus
 from voltgrid.sources.tables import read_table
 from voltgrid.sources.versioned import VersionedTable
@@ -54,15 +54,17 @@ def dispatch_stream(spark: SparkSession, data_dir: str, work_dir: str, cfg: Flee
         return read_table(spark, data_dir, name)
 
     stations = t("stations")
-    prices = pricing.latest_station_prices(bus.price_rows(t("bus_messages"), stations, cfg))
     state = VersionedState(spark, os.path.join(work_dir, "state"), {
         "vehicles": t("vehicle_state"), "plans": t("plans"), "reservations": t("reservations"),
-        "q_table": t("q_table"), "agents": agents_from_transitions(t("transitions"), cfg)})
+        "q_table": t("q_table"), "agents": policy.agent_state(t("transitions"), cfg=cfg)})
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         last = batch.agg(F.max(tick_of("ts", cfg)).alias("t")).first()["t"]
         if last is None:
             return
+        # Prices are read anew for every tick: the latest that were published by then.
+        published = bus.price_rows(t("bus_messages"), stations, cfg).filter(F.col("tick") <= last)
+        prices = pricing.latest_station_prices(published)
         prev = state.latest_before(batch_id)
         # The merged vehicle table feeds planning, admission and the battery
         # update; keep it for the duration of the batch.

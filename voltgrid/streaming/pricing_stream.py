@@ -30,10 +30,9 @@ PRICE_SCHEMA = (
     "instant_price double, hist_price double, peak_freq double, compound_boost boolean, current_price double"
 )
 STATE_SCHEMA = "state string"
-STATION_LIMIT = 1_000_000
 
 
-def _pricer(stations: dict, cfg: FleetConfig):
+def _pricer(cfg: FleetConfig):
     """The per-zone state function; a closure over plain values so workers need only pandas."""
     lo, mid = cfg.tier_bounds
     m0, m1, m2 = cfg.tier_multipliers
@@ -47,10 +46,10 @@ def _pricer(stations: dict, cfg: FleetConfig):
         scale = 10.0 ** places
         return math.floor(x * scale + 0.5) / scale
 
-    def price_tick(zone, tick, sets, hist, settle):
+    def price_tick(stations, zone, tick, sets, hist, settle):
         rows = []
         hour = (tick % per_day) // 4
-        for sid, cap, base in stations.get(zone, []):
+        for _, sid, cap, base in stations:
             active = len(sets.get(sid, ()))
             ratio = active / max(cap, 1)
             mult, state = (m0, s0) if ratio <= lo else (m1, s1) if ratio <= mid else (m2, s2)
@@ -79,18 +78,19 @@ def _pricer(stations: dict, cfg: FleetConfig):
         else:
             sets, hist, open_tick = {}, {}, 0
         pdf = pd.concat(list(batches), ignore_index=True)
+        stations = [tuple(s.values()) for s in pdf["roster"].iloc[0]]
         out = []
         for r in pdf.sort_values(["ts", "action"], kind="stable").itertuples(index=False):
             t = max(int(r.tick), 0)
             while t > open_tick:
-                out += price_tick(zone, open_tick, sets, hist, True)
+                out += price_tick(stations, zone, open_tick, sets, hist, True)
                 open_tick += 1
             if r.action == "START_CHARGING" and isinstance(r.station_id, str):
                 sets.setdefault(r.station_id, set()).add(r.car_id)
             elif r.action == "STOP_CHARGING":
                 for cars in sets.values():
                     cars.discard(r.car_id)
-        out += price_tick(zone, open_tick, sets, hist, False)
+        out += price_tick(stations, zone, open_tick, sets, hist, False)
         state.update((json.dumps({"sets": {s: sorted(c) for s, c in sets.items()}, "hist": hist,
                                   "open": open_tick}),))
         yield pd.DataFrame(out, columns=["station_id", "zone_id", "tick", "active_chargers", "price_state",
@@ -100,28 +100,24 @@ def _pricer(stations: dict, cfg: FleetConfig):
     return fn
 
 
-def station_roster(stations: DataFrame) -> dict:
-    """Capacity and base price of every station by zone, in station order.
-
-    The roster is a dimension shipped to the state function; its size is
-    checked before it is collected.
-    """
-    n = stations.count()
-    if n > STATION_LIMIT:
-        raise ValueError(f"{n} stations exceed the roster limit of {STATION_LIMIT}")
-    roster: dict = {}
-    for r in stations.orderBy("zone_id", "station_ord").collect():
-        roster.setdefault(int(r.zone_id), []).append((r.station_id, int(r.capacity), float(r.base_price)))
-    return roster
+def station_roster(stations: DataFrame) -> DataFrame:
+    """Per zone its stations in order, each with capacity and base price."""
+    one = F.struct("station_ord", "station_id", "capacity", "base_price")
+    return stations.groupBy("zone_id").agg(F.array_sort(F.collect_list(one)).alias("roster"))
 
 
 def price_updates(commands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Streaming price rows per station and tick, keyed by zone (update mode)."""
+    """Streaming price rows per station and tick, keyed by zone (update mode).
+
+    Every command brings along the stations of its zone, so the state function
+    needs nothing from the driver.
+    """
     c = (commands.filter(F.col("action").isin("START_CHARGING", "STOP_CHARGING"))
          .withWatermark("ts", "6 hours").dropDuplicatesWithinWatermark()
-         .select("zone_id", "car_id", "action", "station_id", "ts", tick_of("ts", cfg).alias("tick")))
+         .select("zone_id", "car_id", "action", "station_id", "ts", tick_of("ts", cfg).alias("tick"))
+         .join(station_roster(stations), "zone_id"))
     return c.groupBy("zone_id").applyInPandasWithState(
-        _pricer(station_roster(stations), cfg), PRICE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        _pricer(cfg), PRICE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def pricing_stream(spark: SparkSession, data_dir: str, work_dir: str, cfg: FleetConfig = DEFAULT,
