@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.functions.columns import round_to, dbl, distance_km, position, soc_or_full, travel_cost_eur
+from voltgrid.functions.columns import round_to, dbl, distance_km, position, soc_or_full, tick_of, travel_cost_eur
 
 N_ACTIONS = 4
 SKIP_ACTION = 3
@@ -184,6 +184,34 @@ def agent_history(transitions: DataFrame, window: int = 20, cfg: FleetConfig = D
     return agent_state(transitions, window, cfg).select("car_id", "steps", "epsilon", *reward_summary())
 
 
+def agent_stats_by_tick(transitions: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Agent statistics of each zone as of every tick in which one of its cars learned.
+
+    An agent's counter and its five latest rewards hold from one of its ticks to
+    the next, so they are repeated for the ticks between. ``reward_history`` has
+    the 50 highest of these rewards in ascending order; Spark cuts the ranking
+    to 50 before rows move, so a large zone sends few of them.
+    """
+    t = (unique_transitions(transitions).join(vehicles.select("car_id", "zone_id"), "car_id")
+         .select("zone_id", "car_id", "step", "reward", tick_of("ts", cfg).alias("tick")))
+    steps = Window.partitionBy("car_id").orderBy("step")
+    held = (t.withColumn("rewards", F.collect_list("reward").over(steps.rowsBetween(-4, 0)))
+            .withColumn("until", F.lead("tick").over(steps) - 1))
+    asked = t.groupBy("zone_id", "tick").agg(F.lit(True).alias("asked"))
+    last = t.groupBy("zone_id").agg(F.max("tick").alias("last"))
+    spans = held.join(last, "zone_id").withColumn("until", F.coalesce("until", "last")).filter(F.col("until") >= F.col("tick"))
+    states = (spans.select("zone_id", "car_id", "step", "rewards", F.explode(F.sequence("tick", "until")).alias("tick"))
+              .join(asked, ["zone_id", "tick"], "left_semi"))
+    rate = F.greatest(dbl(cfg.epsilon_min), dbl(cfg.epsilon_start) * F.pow(dbl(cfg.epsilon_decay), F.col("step")))
+    totals = states.groupBy("zone_id", "tick").agg(
+        F.count(F.lit(1)).alias("agent_count"), F.sum("step").cast("long").alias("steps"), round_to(F.avg(rate), 3).alias("epsilon"))
+    best = Window.partitionBy("zone_id", "tick").orderBy(F.desc("reward"))
+    top = (states.select("zone_id", "tick", F.explode("rewards").alias("reward"))
+           .withColumn("place", F.row_number().over(best)).filter(F.col("place") <= 50)
+           .groupBy("zone_id", "tick").agg(F.array_sort(F.collect_list("reward")).alias("reward_history")))
+    return totals.join(top, ["zone_id", "tick"])
+
+
 def agent_summary(history: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
     g = history.agg(F.avg("epsilon").alias("_e"), F.sum("steps").alias("_s"), F.count(F.lit(1)).alias("agent_count"))
     return g.select(F.coalesce(round_to("_e", 3), dbl(cfg.epsilon_start)).alias("mean_epsilon"),

@@ -497,7 +497,20 @@ SELECT zone_id, fleet_group, q AS cars_per_charger,
 FROM r LEFT JOIN m USING (zone_id, fleet_group)
 """
 
+AGENT_STATS_BY_TICK_SQL = f"""
+WITH t AS (SELECT DISTINCT v.zone_id, car_id, step, reward, {TICK.replace('(ts)', '(l.ts)')} AS tick
+           FROM transitions l JOIN vehicle_state v USING (car_id)),
+known AS (SELECT a.zone_id, a.tick, car_id, step, reward,
+            row_number() OVER (PARTITION BY a.zone_id, a.tick, car_id ORDER BY step DESC) AS age
+          FROM (SELECT DISTINCT zone_id, tick FROM t) a JOIN t ON t.zone_id = a.zone_id AND t.tick <= a.tick)
+SELECT zone_id, tick, count(*) FILTER (WHERE age = 1) AS agent_count, (sum(step) FILTER (WHERE age = 1))::BIGINT AS steps,
+  round(avg(greatest(0.10, 0.80 * pow(0.997::DOUBLE, step))) FILTER (WHERE age = 1), 3) AS epsilon,
+  list_sort(list_sort(list(reward) FILTER (WHERE age <= 5), 'DESC')[1:50]) AS reward_history
+FROM known GROUP BY zone_id, tick
+"""
+
 ORACLES |= {
+    "agent_stats_by_tick": AGENT_STATS_BY_TICK_SQL,
     "emergency_incidents": EMERGENCY_INCIDENTS_SQL,
     "dispatch_log_audit": DISPATCH_LOG_AUDIT_SQL,
     "saturation_report": SATURATION_REPORT_SQL,
