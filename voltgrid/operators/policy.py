@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.functions.columns import round_to, dbl, distance_km, position, soc_or_full, tick_of, travel_cost_eur
+from voltgrid.session import cut_lineage
 
 N_ACTIONS = 4
 SKIP_ACTION = 3
@@ -270,3 +271,41 @@ def q_learning_replay(q_table: DataFrame, transitions: DataFrame, cfg: FleetConf
     q = q_table.dropDuplicates(["car_id", "state_id", "action"]).select("car_id", "state_id", "action", "q")
     return (q.groupBy("car_id").cogroup(log.groupBy("car_id"))
             .applyInPandas(_replay(cfg), schema=Q_SCHEMA))
+
+
+def _pair_values(moves: DataFrame, best: DataFrame, cfg: FleetConfig) -> DataFrame:
+    """Value of every seen state and action, given the best value of each state (0 if never seen)."""
+    ahead = F.coalesce("best", dbl(0.0)) * cfg.gamma
+    total = F.sum(F.col("reward") + F.col("n") * ahead)
+    return (moves.join(best.withColumnRenamed("state_id", "next_state_id"), "next_state_id", "left")
+            .groupBy("state_id", "action").agg(F.sum("n").alias("updates"), (total / F.sum("n")).alias("q")))
+
+
+def pooled_policy(transitions: DataFrame, precision: float = 1e-5, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """One policy learned from the transitions of all cars: the settled value of every seen state and action.
+
+    Transitions are first summed per state, action and next state. The values are
+    then recomputed from each other until four more passes change none by more
+    than half of ``precision``; as every pass shrinks the error by the discount,
+    this always ends, with each value within ``precision`` of its limit. Actions
+    never tried in a state are worth 0 there.
+    """
+    moves = cut_lineage(unique_transitions(transitions).groupBy("state_id", "action", "next_state_id")
+                        .agg(F.count(F.lit(1)).alias("n"), F.sum("reward").alias("reward")))
+    untried = F.when(F.count(F.lit(1)) < N_ACTIONS, dbl(0.0))
+    best = moves.select("state_id").distinct().withColumn("best", dbl(0.0))
+    change = precision
+    while change > precision / 2:
+        later = best
+        for _ in range(4):
+            later = _pair_values(moves, later, cfg).groupBy("state_id").agg(F.greatest(F.max("q"), untried).alias("best"))
+        later = cut_lineage(later)
+        moved = later.join(best.withColumnRenamed("best", "before"), "state_id").agg(F.max(F.abs(F.col("best") - F.col("before"))))
+        best, change = later, moved.first()[0] or 0.0
+    q = _pair_values(moves, best, cfg)
+    # Rounding keeps equal values equal whatever the order of their sums.
+    tried = F.map_from_entries(F.collect_list(F.struct("action", F.round("q", 7))).over(Window.partitionBy("state_id")))
+    values = F.transform(F.sequence(F.lit(0), F.lit(N_ACTIONS - 1)), lambda a: F.coalesce(F.try_element_at("tried", a), dbl(0.0)))
+    return (q.withColumn("tried", tried).withColumn("values", values)
+            .select("state_id", "action", "updates", "q",
+                    (F.array_position("values", F.array_max("values")) - 1 == F.col("action")).alias("is_best")))
