@@ -43,5 +43,29 @@ def test_template_is_found_by_recurrence_alone(spark):
     assert texts[100].startswith("Seen once\nz") and texts[None] == texts[101] == ""
 
 
+def test_recurring_article_text_stays(spark):
+    """Made-up sites with repeated rows, copied articles and a table that few of many pages share."""
+    rng = random.Random(5)
+    body = lambda n=40: " ".join(rng.choices("river house stone child garden music".split(), k=n))
+    sections = [body() for _ in range(3)]
+    split = "".join(f"<section>{s}</section>" for s in sections)
+    rows, want = [], []
+
+    def add(site, html, text):
+        rows.append((len(rows), f"https://{site}.example/{len(rows)}", html))
+        want.append(text)
+
+    for i in range(6):
+        add("rows", f"<div>{sections[0]}</div><div>{sections[1]}</div><div>{sections[2]}</div>", "\n".join(sections))
+        add("copies", f"<div>Top of the site</div><article>{split}</article><p>Visit {i}</p>", "\n".join(sections))
+        own = body()
+        add("lists", f"<div>Top of the site</div><main><p>{own}</p><ul><li>one<li>two</ul></main>", f"{own}\none\ntwo")
+    for i in range(80):
+        own = body()
+        add("hot", f"<div>Top of the site</div><p>{own}</p>" + "<table><tr><td>shared by few</table>" * (i < 6), own + "\nshared by few" * (i < 6))
+    texts = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [texts[i] for i in range(len(rows))] == want
+
+
 def test_empty_table(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

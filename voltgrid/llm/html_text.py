@@ -1,8 +1,9 @@
 """Main text of web pages by removal of each site's template.
 
-Every container element is hashed with all that it holds, and Spark counts on how
-many pages of a host each hash occurs. What recurs on many pages is the site's
-template and is deleted from all of them. Elements that name themselves menus,
+Every container element is hashed with all that it holds, and Spark counts with how
+many different contents of a host each hash occurs. What recurs around a fair share
+of them is the site's template and is deleted from all pages. Copies of a page count
+once, and nothing inside an article is template. Elements that name themselves menus,
 adverts, comments and the like go too, since their content may differ by page.
 """
 
@@ -18,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltgrid.llm.common import read_table
+from voltgrid.llm.common import read_table, stored
 
 MIN_PAGES = 5
+MIN_SHARE = 0.1
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+))(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -103,12 +105,6 @@ def digest(root: Element) -> list[Element]:
     return elements
 
 
-def template_candidates(html: str) -> list[int]:
-    """Hashes of the containers that may belong to the template: those with less than half of the page's text."""
-    elements = digest(parse(html))
-    return sorted({e.digest for e in elements if e.tag in _CONTAINERS and 0 < e.size * 2 < elements[0].size})
-
-
 def _is_page_part(element: Element, in_content: bool) -> bool:
     if element.tag in _PAGE_PARTS or (element.tag == "header" and not in_content):
         return True
@@ -144,29 +140,51 @@ def _blocks(root: Element, in_content: bool) -> list[str]:
     return blocks
 
 
-def main_text(html: str, template: set[int] = frozenset()) -> str:
-    """Blocks of the article joined by line feeds, without the elements whose hash is in ``template``.
-
-    The article is the ``article`` element with the most text, else ``main``, else the page.
-    """
-    root = parse(html)
-    elements = digest(root)
+def _main_blocks(root: Element, elements: list[Element], template: set[int]) -> list[str]:
     whole = root.size
-    for element in elements:
-        element.children = [c for c in element.children if not (isinstance(c, Element) and c.digest in template and c.tag in _CONTAINERS and c.size * 2 < whole)]
+
+    def recurs(element: Element) -> bool:
+        return element.digest in template and element.tag in _CONTAINERS and element.size * 2 < whole
+
+    left: list[tuple[Element, bool]] = [(root, False)] if template else []
+    for element, in_content in left:
+        in_content = in_content or element.tag in ("article", "main")
+        if not in_content:
+            element.children = [c for c in element.children if not (isinstance(c, Element) and recurs(c))]
+        left.extend((c, in_content) for c in element.children if isinstance(c, Element))
     kept: list[tuple[Element, bool]] = [(root, False)]
     for element, part in kept:
-        kept.extend((c, part or _is_page_part(c, True)) for c in element.children if isinstance(c, Element))
+        kept.extend((c, part or _is_page_part(c, True) or recurs(c)) for c in element.children if isinstance(c, Element))
     for wanted in (lambda e: e.tag == "article", lambda e: e.tag == "main" or "main" in e.names.split()):
         found = [_blocks(e, True) for e, part in kept if not part and wanted(e)]
         if best := max(found, key=lambda b: sum(map(len, b)), default=[]):
-            return "\n".join(best)
-    return "\n".join(_blocks(root, False))
+            return best
+    return _blocks(root, False)
+
+
+def main_text(html: str, template: set[int] = frozenset()) -> str:
+    """Blocks of the article joined by line feeds.
+
+    The article is the ``article`` element with the most text, else ``main``, else the
+    page. Elements whose hash is in ``template`` are left out where they stand outside
+    ``article`` and ``main`` elements.
+    """
+    root = parse(html)
+    return "\n".join(_main_blocks(root, digest(root), template))
+
+
+def template_candidates(html: str) -> tuple[int, list[int]]:
+    """Hash of the page's main text, and hashes of the containers that may belong to the template: those with less than half of the page's text."""
+    root = parse(html)
+    elements = digest(root)
+    parts = sorted({e.digest for e in elements if e.tag in _CONTAINERS and 0 < e.size * 2 < root.size})
+    return xxhash.xxh3_64_intdigest("\n".join(_main_blocks(root, elements, set()))) - (1 << 63), parts
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+@F.arrow_udf(T.StructType([T.StructField("content", T.LongType()), T.StructField("parts", T.ArrayType(T.LongType()))]))
 def _candidates(pages: pa.Array) -> pa.Array:
-    return pa.array([template_candidates(p.as_py() or "") for p in pages], pa.list_(pa.int64()))
+    found = [template_candidates(p.as_py() or "") for p in pages]
+    return pa.StructArray.from_arrays([pa.array([c for c, _ in found], pa.int64()), pa.array([p for _, p in found], pa.list_(pa.int64()))], ["content", "parts"])
 
 
 @F.arrow_udf(T.StringType())
@@ -179,17 +197,23 @@ def host(url: Column) -> Column:
     return F.regexp_replace(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), r"^www\.", "")
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                 min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Main text of every page: the id, the url and ``text``, empty if there is none.
 
-    A container that recurs on ``min_pages`` pages of a host goes from all of them,
-    unless it holds half of a page's text: articles may have copies too. Null and
-    empty pages give an empty text. Pages without a host count as one site. Repeated
-    rows and ids each keep their row. Other columns are ignored.
+    A container goes from all pages of a host if it recurs around ``min_pages``
+    different main texts and around ``min_share`` of all that the host has, unless
+    it holds half of a page's text or stands inside an article. Null and empty pages
+    give an empty text. Pages without a host count as one site. Repeated rows and
+    ids each keep their row. Other columns are ignored.
     """
     named = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    parts = named.select(F.xxhash64("id", "url").alias("page"), host(F.col("url")).alias("host"), F.explode(_candidates("html")).alias("part"))
-    template = parts.groupBy("host", "part").count().filter(F.col("count") >= min_pages).select("host", "part")
+    seen = stored(named.select(F.xxhash64("id", "url").alias("page"), host(F.col("url")).alias("host"), _candidates("html").alias("found"))
+                  .select("page", "host", "found.content", "found.parts"), "page-parts")
+    parts = seen.select("page", "host", "content", F.explode("parts").alias("part"))
+    sizes = seen.groupBy("host").agg(F.count_distinct("content").alias("contents"))
+    template = (parts.groupBy("host", "part").agg(F.count_distinct("content").alias("n")).filter(F.col("n") >= min_pages)
+                .join(sizes, "host").filter(F.col("n") >= F.col("contents") * min_share).select("host", "part"))
     hits = parts.join(template, ["host", "part"]).groupBy("page").agg(F.collect_set("part").alias("template"))
     joined = named.withColumn("page", F.xxhash64("id", "url")).join(hits, "page", "left")
     return joined.select(F.col("id").alias(id_col), F.col("url").alias(url_col), _extracted("html", "template").alias("text"))
