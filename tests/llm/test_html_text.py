@@ -18,6 +18,20 @@ def test_main_text(html, text):
     assert html_text.main_text(html or "") == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='content-sidebar-wrap'><p>story</p></div><p>end</p>", "story\nend"), ("<div class=has-sidebar><article>story</article></div>", "story"),
+    ("<p>intro</p><div class='elementor-widget-text-editor'>story</div>", "intro\nstory"),
+    ("<div class=widget><main>story</main></div><p>a longer text beside it</p>", "story"),
+    ("<div class=widget><article>the whole story</article></div><p>other words beside it</p>", "the whole story"),
+    ("<div class=sidebar><p>most of the text of this page</p></div><p>end</p>", "most of the text of this page\nend"),
+    ("<div class=sidebar><article>teaser</article></div><p>a story that stands in no article element</p>", "a story that stands in no article element"),
+    ("<p>story</p><div class='comments-area'><article>a comment longer than the story</article></div>", "story"),
+    ("<p>a story</p><div class='site-footer'>foot</div><div id=ad-300x250>buy</div>", "a story"),
+])
+def test_names_of_parts(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_deep_and_long_pages():
     assert html_text.main_text("<div>" * 20_000 + "deep" + "</div>" * 20_000) == "deep"
     assert len(html_text.main_text("<p>" + "word " * 200_000)) == 999_999

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -34,6 +35,11 @@ _PAGE_PARTS = frozenset("head nav footer aside form menu dialog button select sv
 _PART_NAMES = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo related
     search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+_COMMENT_NAMES = frozenset("comment comments disqus".split())
+_CONSENT_NAMES = frozenset("consent cookie cookies gdpr".split())
+# Words that may stand beside a part's name without changing what it means, as in "site-footer" or "comment-list".
+_COMPANIONS = frozenset("""area article bar block bottom box button buttons center container entry fixed form global google header icons inner item items left links list
+    main message mobile overlay page panel post posts primary reader right secondary section site sticky sub top user wrap wrapper""".split())
 # A new element of the key ends open elements of the value.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -44,7 +50,12 @@ class Element:
     names: str = ""
     children: list = field(default_factory=list)
     size: int = 0
+    own: int = 0
     digest: int = 0
+    weight: int = 0
+    article: int = 0
+    holds_main: bool = False
+    named_part: bool = False
 
 
 def parse(html: str) -> Element:
@@ -99,17 +110,53 @@ def digest(root: Element) -> list[Element]:
         parts = [element.tag, element.names]
         for child in element.children:
             text = str(child.digest) if isinstance(child, Element) else " ".join(child.split())
-            element.size += child.size if isinstance(child, Element) else len(text)
+            if isinstance(child, Element):
+                element.size += child.size
+            else:
+                element.own += len(text)
             parts.append(text)
+        element.size += element.own
         element.digest = xxhash.xxh3_64_intdigest("\x00".join(parts)) - (1 << 63)
     return elements
 
 
+@lru_cache(1 << 14)
+def _part_names(names: str) -> frozenset[str]:
+    """The part names among an element's names; a compound counts if all its words are part names or their companions."""
+    found: set[str] = set()
+    for name in names.split():
+        words = {w for w in re.split("[-_]+", name) if w and not w[0].isdigit()}
+        if words <= _PART_NAMES | _COMPANIONS:
+            found |= words & _PART_NAMES
+    return frozenset(found)
+
+
+def _weigh(elements: list[Element]) -> None:
+    """Sets every element's characters outside page parts, comments and consent notices, and those of its longest article."""
+    for element in reversed(elements):
+        inner = [c for c in element.children if isinstance(c, Element)]
+        element.holds_main = element.tag == "main" or any(c.holds_main for c in inner)
+        names = _part_names(element.names)
+        if element.tag in _PAGE_PARTS or element.tag == "header" or names & _COMMENT_NAMES:
+            continue
+        element.article = max((c.article for c in inner), default=0)
+        element.weight = element.article if names & _CONSENT_NAMES else element.own + sum(c.weight for c in inner)
+        if element.tag == "article":
+            element.article = element.weight
+
+
+def _is_named_part(element: Element, whole: int, in_article: bool) -> bool:
+    """True for elements named as a page part, unless they hold the main element, the article or most of the page's text.
+
+    An article of less than a quarter of the text is a teaser, and one inside another a comment.
+    """
+    if element.tag in ("body", "html", "article", "main") or element.holds_main or not _part_names(element.names):
+        return False
+    return element.weight * 2 <= whole and (in_article or element.article * 4 <= whole)
+
+
 def _is_page_part(element: Element, in_content: bool) -> bool:
-    if element.tag in _PAGE_PARTS or (element.tag == "header" and not in_content):
-        return True
-    return element.tag not in ("body", "html", "article", "main") and any(
-        name in _PART_NAMES or not _PART_NAMES.isdisjoint(re.split("[-_]", name)) for name in element.names.split())
+    return element.tag in _PAGE_PARTS or (element.tag == "header" and not in_content) or element.named_part
 
 
 def _blocks(root: Element, in_content: bool) -> list[str]:
@@ -152,11 +199,16 @@ def _main_blocks(root: Element, elements: list[Element], template: set[int]) ->
         if not in_content:
             element.children = [c for c in element.children if not (isinstance(c, Element) and recurs(c))]
         left.extend((c, in_content) for c in element.children if isinstance(c, Element))
-    kept: list[tuple[Element, bool]] = [(root, False)]
-    for element, part in kept:
-        kept.extend((c, part or _is_page_part(c, True) or recurs(c)) for c in element.children if isinstance(c, Element))
+    _weigh([e for e, _ in left] or elements)
+    kept: list[tuple[Element, bool, bool]] = [(root, False, False)]
+    for element, part, in_article in kept:
+        in_article = in_article or element.tag == "article"
+        for child in element.children:
+            if isinstance(child, Element):
+                child.named_part = _is_named_part(child, root.weight, in_article)
+                kept.append((child, part or _is_page_part(child, True) or recurs(child), in_article))
     for wanted in (lambda e: e.tag == "article", lambda e: e.tag == "main" or "main" in e.names.split()):
-        found = [_blocks(e, True) for e, part in kept if not part and wanted(e)]
+        found = [_blocks(e, True) for e, part, _ in kept if not part and wanted(e)]
         if best := max(found, key=lambda b: sum(map(len, b)), default=[]):
             return best
     return _blocks(root, False)
