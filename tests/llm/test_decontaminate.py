@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 
@@ -22,11 +23,11 @@ def corpus():
     rng = random.Random(11)
     vocabulary = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "é") for b in ("ra", "so", "ti", "ve", "zu")]
     line = lambda n: [rng.choice(vocabulary) for _ in range(n)]
-    items = [(i, " ".join(line(rng.choice([5, 7, 9, 10, 12, 30, 60])))) for i in range(25)]
+    items = [(i, " ".join(line(i + 5 if i < 20 else 60))) for i in range(25)]
     texts = [None, "", "Kara. " * 2_000]
     for _, passage in items * 3:
         words = passage.split()
-        for k in rng.sample(range(len(words)), rng.choice([0, 0, len(words) // 12, len(words) // 3])):
+        for k in rng.sample(range(len(words)), rng.choice([0, len(words) // 5, len(words) // 5, len(words) // 3])):
             words[k] = "changed"
         cut = rng.choice([len(words), len(words), len(words) // 2])
         texts.append(" ".join(line(rng.randrange(50))) + "\n" + ", ".join(words[:cut]).upper() + "! " + " ".join(line(rng.randrange(50))))
@@ -44,12 +45,21 @@ def test_finds_what_plain_alignment_finds(spark):
         for i, text in enumerate(texts):
             for item, passage in items:
                 share = plain_overlap(passage, text)
-                if share == 1 or (share >= 0.9 and len(passage.split()) >= 12):
+                if share >= decontaminate.MIN_OVERLAP:
                     assert got[i, item] >= share
                 elif share < 0.5:
                     assert (i, item) not in got
 
 
+def test_a_mask_misses_every_choice_of_exchanged_words():
+    for n in range(decontaminate.MIN_WORDS, 21):
+        seeds = decontaminate.build_index([(0, " ".join(f"w{i}" for i in range(n)))]).seeds
+        places = [sum(1 << (at + i) for i in seed) for seed in seeds for at in range(n - seed[-1])]
+        for exchanged in combinations(range(n), n // 5):
+            gone = sum(1 << i for i in exchanged)
+            assert any(not place & gone for place in places), (n, exchanged)
+
+
 def test_place_of_a_passage(spark):
     passage = " ".join(f"word{i}" for i in range(24))
     docs = spark.createDataFrame([(1, "zero zero " + passage.replace("word12", "WORD12, extra") + " end")], "doc_id long, text string")

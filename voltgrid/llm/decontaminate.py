@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from voltgrid.llm.common import WordHasher, mix, read_table, text_pieces
 
-MASKS = ("1100101101", "1011000111", "1110011001")
+# Masks by the length of the item; the last serve all longer items. For every choice
+# of a fifth of an item's words, some mask lies on it without touching any of them.
+MASKS = {
+    5: ("1111", "10111", "11011", "11101"),
+    6: ("1111", "110011"),
+    7: ("11111", "1100111", "1110011"),
+    8: ("11111", "11100111"),
+    9: ("111111", "111000111"),
+    10: ("111111", "1111011", "11001111", "110101011", "1100100111"),
+}
 MIN_WORDS = 5
 MIN_OVERLAP = 0.8
 BLOCK_WORDS = 2_000_000
@@ -58,16 +67,16 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes & np.uint64(buckets - 1)).astype(np.int64)
 
 
-def build_index(items: list[tuple[int, str]], masks: tuple[str, ...] = MASKS) -> SeedIndex:
-    """Items shorter than the masks get one seed of their own length that skips nothing."""
+def build_index(items: list[tuple[int, str]]) -> SeedIndex:
+    """Index of the items under the masks of their lengths; masks that no item needs are left out."""
     hasher = WordHasher(bare=True)
     pieces = [hasher.words(d, o)[0] for _, text in items for _, d, o in text_pieces(pa.array([text], pa.string()))]
     sizes = np.array([len(p) for p in pieces], np.int64)
     words, first = np.concatenate(pieces), np.concatenate(([0], np.cumsum(sizes)))
     item = np.repeat(np.arange(len(items)), sizes)
-    span = len(masks[0])
-    seeds = [(tuple(i for i, c in enumerate(m) if c == "1"), sizes >= span) for m in masks]
-    seeds += [(tuple(range(n)), sizes == n) for n in sorted(set(sizes[sizes < span].tolist()))]
+    lengths = np.minimum(sizes, max(MASKS))
+    masks = sorted({m for n in set(lengths.tolist()) for m in MASKS[n]})
+    seeds = [(tuple(i for i, c in enumerate(m) if c == "1"), np.isin(lengths, [n for n, own in MASKS.items() if m in own])) for m in masks]
     hashes, at, filters = [], [], []
     for seed, used in seeds:
         found = seed_hashes(words, seed)
@@ -166,7 +175,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", na
     """``docs`` with an array column ``name`` of the benchmark items each text holds.
 
     An item counts as found where at least ``min_overlap`` of its words stand in
-    order in the text, exchanged, added or missing words included. Entries give
+    order in the text. Every item of which at most a fifth of the words were
+    exchanged is found; where words were added or left out, the parts beside them
+    are put together if each is long enough to be found by itself. Entries give
     item_id, overlap and the first and last matching word of the text, counted
     from 0. Words are runs of letters and digits without case.
 
