@@ -5,8 +5,8 @@ stage before it kept. All but the last return the columns of ``docs``; the last
 returns the batch of each document. Between stages the documents are written to
 the shared folder, so a lost executor repeats one stage at most.
 
-Every row of ``docs`` has an id of its own; other columns may hold nulls and
-further columns stay as they are.
+Every row of ``docs`` has an id of its own or none; other columns may hold nulls
+too, and further columns stay as they are.
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every near-duplicate group."""
+    """Keeps the document with the smallest id of every near-duplicate group, and all documents without an id."""
     groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return kept.unionByName(docs.filter("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -28,3 +28,13 @@ def test_a_clean_corpus_stays_whole(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, "a b c d e f g h i j k")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 20
+
+
+def test_documents_without_an_id_stay(spark, tmp_path):
+    """Made-up clean documents, two of them without an id."""
+    rows = [(i if i > 1 else None, " ".join(f"w{i * 31 + k * k}" for k in range(60))) for i in range(8)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, "a b c d e f g h i j k")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    batches = corpus_pipeline.run(spark, str(tmp_path))
+    assert batches.count() == 8 and batches.filter("doc_id is null").count() == 2
