@@ -17,6 +17,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +32,15 @@ WORD_END = "</w>"
 STEP_BYTES = 2048
 SLICE_CHARS = 1_000_000
 KNOWN_WORDS = 300_000
-KNOWN_CHARS = 64
+SHORT_WORD = 64
 
 # Contractions, words, single digits and runs of marks; white space only separates.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # The same split by the faster standard library, right for texts of common characters only.
-_COMMON = re.compile(r"[\t-\r -~À-ʯЀ-ҁ‐-‧]*+")
+_COMMON = re.compile(r"[\t-\r -~\u00c0-\u02af\u0400-\u0481\u2010-\u2027]*+")
 _COMMON_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[^\W\d_]++|\d|(?:[^\s\w]|_)++")
 _CUT = re.compile(r"[ \n]")
+_NONE = 1 << 62
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,6 +98,22 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 def merged(symbols: list[int], merges: dict[int, int]) -> list[int]:
     """Joins neighbours in order of rank, from the left among equals, until no merge fits."""
+    if len(symbols) > SHORT_WORD:
+        return _merged_long(symbols, merges)
+    fits = [merges.get(a << 16 | b, _NONE) for a, b in pairwise(symbols)]
+    while fits and (best := min(fits)) < _NONE:
+        i = fits.index(best)
+        symbols[i:i + 2] = [best & 0xFFFF]
+        del fits[i]
+        if i:
+            fits[i - 1] = merges.get(symbols[i - 1] << 16 | symbols[i], _NONE)
+        if i < len(fits):
+            fits[i] = merges.get(symbols[i] << 16 | symbols[i + 1], _NONE)
+    return symbols
+
+
+def _merged_long(symbols: list[int], merges: dict[int, int]) -> list[int]:
+    """The same by a heap of all fitting merges."""
     n = len(symbols)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     heap = [(merges[code], i, code) for i in range(n - 1) if (code := symbols[i] << 16 | symbols[i + 1]) in merges]
@@ -123,7 +141,7 @@ def word_tokens(word: str, vocabulary: Vocabulary, step: int = STEP_BYTES) -> It
         final = int(np.searchsorted(ends, step, side="right"))
         yield ids[:final]
         at += int(ends[final - 1])
-    yield merged([*(vocabulary.letters[b] for b in data[at:-1]), vocabulary.last[data[-1]]], vocabulary.merges)
+    yield merged([*map(vocabulary.letters.__getitem__, data[at:-1]), vocabulary.last[data[-1]]], vocabulary.merges)
 
 
 def split_words(text: str) -> list[str]:
@@ -137,10 +155,11 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary, self._known = vocabulary, {}
+        self._ids = [i.to_bytes(4, "little") for i in range(len(vocabulary.tokens))]
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
 
     def _word(self, word: str) -> bytes:
-        return b"".join(np.array(ids, "<u4").tobytes() for ids in word_tokens(word, self._vocabulary))
+        return b"".join([b"".join(map(self._ids.__getitem__, ids)) for ids in word_tokens(word, self._vocabulary)])
 
     def _slices(self, text: str) -> Iterator[str]:
         """Parts of about a million characters that begin with white space, so no word is cut."""
@@ -156,17 +175,18 @@ class Encoder:
         """Runs of little-endian 32-bit ids; special tokens written out in the text become their own ids."""
         for i, part in enumerate(self._special.split(text) if self._special else [text]):
             if i % 2:
-                yield np.array([self._vocabulary.special[part]], "<u4").tobytes()
+                yield self._ids[self._vocabulary.special[part]]
                 continue
             for piece in self._slices(part):
                 words = split_words(piece)
                 if len(self._known) > KNOWN_WORDS:
                     self._known = {}
-                known = self._known
-                for word in set(words).difference(known):
-                    if len(word) <= KNOWN_CHARS:
-                        known[word] = self._word(word)
-                yield b"".join([known[w] if w in known else self._word(w) for w in words])
+                new = list(set(words).difference(self._known))
+                self._known.update(zip(new, map(self._word, new)))
+                yield b"".join(map(self._known.__getitem__, words))
+                for word in new:
+                    if len(word) > SHORT_WORD:
+                        del self._known[word]
 
 
 class Decoder:
