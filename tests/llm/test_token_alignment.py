@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from voltgrid.llm import common
 from voltgrid.llm import token_alignment as ta
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -71,7 +72,7 @@ TEXTS = [None, "", " ", "  two  spaces ", "a\r\nb);\r\n\r\n x", "<s> <|endoftext
 @pytest.mark.parametrize("frequent", [0, 12, 10_000])
 def test_rows_equal_plain_comparison(spark, frequent, monkeypatch):
     monkeypatch.setattr(ta, "KNOWN_CHUNKS", 5)
-    monkeypatch.setattr(ta, "BATCH_CHARS", 30)
+    monkeypatch.setattr(common, "BATCH_CHARS", 30)
     docs = spark.createDataFrame([(i % 12, t, "clash", 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, groups string, a int").repartition(3)
     shared = ta.broadcast_vocabularies(spark)
     counts = ta.count_pairs(docs, shared, frequent=frequent)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from voltgrid.session import checkpoint_root, new_work_dir
 
 PIECE_BYTES = 4_000_000
+BATCH_CHARS = 1_000_000
 
 # An odd multiplier has an inverse modulo 2^64, which makes word hashes position-free.
 _BASE = 0x9E3779B97F4A7C15
@@ -72,6 +73,20 @@ def text_pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int
         row = last
 
 
+def text_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of rows with about a million characters, and their texts; nulls read as empty texts."""
+    for batch in batches:
+        start, texts, chars = 0, [], 0
+        for i, text in enumerate(batch.column(column)):
+            texts.append(text.as_py() or "")
+            chars += len(texts[-1])
+            if chars > BATCH_CHARS:
+                yield batch.slice(start, i + 1 - start), texts
+                start, texts, chars = i + 1, [], 0
+        if texts:
+            yield batch.slice(start), texts
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     if n:

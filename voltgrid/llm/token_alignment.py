@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from voltgrid.llm.common import read_table, stored
+from voltgrid.llm.common import read_table, stored, text_batches
 
 VOCABULARY_A, VOCABULARY_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 FREQUENT_PAIRS = 500_000
 KNOWN_CHUNKS = 300_000
 KNOWN_CHARS = 20_000_000
-BATCH_CHARS = 1_000_000
 SEGMENT_CHARS = 10_000
 
 # Split pattern of byte-level vocabularies: contractions, words, numbers, marks, white space.
@@ -173,20 +172,6 @@ class _Known:
         return len(self.number) > KNOWN_CHUNKS or self.chars > KNOWN_CHARS
 
 
-def _text_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of rows with about a million characters, and their texts."""
-    for batch in batches:
-        start, texts, chars = 0, [], 0
-        for i, text in enumerate(batch.column(column)):
-            texts.append(text.as_py() or "")
-            chars += len(texts[-1])
-            if chars > BATCH_CHARS:
-                yield batch.slice(start, i + 1 - start), texts
-                start, texts, chars = i + 1, [], 0
-        if texts:
-            yield batch.slice(start), texts
-
-
 def _per_text(values: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Sums of the rows of ``values`` for runs of the given lengths."""
     total = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, axis=0)])
@@ -216,7 +201,7 @@ def _link_counter(shared):
             b = pa.concat_arrays([pa.nulls(len(ids), pa.int32()), pa.array((pair & 0xFFFFFFFF).astype(np.int32))])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([ids, pair >> 32]).astype(np.int32)), b, pa.array(np.concatenate([regular[ids], n]))], ["a", "b", "n"])
 
-        for _, texts in _text_batches(batches, 0):
+        for _, texts in text_batches(batches, 0):
             numbers, n, new = known.add(texts)
             if new:
                 links, bad = aligner.align(new)
@@ -300,7 +285,7 @@ def _text_aligner(shared, prices):
             np.add.at(total, links.chunk, count)
             return np.column_stack([links.sizes, np.bincount(links.chunk, (count > 0) & (count == best[links.b]), len(total)).astype(np.int64), total])
 
-        for batch, texts in _text_batches(batches, 1):
+        for batch, texts in text_batches(batches, 1):
             numbers, n, new = known.add(texts)
             if new:
                 links, bad = aligner.align(new, written=True)

@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.llm.common import read_table
+from voltgrid.llm.common import read_table, text_batches
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -250,6 +250,22 @@ def decoded(ids: Column, vocabulary, spelled: bool = False) -> Column:
     return decode(ids)
 
 
+def recoded(docs: DataFrame, vocabulary, spelled: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every text's ``ids`` and what they decode to as ``decoded``, one row each, with its id.
+
+    Works like :func:`encoded` and :func:`decoded` together, in one worker and few texts at a time.
+    """
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = _encoder(vocabulary.value), Decoder(vocabulary.value, spelled)
+        for batch, texts in text_batches(batches, 1):
+            ids = [b"".join(encoder.encode(t)) for t in texts]
+            back = [decoder.feed(i, final=True) for i in ids]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(back, pa.string())], [id_col, "ids", "decoded"])
+
+    rows = docs.select(id_col, F.col(text_col).alias("text"))
+    return rows.mapInArrow(recode, f"{id_col} {dict(rows.dtypes)[id_col]}, ids binary, decoded string")
+
+
 def broadcast_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None):
     """The vocabulary file's content, from ``tokenizer_dir`` or the folder that TOKENIZER_DIR names."""
     return spark.sparkContext.broadcast(load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)))
@@ -257,7 +273,5 @@ def broadcast_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None):
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the tokens they stand for."""
-    vocabulary = broadcast_vocabulary(spark)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", encoded(F.col("text"), vocabulary).alias("ids"))
-    both = ids.select("doc_id", "ids", decoded(F.col("ids"), vocabulary, spelled=True).alias("decoded"))
+    both = recoded(read_table(spark, data_dir, "documents"), broadcast_vocabulary(spark), spelled=True)
     return both.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
