@@ -90,20 +90,28 @@ def test_bus_ingestion_stream_restart_writes_nothing_twice(spark, data_root, wor
     assert all(r.bad >= health[r.topic].n_bad for r in counts)
 
 
-def test_pricing_stream_equals_batch_prices(spark, data_root, work):
-    from voltgrid.streaming.pricing_stream import pricing_stream
-    folder = os.path.join(data_root, "sf0.001")
+def test_pricing_stream_equals_batch_prices_for_all_zones_across_restarts(spark, data_root, work):
+    from voltgrid.sources import bus
+    from voltgrid.streaming import pricing_stream as service
+    folder, run = os.path.join(data_root, "sf0.01"), os.path.join(work, "run")
     src = _split_copy(folder, "commands", os.path.join(work, "data"), 3, ["ts"])
-    pd.read_parquet(os.path.join(folder, "stations.parquet")).to_parquet(os.path.join(src, "stations.parquet"), index=False)
-    got = {(r.station_id, r.tick): r for r in pricing_stream(spark, src, os.path.join(work, "run"), max_files=1).collect()}
-    want = {(r.station_id, r.tick): r for r in pricing_jobs.pricing_series_job(spark, folder).collect()}
-    zones = {r.zone_id for r in got.values()}
-    want = {k: v for k, v in want.items() if v.zone_id in zones}
-    assert got.keys() == want.keys()
-    for k, w in want.items():
-        g = got[k]
-        assert (g.active_chargers, g.price_state, g.compound_boost) == (w.active_chargers, w.price_state, w.compound_boost)
-        assert g.current_price == pytest.approx(w.current_price, abs=1e-4)
+    stations = pd.read_parquet(os.path.join(folder, "stations.parquet"))
+    idle = stations.head(2).assign(station_id=["idle_1", "idle_2"], zone_id=77)
+    pd.concat([stations, idle]).to_parquet(os.path.join(src, "stations.parquet"), index=False)
+    last = os.path.join(src, "commands.parquet", "part-0002.parquet")
+    late = pd.read_parquet(last)
+    late.head(0).to_parquet(last, index=False)
+    service.run_pricing(spark, src, run, max_files=1)
+    late.to_parquet(os.path.join(src, "commands.parquet", "part-0003.parquet"), index=False)
+    prices = service.pricing_stream(spark, src, run, max_files=1)
+    want = pricing_jobs.pricing_series_job(spark, src).select(*prices.columns)
+    assert prices.count() == want.count() == (len(stations) + 2) * 192
+    assert prices.exceptAll(want).count() == 0
+    messages = spark.read.json(os.path.join(run, "messages"))
+    raw = messages.select(F.lit(bus.PRICE_TOPIC).alias("topic"), F.lit(0).alias("kpartition"), F.monotonically_increasing_id().alias("koffset"),
+                          F.lit(None).cast("timestamp").alias("kts"), F.col("key").alias("kkey"), "value")
+    read = bus.price_rows(raw, spark.read.parquet(os.path.join(src, "stations.parquet"))).select("station_id", "zone_id", "tick", "current_price")
+    assert read.count() == want.count() and read.exceptAll(want.select(*read.columns)).count() == 0
 
 
 def test_command_log_dedup_stream_restart(spark, data_root, work):

@@ -1,129 +1,198 @@
-"""The pricing service as a stateful stream over the command log.
-
-State is kept per zone in the streaming checkpoint: the set of charging cars
-of every station and the hourly observation and peak counters. Commands are
-applied in time order; when a command of a later tick arrives, every tick
-before it is closed, priced and counted into the hourly profile. The open tick
-is priced provisionally on every batch, and the sink keeps the latest row per
-(station, tick), so the final table holds one settled price per station and
-tick. A restart resumes from the checkpointed state and offsets.
+"""The pricing service as a stream: commands in, station prices and price messages out.
+
+Each zone keeps in the stream's state which cars charge at its stations, how often each
+hour of the day was busy, and the commands of ticks that are still open. A timer closes
+a tick once event time has passed it, whether or not a command came: its commands are
+applied in order of time, every station of the zone is priced, and the tick enters the
+hourly profile. Time advances with the commands, or with records on a clock stream where
+no command arrives. A restart goes on from the checkpoint with the same prices.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.functions.columns import tick_of
+from voltgrid.operators.status import PRICE_TYPE
+from voltgrid.operators.pricing import TICKS
+from voltgrid.sources.sinks import bus_records, write_records
 from voltgrid.streaming.queries import file_stream
-from voltgrid.streaming.sinks import read_latest, run_available
 
 PRICE_SCHEMA = (
     "station_id string, zone_id bigint, tick bigint, active_chargers int, price_state string, "
     "instant_price double, hist_price double, peak_freq double, compound_boost boolean, current_price double"
 )
-STATE_SCHEMA = "state string"
-
-
-def _pricer(cfg: FleetConfig):
-    """The per-zone state function; a closure over plain values so workers need only pandas."""
-    lo, mid = cfg.tier_bounds
-    m0, m1, m2 = cfg.tier_multipliers
-    s0, s1, s2 = cfg.tier_states
-    w_i, w_h, min_hist = cfg.instant_weight, cfg.historic_weight, cfg.min_history
-    boost_k, boost_f = cfg.peak_boost, cfg.peak_boost_freq
-    base_k, slope = cfg.learned_base, cfg.learned_slope
-    per_day = cfg.slots_per_day
-
-    def rnd(x, places):
-        scale = 10.0 ** places
-        return math.floor(x * scale + 0.5) / scale
-
-    def price_tick(stations, zone, tick, sets, hist, settle):
-        rows = []
-        hour = (tick % per_day) // 4
-        for _, sid, cap, base in stations:
-            active = len(sets.get(sid, ()))
-            ratio = active / max(cap, 1)
-            mult, state = (m0, s0) if ratio <= lo else (m1, s1) if ratio <= mid else (m2, s2)
-            instant = base * mult
-            n, k = hist.get(sid, {}).get(str(hour), (0, 0))
-            freq = k / n if n >= min_hist else None
-            learned = base * (base_k + slope * freq) if freq is not None else instant
-            boost = state == s2 and freq is not None and freq >= boost_f
-            price = w_i * instant + w_h * learned
-            if boost:
-                price *= boost_k
-            rows.append((sid, zone, tick, active, state, rnd(instant, 4), rnd(learned, 4),
-                         None if freq is None else rnd(freq, 3), boost, rnd(price, 4)))
-            if settle:
-                c = hist.setdefault(sid, {}).setdefault(str(hour), [0, 0])
-                c[0] += 1
-                c[1] += state == s2
-        return rows
-
-    def fn(key, batches, state):
-        zone = int(key[0])
-        if state.exists:
-            saved = json.loads(state.get[0])
-            sets = {s: set(c) for s, c in saved["sets"].items()}
-            hist, open_tick = saved["hist"], saved["open"]
-        else:
-            sets, hist, open_tick = {}, {}, 0
-        pdf = pd.concat(list(batches), ignore_index=True)
-        stations = [tuple(s.values()) for s in pdf["roster"].iloc[0]]
-        out = []
-        for r in pdf.sort_values(["ts", "action"], kind="stable").itertuples(index=False):
-            t = max(int(r.tick), 0)
-            while t > open_tick:
-                out += price_tick(stations, zone, open_tick, sets, hist, True)
-                open_tick += 1
-            if r.action == "START_CHARGING" and isinstance(r.station_id, str):
-                sets.setdefault(r.station_id, set()).add(r.car_id)
-            elif r.action == "STOP_CHARGING":
-                for cars in sets.values():
-                    cars.discard(r.car_id)
-        out += price_tick(stations, zone, open_tick, sets, hist, False)
-        state.update((json.dumps({"sets": {s: sorted(c) for s, c in sets.items()}, "hist": hist,
-                                  "open": open_tick}),))
-        yield pd.DataFrame(out, columns=["station_id", "zone_id", "tick", "active_chargers", "price_state",
-                                         "instant_price", "hist_price", "peak_freq", "compound_boost",
-                                         "current_price"])
-
-    return fn
-
-
-def station_roster(stations: DataFrame) -> DataFrame:
-    """Per zone its stations in order, each with capacity and base price."""
-    one = F.struct("station_ord", "station_id", "capacity", "base_price")
-    return stations.groupBy("zone_id").agg(F.array_sort(F.collect_list(one)).alias("roster"))
-
-
-def price_updates(commands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Streaming price rows per station and tick, keyed by zone (update mode).
-
-    Every command brings along the stations of its zone, so the state function
-    needs nothing from the driver.
+PRICE_COLUMNS = [c.split()[0] for c in PRICE_SCHEMA.split(", ")]
+COMMAND_SCHEMA = "zone_id bigint, car_id string, action string, station_id string, ts timestamp"
+LATE = "1 hour"
+_STORE, _ROCKS = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _rounded(x: float, places: int) -> float:
+    scale = 10.0 ** places
+    return math.floor(x * scale + 0.5) / scale
+
+
+def station_price(active: int, capacity: int, base: float, seen: int, peaks: int, cfg: FleetConfig) -> tuple:
+    """State, instant and learned price, peak frequency, boost and blended price of a station from its occupancy and the same hour's history."""
+    ratio = active / max(capacity, 1)
+    level = sum(ratio > bound for bound in cfg.tier_bounds)
+    state, instant = cfg.tier_states[level], base * cfg.tier_multipliers[level]
+    freq = peaks / seen if seen >= cfg.min_history else None
+    learned = instant if freq is None else base * (cfg.learned_base + cfg.learned_slope * freq)
+    boost = state == cfg.tier_states[-1] and freq is not None and freq >= cfg.peak_boost_freq
+    price = (cfg.instant_weight * instant + cfg.historic_weight * learned) * (cfg.peak_boost if boost else 1.0)
+    return state, _rounded(instant, 4), _rounded(learned, 4), None if freq is None else _rounded(freq, 3), boost, _rounded(price, 4)
+
+
+class ZonePricer(StatefulProcessor):
+    """Prices one zone's stations tick by tick."""
+
+    def __init__(self, cfg: FleetConfig) -> None:
+        self._cfg = cfg
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._stations = handle.getMapState("stations", "station_id string", "capacity int, base_price double")
+        self._charging = handle.getMapState("charging", "station_id string", "cars array<string>")
+        self._hours = handle.getMapState("hours", "station_id string, hour int", "seen int, peaks int")
+        self._open = handle.getListState("open_commands", "at bigint, action string, car_id string, station_id string")
+        self._next = handle.getValueState("next_tick", "tick bigint")
+
+    def _end_ms(self, tick: int) -> int:
+        return (self._cfg.epoch_seconds + (tick + 1) * self._cfg.slot_seconds) * 1000
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        for s in initialState.itertuples(index=False):
+            self._stations.updateValue((s.station_id,), (int(s.capacity), float(s.base_price)))
+        if not self._next.exists():
+            self._next.update((0,))
+            self._handle.registerTimer(self._end_ms(0))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if self._next.exists():
+            for pdf in rows:
+                at = pdf["ts"].astype("datetime64[us]").astype("int64").tolist()
+                named = [s if isinstance(s, str) else None for s in pdf["station_id"]]
+                self._open.appendList(list(zip(at, pdf["action"], pdf["car_id"], named)))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        """Closes every tick that event time has passed."""
+        watermark, cfg, tick = timerValues.getCurrentWatermarkInMs(), self._cfg, self._next.get()[0]
+        stations = {k[0]: tuple(v) for k, v in self._stations.iterator()}
+        charging = {k[0]: set(v[0]) for k, v in self._charging.iterator()}
+        hours = {tuple(k): tuple(v) for k, v in self._hours.iterator()}
+        waiting = sorted((tuple(c) for c in self._open.get()), key=lambda c: c[:2])
+        out, done = [], 0
+        while self._end_ms(tick) <= watermark:
+            while done < len(waiting) and waiting[done][0] < self._end_ms(tick) * 1000:
+                _, action, car, station = waiting[done]
+                done += 1
+                if action == "STOP_CHARGING":
+                    for cars in charging.values():
+                        cars.discard(car)
+                elif station in stations:
+                    charging.setdefault(station, set()).add(car)
+            hour = tick % cfg.slots_per_day // 4
+            for station, (capacity, base) in stations.items():
+                active, (seen, peaks) = len(charging.get(station, ())), hours.get((station, hour), (0, 0))
+                priced = station_price(active, capacity, base, seen, peaks, cfg)
+                out.append((station, key[0], tick, active, *priced))
+                hours[station, hour] = (seen + 1, peaks + (priced[0] == cfg.tier_states[-1]))
+            tick += 1
+        for station, cars in charging.items():
+            self._charging.updateValue((station,), (sorted(cars),))
+        for place, counts in hours.items():
+            self._hours.updateValue(place, counts)
+        self._open.clear()
+        if done < len(waiting):
+            self._open.put(waiting[done:])
+        self._next.update((tick,))
+        self._handle.registerTimer(self._end_ms(tick))
+        yield pd.DataFrame(out, columns=PRICE_COLUMNS)
+
+    def close(self) -> None:
+        pass
+
+
+def price_updates(commands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT, late: str = LATE) -> DataFrame:
+    """A stream of prices: one row per station and closed tick, idle stations and zones included.
+
+    ``commands`` has the columns of ``COMMAND_SCHEMA``; a row without a zone only moves the
+    clock. Commands may come up to ``late`` after later ones. Repeated commands change
+    nothing. The stations of the first run hold for the life of the checkpoint.
+    """
+    roster = stations.select("zone_id", "station_id", "capacity", "base_price").groupBy("zone_id")
+    return commands.withWatermark("ts", late).groupBy("zone_id").transformWithStateInPandas(
+        ZonePricer(cfg), PRICE_SCHEMA, "Append", "EventTime", roster)
+
+
+def price_records(prices: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """One price message per zone and tick as a bus record, with all stations of the zone."""
+    known = prices.join(stations.select("station_id", "station_ord", "capacity", "base_price"), "station_id")
+    entry = F.struct("current_price", "instant_price", "hist_price", "peak_freq", "compound_boost", "price_state", "active_chargers", "capacity", "base_price")
+    messages = known.groupBy("zone_id", "tick").agg(
+        F.min_by("current_price", "station_ord").alias("current_price"), F.sum("active_chargers").cast("int").alias("active_chargers"),
+        F.sum("capacity").cast("int").alias("total_chargers"), F.map_from_entries(F.collect_list(F.struct("station_id", entry))).alias("stations"))
+    timed = messages.select("*", F.lit(PRICE_TYPE).alias("type"), F.pmod("tick", F.lit(cfg.slots_per_day)).cast("int").alias("interval_idx"),
+                            (F.lit(float(cfg.epoch_seconds)) + F.col("tick") * float(cfg.slot_seconds)).alias("timestamp"))
+    return bus_records(timed, "zone_id", ["type", "interval_idx", "timestamp", "current_price", "active_chargers", "total_chargers", "stations"])
+
+
+@contextmanager
+def rocks_state(spark: SparkSession):
+    """Keyed state with timers and maps needs the RocksDB store; the session's own choice comes back afterwards."""
+    before = spark.conf.get(_STORE)
+    spark.conf.set(_STORE, _ROCKS)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STORE, before)
+
+
+def advance_clock(spark: SparkSession, work_dir: str, until_tick: int, cfg: FleetConfig = DEFAULT, late: str = LATE) -> None:
+    """Puts a record on the clock stream that closes all ticks before ``until_tick``."""
+    at = F.timestamp_seconds(F.lit(cfg.epoch_seconds + until_tick * cfg.slot_seconds)) + F.expr(f"INTERVAL {late}")
+    blank = spark.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in (f.split() for f in COMMAND_SCHEMA.split(", ")[:-1])], at.alias("ts"))
+    blank.write.mode("append").parquet(os.path.join(work_dir, "clock"))
+
+
+def run_pricing(spark: SparkSession, data_dir: str, work_dir: str, cfg: FleetConfig = DEFAULT, max_files: int | None = None) -> None:
+    """Prices the ticks that the command files present now, and the clock, have closed.
+
+    Writes station prices below ``prices`` and the messages below ``messages``, in a folder
+    of its own for every batch.
     """
-    c = (commands.filter(F.col("action").isin("START_CHARGING", "STOP_CHARGING"))
-         .withWatermark("ts", "6 hours").dropDuplicatesWithinWatermark()
-         .select("zone_id", "car_id", "action", "station_id", "ts", tick_of("ts", cfg).alias("tick"))
-         .join(station_roster(stations), "zone_id"))
-    return c.groupBy("zone_id").applyInPandasWithState(
-        _pricer(cfg), PRICE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def pricing_stream(spark: SparkSession, data_dir: str, work_dir: str, cfg: FleetConfig = DEFAULT,
-                   max_files: int | None = None) -> DataFrame:
-    """Run the pricing stream over the command files present now; return the settled prices."""
     stations = spark.read.parquet(os.path.join(data_dir, "stations.parquet"))
-    sink, ckpt = os.path.join(work_dir, "sink"), os.path.join(work_dir, "checkpoint")
-    run_available(price_updates(file_stream(spark, data_dir, "commands", max_files), stations, cfg), sink, ckpt)
-    return read_latest(spark, sink, ["station_id", "tick"])
+    clock = os.path.join(work_dir, "clock")
+    spark.createDataFrame([], COMMAND_SCHEMA).write.mode("ignore").parquet(clock)
+    commands = (file_stream(spark, data_dir, "commands", max_files).filter(F.col("action").isin("START_CHARGING", "STOP_CHARGING"))
+                .select(*[c.split()[0] for c in COMMAND_SCHEMA.split(", ")]))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.write.mode("overwrite").parquet(os.path.join(work_dir, "prices", f"batch={batch_id}"))
+        write_records(price_records(batch, stations, cfg), os.path.join(work_dir, "messages", f"batch={batch_id}"))
+        batch.unpersist()
+
+    with rocks_state(spark):
+        updates = price_updates(commands.unionByName(spark.readStream.schema(COMMAND_SCHEMA).parquet(clock)), stations, cfg)
+        updates.writeStream.foreachBatch(publish).option("checkpointLocation", os.path.join(work_dir, "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+
+
+def pricing_stream(spark: SparkSession, data_dir: str, work_dir: str, cfg: FleetConfig = DEFAULT, max_files: int | None = None,
+                   until_tick: int = TICKS) -> DataFrame:
+    """Runs the pricing service over the command files, closes all ticks before ``until_tick`` and returns the prices."""
+    run_pricing(spark, data_dir, work_dir, cfg, max_files)
+    advance_clock(spark, work_dir, until_tick, cfg)
+    run_pricing(spark, data_dir, work_dir, cfg, max_files)
+    return spark.read.schema(PRICE_SCHEMA).parquet(os.path.join(work_dir, "prices")).select(*PRICE_COLUMNS)
