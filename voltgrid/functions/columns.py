@@ -6,6 +6,8 @@ whole-stage code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ def dbl(value: float) -> Column:
 
 # ---------------------------------------------------------------- geometry
 
+def rounded_half_up(x: float, places: int) -> float:
+    """A plain number rounded as ``round_to`` rounds a column."""
+    scale = 10.0 ** places
+    return math.floor(x * scale + 0.5) / scale if math.isfinite(x) else x
+
+
 def distance_km(x1, y1, x2, y2) -> Column:
     """Planar Euclidean distance in km."""
     dx = col(x1) - col(x2)

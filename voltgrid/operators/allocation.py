@@ -82,7 +82,7 @@ ADMISSION_ORDER = ["priority_class", "soc", "draw", "car_id"]
 ADMIT_SCHEMA = "car_id string, pref_idx int, station_id string"
 
 
-def _admit_fold():
+def admission_pass():
     """Admission in order of class and urgency within one zone; a closure so workers need only pandas."""
     order = ADMISSION_ORDER
 
@@ -123,7 +123,7 @@ def contenders(cands: DataFrame, stations: DataFrame) -> DataFrame:
 def admit_by_zone(cands: DataFrame, stations: DataFrame) -> DataFrame:
     """The station each admitted car wins: one ordered pass per zone over its contenders."""
     st = stations.select("zone_id", "station_id", "capacity")
-    return contenders(cands, stations).groupBy("zone_id").cogroup(st.groupBy("zone_id")).applyInPandas(_admit_fold(), ADMIT_SCHEMA)
+    return contenders(cands, stations).groupBy("zone_id").cogroup(st.groupBy("zone_id")).applyInPandas(admission_pass(), ADMIT_SCHEMA)
 
 
 def charger_admission(cands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.session import new_work_dir
 from voltgrid.streaming import queries
+from voltgrid.streaming.dispatch_stream import dispatch_stream
+from voltgrid.streaming.pricing_stream import pricing_stream
 
 
 def zone_tick_activity_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,5 +30,8 @@ def fleet_metrics_stream_job(spark: SparkSession, data_dir: str, cfg: FleetConfi
 
 
 def dispatch_stream_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    from voltgrid.streaming.dispatch_stream import dispatch_stream
     return dispatch_stream(spark, data_dir, new_work_dir(spark, "dispatch"), cfg)
+
+
+def pricing_stream_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    return pricing_stream(spark, data_dir, new_work_dir(spark, "pricing"), cfg)

@@ -10,10 +10,8 @@ no command arrives. A restart goes on from the checkpoint with the same prices.
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.operators.status import PRICE_TYPE
+from voltgrid.functions.columns import rounded_half_up
 from voltgrid.operators.pricing import TICKS
+from voltgrid.operators.status import PRICE_TYPE
 from voltgrid.sources.sinks import bus_records, write_records
+from voltgrid.streaming.clock import LATE, advance_clock, clock_stream, keyed_state
 from voltgrid.streaming.queries import file_stream
 
 PRICE_SCHEMA = (
@@ -31,14 +31,6 @@ PRICE_SCHEMA = (
     "instant_price double, hist_price double, peak_freq double, compound_boost boolean, current_price double"
 )
 PRICE_COLUMNS = [c.split()[0] for c in PRICE_SCHEMA.split(", ")]
-COMMAND_SCHEMA = "zone_id bigint, car_id string, action string, station_id string, ts timestamp"
-LATE = "1 hour"
-_STORE, _ROCKS = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _rounded(x: float, places: int) -> float:
-    scale = 10.0 ** places
-    return math.floor(x * scale + 0.5) / scale
 
 
 def station_price(active: int, capacity: int, base: float, seen: int, peaks: int, cfg: FleetConfig) -> tuple:
@@ -50,7 +42,7 @@ def station_price(active: int, capacity: int, base: float, seen: int, peaks: int
     learned = instant if freq is None else base * (cfg.learned_base + cfg.learned_slope * freq)
     boost = state == cfg.tier_states[-1] and freq is not None and freq >= cfg.peak_boost_freq
     price = (cfg.instant_weight * instant + cfg.historic_weight * learned) * (cfg.peak_boost if boost else 1.0)
-    return state, _rounded(instant, 4), _rounded(learned, 4), None if freq is None else _rounded(freq, 3), boost, _rounded(price, 4)
+    return state, rounded_half_up(instant, 4), rounded_half_up(learned, 4), None if freq is None else rounded_half_up(freq, 3), boost, rounded_half_up(price, 4)
 
 
 class ZonePricer(StatefulProcessor):
@@ -127,7 +119,7 @@ class ZonePricer(StatefulProcessor):
 def price_updates(commands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT, late: str = LATE) -> DataFrame:
     """A stream of prices: one row per station and closed tick, idle stations and zones included.
 
-    ``commands`` has the columns of ``COMMAND_SCHEMA``; a row without a zone only moves the
+    ``commands`` has zone_id, car_id, action, station_id and ts; a row without a zone only moves the
     clock. Commands may come up to ``late`` after later ones. Repeated commands change
     nothing. The stations of the first run hold for the life of the checkpoint.
     """
@@ -148,24 +140,6 @@ def price_records(prices: DataFrame, stations: DataFrame, cfg: FleetConfig = DEF
     return bus_records(timed, "zone_id", ["type", "interval_idx", "timestamp", "current_price", "active_chargers", "total_chargers", "stations"])
 
 
-@contextmanager
-def rocks_state(spark: SparkSession):
-    """Keyed state with timers and maps needs the RocksDB store; the session's own choice comes back afterwards."""
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ROCKS)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STORE, before)
-
-
-def advance_clock(spark: SparkSession, work_dir: str, until_tick: int, cfg: FleetConfig = DEFAULT, late: str = LATE) -> None:
-    """Puts a record on the clock stream that closes all ticks before ``until_tick``."""
-    at = F.timestamp_seconds(F.lit(cfg.epoch_seconds + until_tick * cfg.slot_seconds)) + F.expr(f"INTERVAL {late}")
-    blank = spark.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in (f.split() for f in COMMAND_SCHEMA.split(", ")[:-1])], at.alias("ts"))
-    blank.write.mode("append").parquet(os.path.join(work_dir, "clock"))
-
-
 def run_pricing(spark: SparkSession, data_dir: str, work_dir: str, cfg: FleetConfig = DEFAULT, max_files: int | None = None) -> None:
     """Prices the ticks that the command files present now, and the clock, have closed.
 
@@ -173,10 +147,8 @@ def run_pricing(spark: SparkSession, data_dir: str, work_dir: str, cfg: FleetCon
     of its own for every batch.
     """
     stations = spark.read.parquet(os.path.join(data_dir, "stations.parquet"))
-    clock = os.path.join(work_dir, "clock")
-    spark.createDataFrame([], COMMAND_SCHEMA).write.mode("ignore").parquet(clock)
     commands = (file_stream(spark, data_dir, "commands", max_files).filter(F.col("action").isin("START_CHARGING", "STOP_CHARGING"))
-                .select(*[c.split()[0] for c in COMMAND_SCHEMA.split(", ")]))
+                .select("zone_id", "car_id", "action", "station_id", "ts"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -184,8 +156,8 @@ def run_pricing(spark: SparkSession, data_dir: str, work_dir: str, cfg: FleetCon
         write_records(price_records(batch, stations, cfg), os.path.join(work_dir, "messages", f"batch={batch_id}"))
         batch.unpersist()
 
-    with rocks_state(spark):
-        updates = price_updates(commands.unionByName(spark.readStream.schema(COMMAND_SCHEMA).parquet(clock)), stations, cfg)
+    with keyed_state(spark):
+        updates = price_updates(commands.unionByName(clock_stream(spark, work_dir), allowMissingColumns=True), stations, cfg)
         updates.writeStream.foreachBatch(publish).option("checkpointLocation", os.path.join(work_dir, "checkpoint")).trigger(availableNow=True).start().awaitTermination()
 
 
