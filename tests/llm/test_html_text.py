@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -83,3 +84,20 @@ def test_recurring_article_text_stays(spark):
 
 def test_empty_table(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("wrapper", ["form", "dialog open", "form class='page-form'"])
+def test_a_page_inside_a_form_keeps_its_text(wrapper):
+    story = "".join(f"<p>Sentence {i} of the story.</p>" for i in range(9))
+    login = "<form>Sign in here <input name=user></form>"
+    for body in (f"<article>{story}</article>", f"<div>{story}</div>"):
+        page = f"<body>{login}<{wrapper}><nav>Home</nav>{body}<button>Save</button></{wrapper.split()[0]}></body>"
+        assert html_text.main_text(page) == "\n".join(f"Sentence {i} of the story." for i in range(9))
+
+
+def test_long_pages_of_open_elements_take_linear_time():
+    start = time.process_time()
+    assert html_text.main_text("<article>" * 9_000 + "text").endswith("text")
+    assert html_text.main_text("<b>x" * 250_000).startswith("xx")
+    assert html_text.main_text("<p>" + "<i>x" * 100_000 + "</u>" * 100_000).startswith("xx")
+    assert time.process_time() - start < 30

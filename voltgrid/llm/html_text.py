@@ -10,6 +10,7 @@ adverts, comments and the like go too, since their content may differ by page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -31,7 +32,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = frozenset("script style noscript template textarea title iframe xmp".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 _CONTAINERS = frozenset("div section ul ol dl nav header footer aside form table figure details menu center".split())
-_PAGE_PARTS = frozenset("head nav footer aside form menu dialog button select svg canvas object audio video".split()) | _RAW
+_PAGE_PARTS = frozenset("head nav footer aside menu button select svg canvas object audio video".split()) | _RAW
+# Page parts too, unless the page stands inside them.
+_WRAPPERS = frozenset(["form", "dialog"])
 _PART_NAMES = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo related
     search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
@@ -61,7 +64,12 @@ class Element:
 def parse(html: str) -> Element:
     """A tree of elements and texts; never fails on broken or cut-off markup."""
     root = Element("html")
-    stack, at = [root], 0
+    stack, at, open_tags = [root], 0, Counter()
+
+    def close(depth: int) -> None:
+        open_tags.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
+
     while at < len(html):
         found = _MARKUP.search(html, at)
         if found is None:
@@ -74,24 +82,24 @@ def parse(html: str) -> Element:
             continue
         tag = found[2].lower()
         if found[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            if open_tags[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         ended = _ENDS.get(tag, ()) if tag in _ENDS else ({"p"} if tag not in _INLINE else ())
-        for i in range(len(stack) - 1, 0, -1):
+        for i in range(len(stack) - 1, 0, -1) if any(open_tags[t] for t in ended) else ():
             if stack[i].tag in ended:
-                del stack[i:]
+                close(i)
                 break
             if stack[i].tag not in _INLINE and stack[i].tag != "p":
                 break
         element = Element(tag, " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(found[3])).lower())
         stack[-1].children.append(element)
         if tag in _RAW:
-            close = re.compile(rf"</{re.escape(tag)}\s*>?", re.I).search(html, at)
-            at = close.end() if close else len(html)
+            end = re.compile(rf"</{re.escape(tag)}\s*>?", re.I).search(html, at)
+            at = end.end() if end else len(html)
         elif tag not in _VOID and not found[3].endswith("/"):
             stack.append(element)
+            open_tags[tag] += 1
     return root
 
 
@@ -146,11 +154,11 @@ def _weigh(elements: list[Element]) -> None:
 
 
 def _is_named_part(element: Element, whole: int, in_article: bool) -> bool:
-    """True for elements named as a page part, unless they hold the main element, the article or most of the page's text.
+    """True for forms, dialogs and elements named as a page part, unless they hold the main element, the article or most of the page's text.
 
     An article of less than a quarter of the text is a teaser, and one inside another a comment.
     """
-    if element.tag in ("body", "html", "article", "main") or element.holds_main or not _part_names(element.names):
+    if element.tag in ("body", "html", "article", "main") or element.holds_main or not (element.tag in _WRAPPERS or _part_names(element.names)):
         return False
     return element.weight * 2 <= whole and (in_article or element.article * 4 <= whole)
 
@@ -207,8 +215,8 @@ def _main_blocks(root: Element, elements: list[Element], template: set[int]) ->
             if isinstance(child, Element):
                 child.named_part = _is_named_part(child, root.weight, in_article)
                 kept.append((child, part or _is_page_part(child, True) or recurs(child), in_article))
-    for wanted in (lambda e: e.tag == "article", lambda e: e.tag == "main" or "main" in e.names.split()):
-        found = [_blocks(e, True) for e, part, _ in kept if not part and wanted(e)]
+    for wanted in (lambda e, inner: e.tag == "article" and not inner, lambda e, _: e.tag == "main" or "main" in e.names.split()):
+        found = [_blocks(e, True) for e, part, inner in kept if not part and wanted(e, inner)]
         if best := max(found, key=lambda b: sum(map(len, b)), default=[]):
             return best
     return _blocks(root, False)
