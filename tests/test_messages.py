@@ -50,3 +50,17 @@ def test_status_of_a_tick_counts_its_agents(spark, folder):
             old = before.get(car)
             assert agent["steps"] == (old.steps if old else 0) + (car in steps)
             assert agent["last_reward"] == steps.get(car, old and old.last_reward)
+
+
+def test_status_records_carry_the_learning_of_their_own_tick(spark, small_dir):
+    learned = {}
+    for r in policy_jobs.agent_stats_by_tick_job(spark, small_dir).collect():
+        learned.setdefault(r.zone_id, {})[r.tick] = (r.steps, r.agent_count, r.epsilon, r.reward_history)
+    seen = 0
+    for row in dispatch_jobs.status_message_build_job(spark, small_dir).collect():
+        stats = json.loads(row.value).get("q_agent_stats")
+        known = [t for t in learned.get(row.zone_id, {}) if t <= row.tick]
+        want = learned[row.zone_id][max(known)] if known else None
+        assert (stats and (stats["steps"], stats["agent_count"], stats["epsilon"], stats["reward_history"])) == want
+        seen += want is not None
+    assert seen > 50

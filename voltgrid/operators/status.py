@@ -7,7 +7,7 @@ stations, so no group grows with the fleet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
@@ -81,9 +81,19 @@ def zone_agent_stats(agents: DataFrame, vehicles: DataFrame, cfg: FleetConfig =
         F.map_from_entries(F.collect_list(F.struct("car_id", per_car))).alias("per_car")).alias("q_agent_stats"))
 
 
+def agent_stats_in_force(ticks: DataFrame, stats: DataFrame) -> DataFrame:
+    """Agent statistics of each (zone_id, tick): those of the latest tick so far in which a car of the zone learned."""
+    known = stats.select("zone_id", "tick", F.struct("epsilon", "steps", "reward_history", "agent_count").alias("known"))
+    so_far = Window.partitionBy("zone_id").orderBy("tick")
+    both = ticks.select("zone_id", "tick", F.lit(True).alias("asked")).join(known, ["zone_id", "tick"], "full_outer")
+    return (both.withColumn("q_agent_stats", F.last("known", ignorenulls=True).over(so_far)).filter("asked")
+            .select("zone_id", "tick", "q_agent_stats"))
+
+
 def status_records(curves: DataFrame, metrics: DataFrame, agents: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Join the parts into one RESERVATION_STATUS JSON record per zone and tick."""
-    j = metrics.join(curves, "zone_id", "left").join(agents, "zone_id", "left")
+    """Join the parts into one RESERVATION_STATUS JSON record per zone and tick; ``agents`` is per zone, or per zone and tick."""
+    keys = [c for c in ("zone_id", "tick") if c in agents.columns]
+    j = metrics.join(curves, "zone_id", "left").join(agents, keys, "left")
     ts = dbl(cfg.epoch_seconds) + F.col("tick").cast("double") * dbl(cfg.slot_seconds)
     rec = F.struct(F.lit(STATUS_TYPE).alias("type"), F.lit("__reservation_status__").alias("car_id"),
                    F.pmod(F.col("tick"), F.lit(cfg.slots_per_day)).cast("int").alias("interval_idx"),

@@ -118,12 +118,12 @@ def price_message_build_job(spark: SparkSession, data_dir: str, cfg: FleetConfig
 
 def status_message_build_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     from voltgrid.operators import reports
-    from voltgrid.operators.status import station_curves, status_records, zone_agent_stats, zone_group_metrics
+    from voltgrid.operators.status import agent_stats_in_force, station_curves, status_records, zone_group_metrics
     stations, res = _t(spark, data_dir, "stations"), _t(spark, data_dir, "reservations")
     d = reports.decisions(_t(spark, data_dir, "commands")).withColumn("tick", tick_of("ts", cfg))
-    agents = zone_agent_stats(policy.agent_state(_t(spark, data_dir, "transitions"), cfg=cfg),
-                              _t(spark, data_dir, "vehicle_state"), cfg)
-    return status_records(station_curves(stations, res, cfg), zone_group_metrics(d, cfg), agents, cfg)
+    metrics = zone_group_metrics(d, cfg)
+    learned = policy.agent_stats_by_tick(_t(spark, data_dir, "transitions"), _t(spark, data_dir, "vehicle_state"), cfg)
+    return status_records(station_curves(stations, res, cfg), metrics, agent_stats_in_force(metrics, learned), cfg)
 
 
 def day_ahead_feasibility_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
