@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
-from voltgrid.functions.columns import valid_id
+from voltgrid.functions.columns import dbl, distance_km, valid_id
 from voltgrid.operators.keyed import asof_latest, latest_per_key
 
 TELEMETRY_COLUMNS = ("car_id", "zone_id", "car_group", "current_soc", "current_battery_kwh", "priority",
@@ -148,6 +148,31 @@ def soc_at_command(starts: DataFrame, telemetry: DataFrame, cfg: FleetConfig = D
                     stale.alias("staleness_s"))
 
 
+def driving_energy_daily(telemetry: DataFrame) -> DataFrame:
+    """Per car and UTC day: distance driven, energy used and charged, and use per km, from one report to the next.
+
+    Rows without an id, position or battery level are left out; of a car's rows with the
+    same time the last to arrive counts. Reports follow each other within the hour first,
+    and each hour's first one follows the last of the hour before it, so a chatty car is
+    spread over its hours.
+    """
+    known = F.col("car_id").rlike(r"\S")
+    for c in ("x", "y", "current_battery_kwh"):
+        known &= F.col(c).isNotNull() & ~F.isnan(c)
+    spot = F.struct("ts", "x", "y", F.col("current_battery_kwh").alias("kwh"))
+    reports = (telemetry.filter(known).groupBy("car_id", "ts").agg(F.max(F.struct("ingest_ts", "current_battery_kwh", "x", "y")).alias("r"))
+               .select("car_id", "ts", "r.x", "r.y", "r.current_battery_kwh").select("car_id", F.floor(F.unix_micros("ts") / 3_600_000_000).alias("hour"), spot.alias("at")))
+    hours = reports.groupBy("car_id", "hour").agg(F.max("at").alias("last"))
+    earlier = hours.select("car_id", "hour", F.lag("last").over(Window.partitionBy("car_id").orderBy("hour")).alias("earlier"))
+    inside = F.lag("at").over(Window.partitionBy("car_id", "hour").orderBy("at"))
+    legs = (reports.withColumn("inside", inside).join(earlier, ["car_id", "hour"]).withColumn("from", F.coalesce("inside", "earlier")).filter("from is not null")
+            .select("car_id", F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("hour") / 24).cast("int")).alias("day"),
+                    distance_km("at.x", "at.y", "from.x", "from.y").alias("km"), (F.col("at.kwh") - F.col("from.kwh")).alias("rise")))
+    total = legs.groupBy("car_id", "day").agg(F.count(F.lit(1)).alias("legs"), F.sum("km").alias("km"), F.sum(F.greatest(-F.col("rise"), dbl(0.0))).alias("used_kwh"),
+                                              F.sum(F.greatest(F.col("rise"), dbl(0.0))).alias("charged_kwh"))
+    return total.withColumn("kwh_per_km", F.when(F.col("km") != 0, F.col("used_kwh") / F.col("km")))
+
+
 # Parts into which the reports of each car are dealt.
 REPORT_SALTS = 16
 

@@ -182,3 +182,8 @@ def command_topic_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The command log as records of the command topic, from which its readers can rebuild it."""
     records = sinks.command_records(_t(spark, data_dir, "commands").distinct())
     return records.withColumnRenamed("key", "kkey")
+
+
+def driving_energy_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, energy used and energy charged per car and day, to check the consumption that routing assumes."""
+    return telemetry.driving_energy_daily(_t(spark, data_dir, "telemetry"))

@@ -515,3 +515,20 @@ ORACLES |= {
     "dispatch_log_audit": DISPATCH_LOG_AUDIT_SQL,
     "saturation_report": SATURATION_REPORT_SQL,
 }
+
+DRIVING_ENERGY_DAILY_SQL = """
+WITH reports AS (
+  SELECT car_id, ts, x, y, current_battery_kwh AS kwh,
+    row_number() OVER (PARTITION BY car_id, ts ORDER BY ingest_ts DESC, current_battery_kwh DESC, x DESC, y DESC) AS place
+  FROM telemetry
+  WHERE regexp_matches(car_id, '\\S') AND NOT isnan(x) AND NOT isnan(y) AND NOT isnan(current_battery_kwh)
+), legs AS (
+  SELECT car_id, date_add(DATE '1970-01-01', (epoch_us(ts) // 86400000000)::INTEGER)::DATE AS day,
+    sqrt((x - lag(x) OVER w) * (x - lag(x) OVER w) + (y - lag(y) OVER w) * (y - lag(y) OVER w)) AS km, kwh - lag(kwh) OVER w AS rise
+  FROM reports WHERE place = 1 WINDOW w AS (PARTITION BY car_id ORDER BY ts)
+)
+SELECT car_id, day, count(*) AS legs, sum(km) AS km, sum(greatest(-rise, 0)) AS used_kwh, sum(greatest(rise, 0)) AS charged_kwh,
+  CASE WHEN sum(km) <> 0 THEN sum(greatest(-rise, 0)) / sum(km) END AS kwh_per_km
+FROM legs WHERE rise IS NOT NULL GROUP BY car_id, day
+"""
+ORACLES["driving_energy_daily"] = DRIVING_ENERGY_DAILY_SQL
