@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
+from voltgrid.operators import incidents
 from voltgrid.plans import pricing_jobs, report_jobs, report_sql
 from voltgrid.sources import bus
 from voltgrid.sources.tables import read_table
@@ -15,6 +16,8 @@ PAIRS = {
     "emergency_incidents": (report_jobs.emergency_incidents_job, report_sql.EMERGENCY_INCIDENTS_SQL),
     "dispatch_log_audit": (report_jobs.dispatch_log_audit_job, report_sql.DISPATCH_LOG_AUDIT_SQL),
     "saturation_report": (report_jobs.saturation_report_job, report_sql.SATURATION_REPORT_SQL),
+    "command_compliance": (report_jobs.command_compliance_job, report_sql.COMMAND_COMPLIANCE_SQL),
+    "station_herding_by_group": (report_jobs.station_herding_by_group_job, report_sql.STATION_HERDING_BY_GROUP_SQL),
 }
 
 
@@ -66,3 +69,13 @@ def test_regret_counts_every_priced_start(spark, folder):
     starts = read_table(spark, folder, "commands").filter("action = 'START_CHARGING' and charging_price is not null").distinct()
     assert sum(r.priced_starts + r.unpriced_starts for r in rows) == starts.count()
     assert all(r.cheapest_eur <= r.paid_eur * 1.5 for r in rows)
+
+
+def test_cars_that_share_two_stations_are_one_pair(spark):
+    """Made-up starts in one tick: a and b share two stations, b and c a third, d is alone."""
+    visits = {"a": "xy", "b": "xyz", "c": "z", "d": "w"}
+    rows = [(car, 1, "ai", "START_CHARGING", "2026-03-02 08:00:00", station, 60.0) for car, stations in visits.items() for station in stations]
+    commands = spark.createDataFrame(rows, "car_id string, zone_id long, car_group string, action string, ts string, station_id string, charging_price double")
+    stations = spark.createDataFrame([("x", 40.0), ("y", 0.0)], "station_id string, base_price double")
+    got = incidents.station_herding_by_group(commands.withColumn("ts", F.col("ts").cast("timestamp")), stations).collect()
+    assert [tuple(r) for r in got] == [(1, "ai", 6, 2, 2 / 6, 1.5)]

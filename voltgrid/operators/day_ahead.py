@@ -14,12 +14,16 @@ of charge, take the cheapest hours that still have room.
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.functions.columns import dbl
+from voltgrid.operators.reports import charging_sessions, decisions
 
 
 def cleaned_day_prices(day_prices: DataFrame, day: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
@@ -182,3 +186,68 @@ def emergency_fallback(demand: DataFrame, start: int = 0, cfg: FleetConfig = DEF
     d = demand.filter((F.col("current_soc") < cfg.emergency_soc) & F.col("hour").between(start, end))
     return d.select("car_id", "zone_id", F.col("hour").cast("int").alias("interval_hour"),
                     dbl(cfg.charger_kw).alias("power_kw"), "price")
+
+
+def charge_so_far(vehicles: DataFrame, commands: DataFrame, now: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """The vehicle table with the charge that each car's last decision before ``now`` left it with, where one is known."""
+    at = F.lit(now).cast("timestamp")
+    told = (decisions(commands).filter((F.col("ts") < at) & F.col("new_soc").isNotNull() & ~F.isnan("new_soc"))
+            .groupBy("car_id").agg(F.max(F.struct("ts", "new_soc")).alias("told")))
+    soc = F.coalesce("told.new_soc", F.nanvl("current_soc", F.lit(None).cast("double")))
+    return (vehicles.join(told, "car_id", "left").withColumn("current_soc", soc)
+            .withColumn("current_battery_kwh", dbl(cfg.battery_kwh) * F.col("current_soc")).drop("told"))
+
+
+def sessions_begun(commands: DataFrame, day: str, now: str) -> DataFrame:
+    """Charging sessions that each car began on ``day`` before ``now``."""
+    begun = charging_sessions(commands.filter(F.col("ts") < F.lit(now).cast("timestamp"))).filter(F.col("start_ts") >= F.lit(day).cast("timestamp"))
+    return begun.groupBy("car_id").agg(F.count("*").alias("used"))
+
+
+def schedule_rest_of_day(demand: DataFrame, used: DataFrame, start: int, capacity: int = 5, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Cheapest hours from ``start`` on for each car, within the sessions it has left.
+
+    Cars of a zone choose in order of charge, the emptiest first, among the hours that
+    fewer than ``capacity`` cars have taken; an emergency car has to begin at once.
+    Hours in a row are one session. ``used`` has car_id and used, the sessions already
+    begun; a car without any left gets no rows. An emergency car that finds no hours gets
+    those of :func:`emergency_fallback`.
+
+    Cars of a zone with the same need, sessions left and urgency have the same choices.
+    Once one of them finds no room no later one does, so only as many of each kind take
+    part as the zone has places.
+    """
+    k, fits = _intervals_needed(cfg)
+    left = F.lit(cfg.day_ahead_sessions) - F.coalesce("used", F.lit(0))
+    open_cars = demand.filter(F.col("hour") >= start).join(used, "car_id", "left").withColumn("left", left.cast("int")).filter("left > 0")
+    cars = (open_cars.filter(F.col("hour") == start).withColumn("k", k).withColumn("emergency", F.col("current_soc") < cfg.emergency_soc)
+            .filter((F.col("k") > 0) & fits))
+    order = Window.partitionBy("zone_id", "k", "left", "emergency").orderBy("current_soc", "car_id")
+    places = capacity * (cfg.day_ahead_intervals - start)
+    first = cars.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= places)
+    prices = (demand.filter(F.col("hour") >= start).groupBy("zone_id", "hour").agg(F.first("price").alias("price"))
+              .groupBy("zone_id").agg(F.array_sort(F.collect_list(F.struct("hour", "price"))).alias("hours")))
+    planned = (first.select("zone_id", "car_id", "current_soc", "k", "left", "emergency").join(prices, "zone_id")
+               .groupBy("zone_id").applyInPandas(_choose_hours(start, capacity, cfg), SCHEDULE_SCHEMA))
+    stranded = open_cars.filter(F.col("need_kwh") > 0).join(planned.select("car_id"), "car_id", "left_anti")
+    return planned.unionByName(emergency_fallback(stranded, start, cfg))
+
+
+def _choose_hours(start: int, capacity: int, cfg: FleetConfig):
+    """Gives each car of a zone, in order of charge, the cheapest set of hours that has room."""
+    def choices(price: dict[int, float], k: int, left: int, emergency: bool) -> list[tuple[int, ...]]:
+        sets = [h for h in combinations(sorted(price), k) if sum(t - 1 not in h for t in h) <= left and (h[0] == start or not emergency)]
+        return sorted(sets, key=lambda h: (round(sum(price[t] for t in h), 9), h))
+
+    def choose(cars: pd.DataFrame) -> pd.DataFrame:
+        price = {h["hour"]: h["price"] for h in cars["hours"].iloc[0]}
+        taken, open_sets, rows = Counter(), {}, []
+        for c in cars.sort_values(["current_soc", "car_id"]).itertuples(index=False):
+            kind = (c.k, c.left, c.emergency)
+            sets = open_sets[kind] = [h for h in open_sets.get(kind) or choices(price, *kind) if all(taken[t] < capacity for t in h)]
+            if sets:
+                taken.update(sets[0])
+                rows += [(c.car_id, c.zone_id, t, cfg.charger_kw, price[t]) for t in sets[0]]
+        return pd.DataFrame(rows, columns=["car_id", "zone_id", "interval_hour", "power_kw", "price"])
+
+    return choose

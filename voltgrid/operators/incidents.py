@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.functions.columns import dbl, tick_of
+from voltgrid.operators.keyed import asof_latest
 from voltgrid.operators.reports import START, charge_cost_eur, decisions, is_emergency_reason, starts
 
 # Cars per charger up to which a zone counts as optimal, stressed or saturated.
@@ -88,3 +89,57 @@ def price_regret_by_group(commands: DataFrame, feed: DataFrame, stations: DataFr
     return joined.groupBy(F.to_date("ts").alias("day"), _fleet_group()).agg(
         F.count_if(priced).alias("priced_starts"), F.count_if(~priced).alias("unpriced_starts"), total("charging_price").alias("paid_eur"),
         total("cheapest").alias("cheapest_eur"))
+
+
+def command_compliance(commands: DataFrame, telemetry: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per car, how many start and stop commands its next report confirms, and how many no report answers.
+
+    A report answers a command if it is the first one after it and not later than
+    the car's next command. Of commands or reports of a car at the same time, a
+    start and a plugged-in report count.
+    """
+    car = Window.partitionBy("car_id").orderBy("ts")
+    told = (decisions(commands).groupBy("car_id", "ts").agg(F.max(F.col("action") == START).alias("start"))
+            .withColumn("until", F.lead("ts").over(car)))
+    # On a clock that runs backwards, the first report after a command is the latest one before it.
+    backwards = told.withColumn("asked", F.timestamp_micros(-F.unix_micros("ts") - 1))
+    reports = (telemetry.filter(F.col("car_id").isNotNull() & F.col("plugged_in").isNotNull())
+               .select("car_id", F.timestamp_micros(-F.unix_micros("ts")).alias("at"), "plugged_in"))
+    answered = asof_latest(backwards, reports, ["car_id"], "asked", "at", ["at", "plugged_in"], [], cfg.slot_seconds)
+    in_time = F.col("until").isNull() | (-F.unix_micros("match.at") <= F.unix_micros("until"))
+    a = answered.select("car_id", "start", F.when(in_time, F.col("match.plugged_in")).alias("plugged"))
+    return a.groupBy("car_id").agg(
+        F.count_if("start").alias("starts"), F.count_if(F.col("start") & F.col("plugged")).alias("starts_obeyed"),
+        F.count_if(~F.col("start")).alias("stops"), F.count_if(~F.col("start") & ~F.col("plugged")).alias("stops_obeyed"),
+        F.count_if(F.col("plugged").isNull()).alias("unanswered"))
+
+
+def station_herding_by_group(commands: DataFrame, stations: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Per zone and fleet group, how often two cars that start in the same tick do so at a common station, and the price they pay over the base price.
+
+    Pairs are counted, never built: n cars at a station make n(n-1)/2 of them. Two
+    cars that share several stations in one tick were then counted once for each,
+    so the surplus is taken off; only cars with several stations in a tick can cause it.
+    """
+    s = (starts(commands).filter(F.col("station_id").isNotNull())
+         .select("zone_id", _fleet_group(), tick_of("ts", cfg).alias("tick"), "car_id", "station_id", "charging_price"))
+    group, moment = ["zone_id", "fleet_group"], ["zone_id", "fleet_group", "tick"]
+    pairs_of = lambda n: F.expr(f"{n} * ({n} - 1) div 2")
+    visits = s.groupBy(*moment, "car_id").agg(F.array_sort(F.collect_set("station_id")).alias("visited"))
+    met = visits.groupBy(*moment).agg(F.count("*").alias("n")).select(*group, pairs_of("n").alias("pairs"), F.lit(0).cast("long").alias("same"))
+    shared = (visits.select(*moment, F.explode("visited").alias("station_id")).groupBy(*moment, "station_id").agg(F.count("*").alias("n"))
+              .select(*group, F.lit(0).cast("long").alias("pairs"), pairs_of("n").alias("same")))
+    several = visits.filter(F.size("visited") > 1).groupBy(*moment, "visited").agg(F.count("*").alias("n")).withColumn("station_id", F.explode("visited"))
+    other = several.select(*moment, "station_id", F.col("visited").alias("other"), F.col("n").alias("m"))
+    common = F.array_intersect("visited", "other")
+    twice = (several.join(other, [*moment, "station_id"]).filter(F.col("visited") <= F.col("other")).filter(F.array_min(common) == F.col("station_id"))
+             .select(*group, F.lit(0).cast("long").alias("pairs"),
+                     ((1 - F.size(common)) * F.when(F.col("visited") == F.col("other"), pairs_of("n")).otherwise(F.col("n") * F.col("m"))).alias("same")))
+    counts = met.unionByName(shared).unionByName(twice).groupBy(*group).agg(F.sum("pairs").alias("pairs"), F.sum("same").alias("same_station_pairs"))
+    ratio = (s.join(stations.filter("base_price > 0").select("station_id", "base_price"), "station_id")
+             .groupBy(*group).agg(F.avg(F.col("charging_price") / F.col("base_price")).alias("price_ratio")))
+    # Zones may be unknown, so the join takes nulls as equal.
+    named = ratio.select(F.col("zone_id").alias("z"), F.col("fleet_group").alias("g"), "price_ratio")
+    joined = counts.join(named, F.col("zone_id").eqNullSafe(F.col("z")) & (F.col("fleet_group") == F.col("g")), "left")
+    return joined.select(*group, "pairs", "same_station_pairs",
+                         F.when(F.col("pairs") > 0, F.col("same_station_pairs") / F.col("pairs")).alias("herding"), "price_ratio")

@@ -309,3 +309,24 @@ def pooled_policy(transitions: DataFrame, precision: float = 1e-5, cfg: FleetCon
     return (q.withColumn("tried", tried).withColumn("values", values)
             .select("state_id", "action", "updates", "q",
                     (F.array_position("values", F.array_max("values")) - 1 == F.col("action")).alias("is_best")))
+
+
+def policy_holdout_evaluation(transitions: DataFrame, split: str = "2026-03-03 00:00:00", cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Rewards of unseen decisions that follow the learned policy beside those that don't, per charge band.
+
+    The pooled policy learns from transitions before ``split`` only and is judged on
+    the later ones. Actions never tried in a state are worth 0, and of equal actions
+    the lowest-numbered one is the policy's.
+    """
+    t = unique_transitions(transitions)
+    early = F.col("ts") < F.lit(split).cast("timestamp")
+    learned = pooled_policy(t.filter(early), cfg=cfg)
+    tried = F.map_from_entries(F.collect_list(F.struct("action", F.round("q", 7))))
+    values = F.transform(F.sequence(F.lit(0), F.lit(N_ACTIONS - 1)), lambda a: F.coalesce(F.try_element_at("tried", a), dbl(0.0)))
+    advice = (learned.groupBy("state_id").agg(tried.alias("tried")).withColumn("values", values)
+              .select("state_id", (F.array_position("values", F.array_max("values")) - 1).alias("advised")))
+    known, follows = F.col("advised").isNotNull(), F.col("advised") == F.col("action")
+    return (t.filter(~early).join(advice, "state_id", "left")
+            .groupBy(F.floor(F.col("state_id") / 3 ** (DIGITS - 1)).cast("int").alias("soc_band"))
+            .agg(F.count("*").alias("decisions"), F.count_if(known).alias("known"), F.count_if(follows).alias("followed"),
+                 F.avg(F.when(follows, F.col("reward"))).alias("followed_reward"), F.avg(F.when(~follows, F.col("reward"))).alias("other_reward")))

@@ -130,3 +130,11 @@ def day_ahead_feasibility_job(spark: SparkSession, data_dir: str, cfg: FleetConf
     """Per car: intervals needed, whether the need can be met without overfilling, and what was scheduled."""
     demand = _demand(spark, data_dir, cfg)
     return day_ahead.schedule_status(demand, day_ahead.day_ahead_schedule(demand, _chargers(spark, data_dir), cfg=cfg), cfg)
+
+
+def midday_replan_job(spark: SparkSession, data_dir: str, hour: int = 12, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Charging hours for the rest of the day, from each car's charge and sessions so far."""
+    commands, now = _t(spark, data_dir, "commands"), f"{DAY} {hour:02d}:00:00"
+    vehicles = day_ahead.charge_so_far(_t(spark, data_dir, "vehicle_state"), commands, now, cfg)
+    demand = day_ahead.day_ahead_demand(vehicles, _t(spark, data_dir, "day_prices"), DAY, cfg)
+    return day_ahead.schedule_rest_of_day(demand, day_ahead.sessions_begun(commands, DAY, now), hour, cfg=cfg)

@@ -187,3 +187,13 @@ def command_topic_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def driving_energy_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, energy used and energy charged per car and day, to check the consumption that routing assumes."""
     return telemetry.driving_energy_daily(_t(spark, data_dir, "telemetry"))
+
+
+def command_compliance_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Start and stop commands that each car obeyed by its next report, to find cars that don't obey."""
+    return incidents.command_compliance(_t(spark, data_dir, "commands"), _t(spark, data_dir, "telemetry"), cfg)
+
+
+def station_herding_by_group_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """How much the cars of each fleet group crowd the same stations, and what they pay over the base price."""
+    return incidents.station_herding_by_group(_t(spark, data_dir, "commands"), _t(spark, data_dir, "stations"), cfg)

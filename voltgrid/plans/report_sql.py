@@ -532,3 +532,38 @@ SELECT car_id, day, count(*) AS legs, sum(km) AS km, sum(greatest(-rise, 0)) AS
 FROM legs WHERE rise IS NOT NULL GROUP BY car_id, day
 """
 ORACLES["driving_energy_daily"] = DRIVING_ENERGY_DAILY_SQL
+
+COMMAND_COMPLIANCE_SQL = """
+WITH told AS (
+  SELECT car_id, ts, bool_or(action = 'START_CHARGING') AS start, lead(ts) OVER (PARTITION BY car_id ORDER BY ts) AS until
+  FROM commands WHERE action IN ('START_CHARGING', 'STOP_CHARGING') GROUP BY car_id, ts
+), reports AS (
+  SELECT car_id, ts AS reported, bool_or(plugged_in) AS plugged FROM telemetry WHERE car_id IS NOT NULL AND plugged_in IS NOT NULL GROUP BY car_id, ts
+), answers AS (
+  SELECT car_id, start, CASE WHEN until IS NULL OR reported <= until THEN plugged END AS plugged
+  FROM (SELECT t.car_id, t.start, t.until, r.reported, r.plugged FROM told t ASOF LEFT JOIN reports r ON t.car_id = r.car_id AND t.ts < r.reported)
+)
+SELECT car_id, count(*) FILTER (start) AS starts, count(*) FILTER (start AND plugged) AS starts_obeyed,
+  count(*) FILTER (NOT start) AS stops, count(*) FILTER (NOT start AND NOT plugged) AS stops_obeyed, count(*) FILTER (plugged IS NULL) AS unanswered
+FROM answers GROUP BY car_id
+"""
+
+STATION_HERDING_BY_GROUP_SQL = f"""
+WITH s AS (
+  SELECT zone_id, CASE WHEN car_group = 'ai' THEN 'ai' ELSE 'heuristic' END AS fleet_group, {TICK} AS tick, car_id, station_id, charging_price
+  FROM (SELECT DISTINCT * FROM commands WHERE action = 'START_CHARGING' AND station_id IS NOT NULL)
+), car AS (SELECT DISTINCT zone_id, fleet_group, tick, car_id FROM s),
+met AS (SELECT a.zone_id, a.fleet_group, count(*) AS pairs FROM car a JOIN car b USING (zone_id, fleet_group, tick) WHERE a.car_id < b.car_id GROUP BY ALL),
+same AS (
+  SELECT zone_id, fleet_group, count(*) AS same_station_pairs
+  FROM (SELECT DISTINCT a.zone_id, a.fleet_group, a.tick, a.car_id, b.car_id AS other FROM s a JOIN s b USING (zone_id, fleet_group, tick, station_id) WHERE a.car_id < b.car_id)
+  GROUP BY ALL
+), price AS (
+  SELECT zone_id, fleet_group, avg(charging_price / base_price) FILTER (base_price > 0) AS price_ratio
+  FROM s LEFT JOIN (SELECT station_id, base_price FROM stations) USING (station_id) GROUP BY zone_id, fleet_group
+)
+SELECT zone_id, fleet_group, coalesce(pairs, 0) AS pairs, coalesce(same_station_pairs, 0) AS same_station_pairs,
+  CASE WHEN pairs > 0 THEN coalesce(same_station_pairs, 0) / pairs END AS herding, price_ratio
+FROM price LEFT JOIN met USING (zone_id, fleet_group) LEFT JOIN same USING (zone_id, fleet_group)
+"""
+ORACLES |= {"command_compliance": COMMAND_COMPLIANCE_SQL, "station_herding_by_group": STATION_HERDING_BY_GROUP_SQL}
