@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.session import new_work_dir
 from voltgrid.streaming import queries
+from voltgrid.streaming.billing_stream import live_billing_stream
 from voltgrid.streaming.dispatch_stream import dispatch_stream
 from voltgrid.streaming.pricing_stream import pricing_stream
 
@@ -35,3 +36,8 @@ def dispatch_stream_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = D
 
 def pricing_stream_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     return pricing_stream(spark, data_dir, new_work_dir(spark, "pricing"), cfg)
+
+
+def live_billing_stream_job(spark: SparkSession, data_dir: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Each car's daily charging cost at live prices beside what it was charged."""
+    return live_billing_stream(spark, data_dir, new_work_dir(spark, "billing"), cfg)
