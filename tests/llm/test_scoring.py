@@ -105,3 +105,26 @@ def test_toxicity_learns_new_stems(spark):
     assert "grumpf*" in model.terms
     got = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_score(docs.text, model).alias("s")).collect()}
     assert np.mean([(got[i] >= 0.7) == toxic[i] for i in range(400, 600)]) > 0.98
+
+
+def test_exceptions_excuse_only_the_terms_inside_them():
+    """Long made-up texts finish fast and agree with a comparison of every term with every phrase."""
+    terms = dict.fromkeys(toxicity.TERMS, 1.0)
+    automaton = toxicity.build_automaton(terms)
+    assert toxicity.hit_weights("trash can " * 100_000, automaton) == []
+    rng = random.Random(8)
+    for _ in range(50):
+        text = " ".join(rng.choice(["trash", "can", "clown", "fish", "class", "guinea", "pig", "iron", "car"]) for _ in range(30))
+        spans = lambda entries: [(i, i + len(e)) for e in entries for i in range(len(text)) if f" {text} ".startswith(f" {e} ", i)]
+        excused = spans(toxicity.EXCEPTIONS)
+        assert len(toxicity.hit_weights(text, automaton)) == sum(not any(x <= a and b <= y for x, y in excused) for a, b in spans(terms))
+
+
+def test_texts_with_the_same_opening_share_their_weight(spark):
+    """Made-up forum posts: the hundred copies of one toxic post hold a harmless word that no other post has."""
+    rng = random.Random(9)
+    posts = [(f"Post {i}: {sentence(rng)}", 0.0) for i in range(400)]
+    posts += [(f"Post {i}: {sentence(rng)} grumpfer", 1.0) for i in range(100)]
+    posts += [("A post that has been copied again and again: grumpfer walrusses " + str(i), 1.0) for i in range(100)]
+    stems = toxicity.learned_stems(spark.createDataFrame(posts, "text string, toxic double"))
+    assert [s for s in stems if s.startswith("g")] == ["grumpfer*"] and not [s for s in stems if s.startswith("w")]

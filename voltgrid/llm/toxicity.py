@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.llm.common import hash_share, in_split, read_table
+from voltgrid.llm.common import hash_share, in_split, read_table, stored
 
 MAX_TRAINING_TEXTS = 20_000
 STEM_LETTERS = range(4, 13)
@@ -95,7 +95,12 @@ def hit_weights(text: str, automaton: ahocorasick.Automaton) -> list[float]:
         start = end - size + 1
         if (start == 0 or not letter[start - 1]) and (stem or end + 1 == len(letter) or not letter[end + 1]):
             (excused if weight is None else hits).append((start, end, weight))
-    return [w for a, b, w in hits if not any(x <= a and b <= y for x, y, _ in excused)]
+    if not excused:
+        return [w for _, _, w in hits]
+    # An exception holds a hit if, of those that begin no later, the one reaching furthest ends no earlier.
+    begins, ends = np.array(sorted((a, b) for a, b, _ in excused)).T
+    reach = np.concatenate(([-1], np.maximum.accumulate(ends)))[np.searchsorted(begins, [a for a, _, _ in hits], "right")]
+    return [w for (_, b, w), end in zip(hits, reach.tolist()) if end < b]
 
 
 def hit_features(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float]:
@@ -135,17 +140,16 @@ def _feature_column(terms: dict[str, float]):
 
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and all texts of a task that hold a word with each beginning."""
+    """Weight of the toxic and of all texts of a task that hold a word with each beginning."""
     bad, every = Counter(), Counter()
     for batch in batches:
-        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+        for text, toxic, share in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             folded, letter = fold(text.as_py() or "")
             plain = np.where(letter, np.frombuffer(folded.encode("utf-32-le"), np.uint32), 32).astype(np.uint32).tobytes().decode("utf-32-le")
             stems = {word[:n] for word in set(plain.split()) for n in STEM_LETTERS if n <= len(word)}
-            every.update(stems)
-            if toxic:
-                bad.update(stems)
-    yield pa.RecordBatch.from_arrays([pa.array(list(every), pa.string()), pa.array([bad[s] for s in every], pa.int64()), pa.array(list(every.values()), pa.int64())],
+            for counts in (every, bad) if toxic else (every,):
+                counts.update(stems if share == 1 else dict.fromkeys(stems, share))
+    yield pa.RecordBatch.from_arrays([pa.array(list(every), pa.string()), pa.array([bad[s] for s in every], pa.float64()), pa.array(list(every.values()), pa.float64())],
                                      ["stem", "bad", "n"])
 
 
@@ -155,12 +159,14 @@ def learned_stems(texts: DataFrame) -> dict[str, float]:
     ``texts`` has ``text`` and ``toxic`` (0 or 1). A stem counts if its texts are
     toxic more often than chance allows for the best of all stems, by the
     likelihood-ratio bound. Of stems that begin alike the most telling one stays,
-    and of equal ones the longest. Texts with the same opening count once, so
-    copies of one toxic text do not make all its words toxic.
+    and of equal ones the longest. Texts of a label with the same opening share the
+    weight of one, so copies of one toxic text do not make all its words toxic.
     """
-    single = texts.withColumn("opening", F.xxhash64(F.substring("text", 1, 40))).dropDuplicates(["opening", "toxic"]).select("text", "toxic")
-    counts = single.mapInArrow(_stem_counts, "stem string, bad long, n long").groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    bad, total = single.agg(F.coalesce(F.sum("toxic"), F.lit(0.0)), F.count("*")).first()
+    opening = F.xxhash64(F.substring("text", 1, 40))
+    alike = texts.groupBy(opening.alias("opening"), "toxic").agg((1 / F.count("*")).alias("share"))
+    weighed = texts.withColumn("opening", opening).join(alike, ["opening", "toxic"]).select("text", "toxic", "share")
+    counts = weighed.mapInArrow(_stem_counts, "stem string, bad double, n double").groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+    bad, total = weighed.agg(F.coalesce(F.sum(F.col("toxic") * F.col("share")), F.lit(0.0)), F.coalesce(F.sum("share"), F.lit(0.0))).first()
     if not 0 < bad < total:
         return {}
     share, rate = bad / total, F.col("bad") / F.col("n")
@@ -186,8 +192,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     known = labels.select(F.col(id_col).alias("__id"), F.col(label_col).cast("double").alias("toxic")).dropna().dropDuplicates(["__id"])
     sample = known.filter(hash_share(F.col("__id"), min(1.0, max_texts / max(1, known.count()))))
-    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(sample), F.col("id") == F.col("__id")).select("text", "toxic"))
+    texts = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                   .join(F.broadcast(sample), F.col("id") == F.col("__id")).select("text", "toxic"), "labelled-texts")
     terms = dict.fromkeys(TERMS, 1.0) | learned_stems(texts)
     rows = texts.select(_feature_column(terms)(F.col("text")).alias("features"), "toxic").toArrow()
     features, toxic = np.array(rows["features"].to_pylist(), float).reshape(-1, 2), rows["toxic"].to_numpy()
