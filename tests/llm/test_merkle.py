@@ -28,9 +28,20 @@ def test_edited_documents(spark, tmp_path):
     assert sum(r.near_edited > r.near_next + 0.2 for r in long) > 0.9 * len(long)
 
 
-def test_differing_branches_locate_edits(spark):
-    lines = [f"line number {i}" for i in range(100)]
-    edited = [*lines[:37], "changed", *lines[38:], "added"]
-    table = spark.createDataFrame([("\n".join(lines) + "\n", "\n".join(edited) + "\n"), ("", "x"), ("x", ""), ("y", "y"), (None, None)], "a string, b string")
-    found = table.select(merkle.changed_leaves(merkle.leaves(F.col("a")), merkle.leaves(F.col("b"))).alias("at")).collect()
-    assert [r["at"] for r in found] == [[37, 100], [0], [], [], []]
+def test_differing_sections_locate_edits(spark):
+    lines = [f"line number {i}" for i in range(200)]
+    edits = [(["new", *lines], [0], []), (lines[:-1], [], [199]), ([*lines[:37], "changed", *lines[38:], "added"], [37, 200], [37]), (lines, [], [])]
+    text = lambda rows: "".join(f"{row}\n" for row in rows)
+    rows = [(k, text(lines), text(edited)) for k, (edited, _, _) in enumerate(edits)] + [(4, "", "x"), (5, None, None)]
+    table = spark.createDataFrame(rows, "k int, a string, b string").select("k", merkle.leaves(F.col("a")).alias("a"), merkle.leaves(F.col("b")).alias("b"))
+    changed = F.size(F.array_except(merkle.sections(F.col("b"))["hash"], merkle.sections(F.col("a"))["hash"]))
+    found = table.select("k", merkle.new_leaves(F.col("a"), F.col("b")).alias("new"), merkle.new_leaves(F.col("b"), F.col("a")).alias("lost"), changed.alias("changed")).orderBy("k").collect()
+    assert [(r.new, r.lost) for r in found] == [(new, lost) for _, new, lost in edits] + [([0], []), ([], [])]
+    assert [r.changed for r in found][:2] == [1, 1]
+
+
+def test_only_equal_texts_are_fully_alike(spark):
+    pairs = [("a\nb\n", "b\na\n"), ("x\nx\nx\n", "x\n"), ("a\nb\n", "a\nb\n"), ("", ""), ("", "a"), ("\n" * 5000, "\n" * 4999)]
+    table = spark.createDataFrame(pairs, "a string, b string").select(merkle.leaves(F.col("a")).alias("a"), merkle.leaves(F.col("b")).alias("b"))
+    got = table.select(merkle.likeness(F.col("a"), F.col("b")).alias("like"), (merkle.fingerprint(F.col("a")) == merkle.fingerprint(F.col("b"))).alias("same")).collect()
+    assert [r.same for r in got] == [a == b for a, b in pairs] == [r.like == 1 for r in got]

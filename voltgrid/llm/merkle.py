@@ -1,12 +1,15 @@
 """Document fingerprints as Merkle trees, with column functions only.
 
-A text's leaves are its paragraphs, long ones in pieces; sections are runs of
-leaves, and the root covers all sections. Equal roots mean equal texts. Where
-roots differ, only sections with different hashes need a look to find the edit.
+A text's leaves are its paragraphs, long ones in pieces. Sections are runs of leaves,
+about sixteen each, that end where a leaf's own hash says so: an inserted or deleted
+paragraph changes its own section and no other. The root covers all sections. Equal roots
+mean equal texts; where roots differ, only sections that the other text lacks need a look.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from voltgrid.llm.common import pinned, read_table
 
 PIECE_CHARS = 64
 SECTION_LEAVES = 16
+LEAF_DIGITS = 6
 
 
 def leaves(text: Column) -> Column:
@@ -22,34 +26,57 @@ def leaves(text: Column) -> Column:
     return F.transform(pieces, lambda piece: F.xxhash64(piece))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` reads it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def sections(leaf_hashes: Column) -> Column:
-    """Hash of every run of sixteen leaves."""
-    starts = F.when(F.size(leaf_hashes) > 0, F.sequence(F.lit(1), F.size(leaf_hashes), F.lit(SECTION_LEAVES))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(leaf_hashes, i, SECTION_LEAVES)))
+    """Sections as (start, end, hash), where leaf numbers start from 0 and ``end`` is not included.
+
+    A section ends after a leaf whose hash is a multiple of sixteen, but not within a run of equal leaves.
+    """
+    def cut(own: Column) -> Column:
+        last = lambda h, i: ((F.pmod(h, F.lit(SECTION_LEAVES)) == 0) & ~F.get(own, i + 1).eqNullSafe(h)) | (i + 1 == F.size(own))
+        ends = F.filter(F.transform(own, lambda h, i: F.when(last(h, i), i + 1)), lambda end: end.isNotNull())
+        run = lambda start, end: F.struct(start.alias("start"), end.alias("end"), F.xxhash64(F.slice(own, start + 1, end - start)).alias("hash"))
+        return _bound(ends, lambda e: F.zip_with(F.slice(F.concat(F.array(F.lit(0)), e), F.lit(1), F.size(e)), e, run))
+    return _bound(leaf_hashes, cut)
+
+
+def _digits(value: Column, n: int = 16) -> Column:
+    return F.lower(F.right(F.lpad(F.hex(value), 16, "0"), F.lit(n)))
 
 
 def fingerprint(leaf_hashes: Column) -> Column:
-    """The tree as text: root, then the sections, 16 hex digits each."""
-    parts = sections(leaf_hashes)
-    digits = lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))
-    return F.concat_ws(".", digits(F.xxhash64(parts, F.size(leaf_hashes))), F.array_join(F.transform(parts, digits), ""))
+    """The tree as text: root, sections and leaves, with 16 hex digits for the root and each section and the last 6 of each leaf."""
+    parts = F.transform(sections(leaf_hashes), lambda part: part["hash"])
+    return _bound(parts, lambda p: F.concat_ws(".", _digits(F.xxhash64(p, F.size(leaf_hashes))), F.array_join(F.transform(p, _digits), ""),
+                                               F.array_join(F.transform(leaf_hashes, lambda h: _digits(h, LEAF_DIGITS)), "")))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of distinct leaves that two trees have in common, from 0 to 1; equal trees give 1."""
-    total = F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
-    return F.when(a == b, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
+    """Share of distinct leaves, by their digits in the fingerprint, that two trees have in common; only equal trees give 1."""
+    held = lambda leaf_hashes: F.array_distinct(F.transform(leaf_hashes, lambda h: h.bitwiseAND(F.lit(16 ** LEAF_DIGITS - 1))))
+    total = F.size(held(a)) + F.size(held(b))
+    return F.when(a == b, 1.0).otherwise(F.least(2.0 * F.size(F.array_intersect(held(a), held(b))) / total, 1 - 1 / (total + 1)))
 
 
-def changed_leaves(a: Column, b: Column) -> Column:
-    """Numbers, from 0, of the leaves of ``b`` that differ from ``a`` at the same place.
+def new_leaves(a: Column, b: Column) -> Column:
+    """Numbers, from 0, of the leaves of ``b`` that ``a`` lacks; swap the two for the leaves that ``b`` has lost.
 
-    Only leaves below sections with different hashes are compared.
+    Only leaves of sections that the other tree lacks are compared.
     """
-    own, other = sections(a), sections(b)
-    branches = F.filter(F.transform(other, lambda h, i: F.when(F.get(own, i).eqNullSafe(h), None).otherwise(i)), lambda i: i.isNotNull())
-    inside = F.flatten(F.transform(branches, lambda i: F.sequence(i * SECTION_LEAVES, F.least((i + 1) * SECTION_LEAVES, F.size(b)) - 1)))
-    return F.filter(inside, lambda i: ~F.get(a, i).eqNullSafe(F.get(b, i)))
+    def unmatched(own: Column, other: Column) -> Column:
+        return _bound(F.transform(other, lambda part: part["hash"]), lambda known: F.filter(own, lambda part: ~F.array_contains(known, part["hash"])))
+
+    def inside(parts: Column) -> Column:
+        return F.flatten(F.transform(parts, lambda part: F.sequence(part["start"], part["end"] - 1)))
+
+    def compare(t: Column) -> Column:
+        old = F.transform(inside(unmatched(t["sa"], t["sb"])), lambda i: F.get(t["a"], i))
+        return _bound(old, lambda gone: F.filter(inside(unmatched(t["sb"], t["sa"])), lambda i: ~F.array_contains(gone, F.get(t["b"], i))))
+    return _bound(F.struct(a.alias("a"), b.alias("b"), sections(a).alias("sa"), sections(b).alias("sb")), compare)
 
 
 def successors(docs: DataFrame) -> DataFrame:
