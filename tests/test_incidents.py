@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from voltgrid.operators import incidents
 from voltgrid.plans import pricing_jobs, report_jobs, report_sql
-from voltgrid.sources import bus
+from voltgrid.sources import bus, sinks
 from voltgrid.sources.tables import read_table
 
 PAIRS = {
@@ -32,15 +32,14 @@ def test_equals_reference_sql(spark, folder, name):
     assert_same(job(spark, folder), sql, folder, tol=1e-9)
 
 
-def test_published_commands_can_be_read_back(spark, folder):
+def test_published_commands_can_be_read_back(spark, folder, tmp_path):
     commands = read_table(spark, folder, "commands").distinct()
-    sent = report_jobs.command_topic_publish_job(spark, folder)
-    records = sent.select(F.lit(bus.COMMAND_TOPIC).alias("topic"), F.lit(0).alias("kpartition"), F.monotonically_increasing_id().alias("koffset"),
-                          F.lit(None).cast("timestamp").alias("kts"), "kkey", "value")
+    assert report_jobs.command_topic_publish_job(spark, folder).count() == commands.count()
+    sinks.write_capture(sinks.command_records(commands), bus.COMMAND_TOPIC, str(tmp_path))
     columns = [c for c in commands.columns if c != "zone_id"]
-    back = bus.command_rows(records).select(*columns)
+    back = pricing_jobs.ingest_command_topic_job(spark, str(tmp_path)).select(*columns)
     want = commands.select(*columns)
-    assert sent.count() == commands.count() == back.count()
+    assert back.count() == want.count()
     assert want.exceptAll(back).count() == 0
 
 

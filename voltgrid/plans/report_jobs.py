@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltgrid.config import DEFAULT, FleetConfig
 from voltgrid.operators import incidents, pricing, reports, rules, telemetry
+from voltgrid.session import new_work_dir
 from voltgrid.sources import bus, sinks
 from voltgrid.sources.tables import read_table
 
@@ -179,9 +180,10 @@ def price_regret_by_group_job(spark: SparkSession, data_dir: str, cfg: FleetConf
 
 
 def command_topic_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The command log as records of the command topic, from which its readers can rebuild it."""
-    records = sinks.command_records(_t(spark, data_dir, "commands").distinct())
-    return records.withColumnRenamed("key", "kkey")
+    """Publishes the command log as records of the command topic, from which its readers can rebuild it, and returns what was written."""
+    published = new_work_dir(spark, "published")
+    sinks.write_capture(sinks.command_records(_t(spark, data_dir, "commands").distinct()), bus.COMMAND_TOPIC, published)
+    return _t(spark, published, "bus_messages").select("kkey", "value")
 
 
 def driving_energy_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:

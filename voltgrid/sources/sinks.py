@@ -13,6 +13,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltgrid.sources.tables import table_path
+
 COMMAND_FIELDS = ("car_id", "car_group", "action", "station_id", "station_x", "station_y", "interval_idx",
                   "day_of_week", "reason", "power_kw", "charging_price", "reserved", "reserved_slots", "new_soc", "ts")
 # Fields that only decisions to start or stop charging carry.
@@ -42,6 +44,14 @@ def write_records(records: DataFrame, path: str) -> None:
     records.write.mode("overwrite").json(path)
 
 
+def write_capture(records: DataFrame, topic: str, data_dir: str) -> None:
+    """Write bus records as a new bus capture in ``data_dir``, with coordinates of their own, so that every reader of ``topic`` can take them from there."""
+    place = F.monotonically_increasing_id()
+    rows = records.select(F.lit(topic).alias("topic"), F.shiftright(place, 33).cast("int").alias("kpartition"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("koffset"),
+                          F.current_timestamp().alias("kts"), F.col("key").alias("kkey"), "value")
+    rows.write.parquet(table_path(data_dir, "bus_messages"))
+
+
 def write_to_topic(records: DataFrame, servers: str, topic: str) -> None:
     """Publish bus records to a Kafka topic (needs the Kafka connector on the classpath)."""
     (records.write.format("kafka").option("kafka.bootstrap.servers", servers)
