@@ -2,18 +2,22 @@
 
 import json
 import os
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from voltgrid.config import DEFAULT
 from voltgrid.functions.columns import tick_of
 from voltgrid.operators import policy, pricing, telemetry
+from voltgrid.operators.allocation import admit
 from voltgrid.operators.dispatch import TickState, run_tick
 from voltgrid.session import cut_lineage
 from voltgrid.sources import bus
 from voltgrid.streaming import dispatch_stream as service
-from voltgrid.streaming.zone_dispatcher import column_hash
+from voltgrid.streaming.zone_dispatcher import NUMBERS, ZoneDispatcher, column_hash
 
 SAME = ["car_id", "action", "station_id", "reason", "charging_price", "reserved", "reserved_slots", "new_soc", "interval_idx", "station_x"]
 
@@ -84,3 +88,39 @@ def test_files_and_a_restart_midway_change_nothing(spark, data_root, run, tmp_pa
 def test_draws_equal_the_column_hash(spark):
     row = spark.range(1).select(F.xxhash64(F.lit(7), F.lit("h_car_1"), F.lit(40), F.lit("explore")).alias("h")).first()
     assert column_hash(7, "h_car_1", 40, "explore") == row.h
+
+
+class Entries(dict):
+    """A map state in memory that counts how often it is written."""
+
+    written = 0
+    getValue, containsKey, removeKey, iterator = dict.get, dict.__contains__, dict.__delitem__, dict.items
+
+    def updateValue(self, key, value):
+        self[key] = value
+        self.written += 1
+
+
+def test_state_calls_grow_with_ticks_and_cars_not_with_reports():
+    states = {}
+    single = SimpleNamespace(exists=lambda: "next" in states, get=lambda: states.get("next"), update=lambda v: states.update(next=v))
+    lists = SimpleNamespace(get=lambda: iter(()), clear=lambda: None, put=None, appendList=None)
+    dispatcher = ZoneDispatcher(DEFAULT, 0)
+    dispatcher.init(SimpleNamespace(getMapState=lambda name, *_: states.setdefault(name, Entries()), getListState=lambda *_: lists,
+                                    getValueState=lambda *_: single, registerTimer=lambda at: None))
+    n, ticks = 6_000, 3
+    reports = pd.DataFrame({"ts": pd.to_datetime([DEFAULT.epoch_seconds + i * ticks * DEFAULT.slot_seconds // n for i in range(n)], unit="s"), "source": "CAR",
+                            "id": [f"h_car_{i % 7}" for i in range(n)], "value": None, "ingest_ts": range(n), "car_group": "heuristic", **dict.fromkeys(NUMBERS, 0.4), "plugged_in": False, "in_transit": False})
+    list(dispatcher.handleInputRows((1,), iter([reports[:n // 2].copy(), reports[n // 2:].copy()]), None))
+    assert states["reports"].written == ticks
+    end = (DEFAULT.epoch_seconds + ticks * DEFAULT.slot_seconds) * 1000
+    decided = pd.concat(dispatcher.handleExpiredTimer((1,), SimpleNamespace(getCurrentWatermarkInMs=lambda: end), None))
+    assert decided["car_id"].value_counts().to_dict() == {f"h_car_{i}": ticks for i in range(7)}
+    assert not states["reports"] and states["cars"].written == 7
+
+
+def test_admission_asks_no_more_cars_than_there_are_chargers():
+    asked = []
+    cars = ((i, asked.append(i) or ["full", "open"]) for i in range(1_000))
+    assert list(admit({"full": 0, "open": 2}, cars)) == [(0, 1, "open"), (1, 1, "open")]
+    assert asked == [0, 1]

@@ -10,6 +10,8 @@ pass over a zone then depends on its stations, not on its number of cars.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,6 +84,23 @@ ADMISSION_ORDER = ["priority_class", "soc", "draw", "car_id"]
 ADMIT_SCHEMA = "car_id string, pref_idx int, station_id string"
 
 
+def admit(free: dict, cars: Iterable[tuple]) -> Iterator[tuple]:
+    """Gives every car, in order, the first station on its list with a free charger; ends when none is left.
+
+    ``cars`` are (car, stations) pairs; yields (car, place of the station on its list, station).
+    """
+    left = sum(max(c, 0) for c in free.values())
+    for car, stations in cars if left else ():
+        for i, s in enumerate(stations):
+            if free.get(s, 0) > 0:
+                free[s] -= 1
+                left -= 1
+                yield car, i, s
+                break
+        if not left:
+            return
+
+
 def admission_pass():
     """Admission in order of class and urgency within one zone; a closure so workers need only pandas."""
     order = ADMISSION_ORDER
@@ -89,15 +108,8 @@ def admission_pass():
     def fold(key, cars: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
         free = {s: int(c) for s, c in zip(st["station_id"], st["capacity"])}
         cars = cars.sort_values(order)
-        rows = []
-        for car, prefs in zip(cars["car_id"], cars["prefs"]):
-            for i, p in enumerate(prefs):
-                s = p["station_id"]
-                if free.get(s, 0) > 0:
-                    free[s] -= 1
-                    rows.append((car, i, s))
-                    break
-        return pd.DataFrame(rows, columns=["car_id", "pref_idx", "station_id"])
+        wishes = ((car, [p["station_id"] for p in prefs]) for car, prefs in zip(cars["car_id"], cars["prefs"]))
+        return pd.DataFrame(list(admit(free, wishes)), columns=["car_id", "pref_idx", "station_id"])
 
     return fold
 

@@ -21,7 +21,7 @@ from voltgrid.sources.sinks import command_records, write_records
 from voltgrid.sources.tables import read_table
 from voltgrid.streaming.clock import LATE, advance_clock, clock_stream, keyed_state
 from voltgrid.streaming.queries import file_stream
-from voltgrid.streaming.zone_dispatcher import DECISION_SCHEMA, REPORT_FIELDS, ZoneDispatcher
+from voltgrid.streaming.zone_dispatcher import DECISION_SCHEMA, MISSING, NUMBERS, REPORT_FIELDS, ZoneDispatcher
 
 
 def initial_state(vehicles: DataFrame, plans: DataFrame, reservations: DataFrame, stations: DataFrame, q_table: DataFrame, agents: DataFrame) -> DataFrame:
@@ -42,14 +42,15 @@ def initial_state(vehicles: DataFrame, plans: DataFrame, reservations: DataFrame
 
 
 def dispatcher_inputs(telemetry: DataFrame, prices: DataFrame, clock: DataFrame, cfg: FleetConfig = DEFAULT, late: str = LATE) -> DataFrame:
-    """Reports and prices in one stream of (zone_id, ts, source, id, value); a price holds from the start of its tick."""
-    report = F.to_json(F.struct(*[c for c in REPORT_FIELDS if c != "ts"], "ingest_ts"))
-    cars = telemetry.filter(valid_id("car_id")).select("zone_id", "ts", F.col("car_id").alias("id"), report.alias("value"))
+    """Reports and prices in one stream, with a price as JSON in ``value``; a price holds from the start of its tick."""
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in NUMBERS]
+    flags = [F.coalesce(c, F.lit(False)).alias(c) for c in ("plugged_in", "in_transit")]
+    cars = telemetry.filter(valid_id("car_id")).select("zone_id", "ts", F.col("car_id").alias("id"), F.unix_micros("ingest_ts").alias("ingest_ts"), "car_group", *numbers, *flags)
     quoted = prices.select("zone_id", F.timestamp_seconds(F.lit(cfg.epoch_seconds) + F.col("tick") * cfg.slot_seconds).alias("ts"), F.col("station_id").alias("id"),
                            F.to_json(F.struct("tick", "kpartition", "koffset", "current_price")).alias("value"))
     # Each input carries the clock, since time advances with the slower of the two.
     timed = [df.unionByName(clock, allowMissingColumns=True).withWatermark("ts", late) for df in (quoted, cars)]
-    return bus.tagged_union(*timed).select("zone_id", "ts", "source", "id", "value")
+    return bus.tagged_union(*timed).select("zone_id", "ts", "source", "id", "value", "ingest_ts", "car_group", *NUMBERS, "plugged_in", "in_transit")
 
 
 def run_dispatcher(spark: SparkSession, data_dir: str, work_dir: str, cfg: FleetConfig = DEFAULT, max_files: int | None = None) -> None:
